@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 # A null marker that never occurs in data: with it, only an unquoted empty
 # field reads as NULL and a quoted empty field stays an empty string.
@@ -50,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
     ``multi_line``, which parses each file whole.
     """
     as_text = StructType(
-        [f if not _is_timestamp(f.dataType) else f.__class__(f.name, "string", f.nullable) for f in schema.fields]
+        [StructField(f.name, StringType() if _is_timestamp(f.dataType) else f.dataType) for f in schema.fields]
     )
     reader = spark.read.options(**_CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
     return conform(reader.schema(as_text).csv(path), schema)

@@ -46,7 +46,7 @@ def publish(spark: SparkSession, layer_root: str, run_id: str, tables: Iterable[
 def current_run(spark: SparkSession, layer_root: str) -> str | None:
     """The newest published run id, or None when nothing was published."""
     try:
-        manifest = spark.read.schema("run_id string, tables array<string>").json(f"{layer_root}/{_MANIFEST}")
+        manifest = spark.read.schema("run_id string, tables array<string>").json(f"{layer_root}/{_MANIFEST}/*")
     except Exception as err:  # no manifest folder yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.sources.files import conform
 from vitrine.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -15,8 +14,12 @@ def raw_table_path(folder: str, name: str) -> str:
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table, conformed to its declared schema."""
-    return conform(spark.read.parquet(raw_table_path(folder, name)), RAW_SCHEMAS[name])
+    """One raw table with its declared schema.
+
+    The schema is given to the reader, so no file footer is read to plan the
+    scan, and a column whose stored type does not match fails the read.
+    """
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_table_path(folder, name))
 
 
 def read_raw_tables(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
