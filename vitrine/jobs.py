@@ -16,6 +16,8 @@ from vitrine.plans import silver_quality as sq
 from vitrine.session import new_work_dir
 from vitrine.sources.schemas import RAW_TABLES
 from vitrine.sources.tables import read_raw_table, read_raw_tables
+from vitrine.streaming.ingest import ingest_files, read_ingested
+from vitrine.streaming.reviews import keep_reviews_current, read_current_reviews
 
 
 def _raw(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -240,3 +242,20 @@ def publish_gold_exports(spark: SparkSession, folder: str) -> DataFrame:
 def export_fact_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact written as CSV and read back with its types."""
     return loads.export_round_trip(spark, fact_sales(spark, folder), new_work_dir(spark, "export") + "/fato_vendas")
+
+
+# Streams.
+def stream_ingest_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the order-item files in ``folder`` as a stream into a new raw
+    items table, then return the table."""
+    work = new_work_dir(spark, "stream_items")
+    ingest_files(spark, "order_items", folder, f"{work}/table", f"{work}/checkpoint", file_glob="order_items*.parquet")
+    return read_ingested(spark, "order_items", f"{work}/table")
+
+
+def stream_dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a clean reviews table current from the review files in ``folder``
+    as a stream, then return the table."""
+    work = new_work_dir(spark, "stream_reviews")
+    keep_reviews_current(spark, folder, f"{work}/table", f"{work}/checkpoint", file_glob="order_reviews*.parquet")
+    return read_current_reviews(spark, f"{work}/table")
