@@ -44,21 +44,21 @@ def _row_rules(as_of: dt.datetime) -> dict[str, tuple[str, Column]]:
     return {
         "customer_prefix_bad_length": (
             "customers",
-            F.coalesce(F.length(strip_spaces("customer_zip_code_prefix")) != 5, F.lit(False)),
+            F.length(strip_spaces("customer_zip_code_prefix")) != 5,
         ),
         "customers_null_state": ("customers", F.col("customer_state").isNull()),
         "customers_null_city": ("customers", F.col("customer_city").isNull()),
         "orders_out_of_sequence": ("customer_orders", quality.out_of_order_flag(ORDER_STEPS)),
         "orders_future_purchase": (
             "customer_orders",
-            F.coalesce(F.col("order_purchase_timestamp") > F.lit(as_of).cast("timestamp_ntz"), F.lit(False)),
+            F.col("order_purchase_timestamp") > F.lit(as_of).cast("timestamp_ntz"),
         ),
         "products_dimension_any_null_rows": ("products", any_null(PRODUCT_DIMENSIONS)),
         "items_missing_fields": ("order_items", any_null(ITEM_REQUIRED)),
         "sellers_null_place": ("sellers", any_null(["seller_city", "seller_state"])),
         "seller_prefix_bad_length": (
             "sellers",
-            F.coalesce(F.length("seller_zip_code_prefix") != 5, F.lit(False)),
+            F.length("seller_zip_code_prefix") != 5,
         ),
     }
 
@@ -73,11 +73,11 @@ def _count_rules() -> dict[str, tuple[str, Column]]:
         "payments_null_installment_count": ("order_payments", F.col("payment_installment").isNull()),
         "payments_null_or_negative_value_count": (
             "order_payments",
-            F.col("payment_value").isNull() | F.coalesce(F.col("payment_value") < 0, F.lit(False)),
+            F.col("payment_value").isNull() | (F.col("payment_value") < 0),
         ),
         "items_bad_item_number_count": (
             "order_items",
-            F.col("order_item_id").isNull() | F.coalesce(F.col("order_item_id") < 1, F.lit(False)),
+            F.col("order_item_id").isNull() | (F.col("order_item_id") < 1),
         ),
         "sellers_null_id_count": ("sellers", F.col("seller_id").isNull()),
     }

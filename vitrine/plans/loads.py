@@ -67,9 +67,9 @@ def load_silver(
     run_id, run_dir = layers.new_run(root)
     layers.write_tables(silver, run_dir)
     written = {name: spark.read.parquet(layers.table_path(run_dir, name)) for name in silver}
-    counts = violation_counts(written).first()
-    if any(counts[k] for k in counts.asDict()):
-        raise ConstraintViolation(f"clean load {run_id} not published: violations {counts.asDict()}")
+    counts = violation_counts(written)
+    if any(counts.values()):
+        raise ConstraintViolation(f"clean load {run_id} not published: violations {counts}")
     layers.publish(spark, root, run_id, silver)
     return layers.row_counts(layers.read_current(spark, root, CLEAN_NAMES.values()))
 

@@ -32,22 +32,22 @@ def _row_rules(as_of: dt.datetime) -> dict[str, tuple[str, Column]]:
     return {
         "silver_customer_prefix_bad_length": (
             "clientes",
-            F.coalesce(F.length(strip_spaces("prefixo_cep_cliente")) != 5, F.lit(False)),
+            F.length(strip_spaces("prefixo_cep_cliente")) != 5,
         ),
         "silver_customers_null_place": ("clientes", any_null(["cidade_cliente", "estado_cliente"])),
         "silver_orders_out_of_sequence": ("pedidos", quality.out_of_order_flag(ORDER_STEPS)),
         "silver_orders_future_purchase": (
             "pedidos",
-            F.coalesce(F.col("data_hora_compra") > F.lit(as_of).cast("timestamp_ntz"), F.lit(False)),
+            F.col("data_hora_compra") > F.lit(as_of).cast("timestamp_ntz"),
         ),
         "silver_products_missing_metadata": ("produtos", any_null(PRODUCT_ATTRIBUTES)),
         "silver_invalid_items": (
             "pedidos_itens",
-            any_null(ITEM_REQUIRED) | F.coalesce(F.col("id_item_pedido") < 1, F.lit(False)),
+            any_null(ITEM_REQUIRED) | (F.col("id_item_pedido") < 1),
         ),
         "silver_products_uninformed_category_count": (
             "produtos",
-            F.coalesce(F.col("categoria") == F.lit(UNINFORMED_CATEGORY), F.lit(False)),
+            F.col("categoria") == F.lit(UNINFORMED_CATEGORY),
         ),
     }
 

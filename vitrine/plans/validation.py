@@ -87,21 +87,17 @@ def review_score_violations(reviews: DataFrame) -> DataFrame:
     return constraints.check_violations(reviews, F.col("nota").between(low, high))
 
 
-def violation_counts(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """One row: the number of violations of each kind."""
-    pk = primary_key_violations(silver).agg(F.count(F.lit(1)).alias("primary_key"))
-    fk = foreign_key_violations(silver).agg(F.count(F.lit(1)).alias("foreign_key"))
-    score = review_score_violations(silver["pedidos_avaliacoes"]).agg(F.count(F.lit(1)).alias("review_score"))
-    return _one_row(pk, fk, score)
-
-
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Glue one-row aggregates side by side with scalar subqueries."""
-    cols = []
-    for f in frames:
-        for name in f.columns:
-            cols.append(f.select(name).scalar().alias(name))
-    return frames[0].sparkSession.range(1).select(*cols)
+def violation_counts(silver: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of violations of each kind, from one job over the tables."""
+    kinds = {
+        "primary_key": primary_key_violations(silver),
+        "foreign_key": foreign_key_violations(silver),
+        "review_score": review_score_violations(silver["pedidos_avaliacoes"]),
+    }
+    counted = _union(
+        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), "n") for kind, df in kinds.items()]
+    )
+    return {row["kind"]: row["n"] for row in counted.collect()}
 
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,21 @@ def table_path(run_dir: str, table: str) -> str:
     return f"{run_dir}/{table}"
 
 
-def write_tables(tables: Mapping[str, DataFrame], run_dir: str) -> None:
-    """Write each table as Parquet under the run folder (not yet visible)."""
-    for name, df in tables.items():
+def write_tables(tables: Mapping[str, DataFrame], run_dir: str, parallel_jobs: int = 4) -> None:
+    """Write each table as Parquet under the run folder (not yet visible).
+
+    Tables are independent, so their write jobs are submitted concurrently
+    and share the cluster; small tables no longer wait behind large ones. A
+    failed write fails the whole call after the others finish or fail.
+    """
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").parquet(table_path(run_dir, name))
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for future in [pool.submit(write, item) for item in tables.items()]:
+            future.result()
+
 
 def publish(spark: SparkSession, layer_root: str, run_id: str, tables: Iterable[str]) -> None:
     """Record a fully written run as the layer's current one."""
