@@ -91,12 +91,13 @@ def order_delivery_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return gold.delivery_metrics(clean_orders(spark, folder))
 
 
-def _fact_sales(s: dict[str, DataFrame]) -> DataFrame:
-    return gold.fact_sales(s["pedidos_itens"], s["pedidos"], s["pedidos_avaliacoes"], s["pedidos_pagamentos"])
+def _review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return silver.review_scores(read_raw_table(spark, folder, "order_reviews"))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact_sales(_clean(spark, folder, "order_items", "customer_orders", "order_reviews", "order_payments"))
+    s = _clean(spark, folder, "order_items", "customer_orders", "order_payments")
+    return gold.fact_sales(s["pedidos_itens"], s["pedidos"], _review_scores(spark, folder), s["pedidos_pagamentos"])
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,11 +121,10 @@ def dim_geolocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    s = _clean(spark, folder, "order_items", "customer_orders", "order_reviews", "order_payments", "customers",
-               "sellers", "products")
+    s = _clean(spark, folder, "order_items", "customer_orders", "order_payments", "customers", "sellers", "products")
     return gold.fact_sales_with_dimensions(
-        _fact_sales(s), gold.dim_customers(s["clientes"]), gold.dim_sellers(s["vendedores"]),
-        gold.dim_products(s["produtos"]),
+        s["pedidos_itens"], s["pedidos"], _review_scores(spark, folder), s["pedidos_pagamentos"],
+        gold.dim_customers(s["clientes"]), gold.dim_sellers(s["vendedores"]), gold.dim_products(s["produtos"]),
     )
 
 

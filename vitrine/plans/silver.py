@@ -166,6 +166,23 @@ def first_reviews(reviews: DataFrame) -> DataFrame:
     return keep_first(reviews, "review_id", REVIEW_ORDER)
 
 
+def review_scores(reviews: DataFrame) -> DataFrame:
+    """``id_avaliacao, id_pedido, nota`` of the row :func:`clean_reviews`
+    keeps per review id, without reading the text columns.
+
+    Rows tied on creation date, answer time, order id and score agree on the
+    order id and score, so the first four order columns alone decide both
+    values; the title and comment only break ties between rows that give the
+    same answer here.
+    """
+    leading = REVIEW_ORDER[:4]
+    kept = keep_first(reviews.select("review_id", *leading), "review_id", leading)
+    return kept.select(
+        F.col("review_id").alias("id_avaliacao"), F.col("order_id").alias("id_pedido"),
+        F.col("review_score").alias("nota"),
+    )
+
+
 def label_reviews(kept: DataFrame) -> DataFrame:
     """Clean review columns from kept raw rows (no load-time column)."""
     return kept.select(
