@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import bronze_quality as bq
-from vitrine.plans import gold, loads, silver, validation
+from vitrine.plans import gold, loads, reports, silver, validation
 from vitrine.plans import silver_quality as sq
 from vitrine.session import new_work_dir
 from vitrine.sources.schemas import RAW_TABLES
@@ -132,6 +132,14 @@ def customer_geolocation_enrichment(spark: SparkSession, folder: str) -> DataFra
     return gold.customer_geolocation_enrichment(dim_customers(spark, folder), dim_geolocation(spark, folder))
 
 
+def sales_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per buyer region and seller region."""
+    s = _clean(spark, folder, "order_items", "customer_orders", "customers", "sellers")
+    return reports.sales_by_region_month(
+        s["pedidos_itens"], s["pedidos"], gold.dim_customers(s["clientes"]), gold.dim_sellers(s["vendedores"])
+    )
+
+
 # Raw-layer quality checks.
 def _bronze_check(check):
     def job(spark: SparkSession, folder: str) -> DataFrame:
