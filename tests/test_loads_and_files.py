@@ -31,6 +31,10 @@ def test_csv_date_and_coordinate_parsing(spark, scratch):
     write(f"{scratch}/g/part.csv", f"{header}\n01001,-23.5456215,-46.6,são paulo,SP\n")
     r = read_csv(spark, f"{scratch}/g", RAW_SCHEMAS["geolocation"]).first()
     assert r.geolocation_lat == Decimal("-23.545622") and r.geolocation_zip_code_prefix == "01001"
+    header = ",".join(RAW_SCHEMAS["order_reviews"].fieldNames())
+    write(f"{scratch}/r/part.csv", f"{header}\nr1,o1,5,,,2018-01-10 00:00:00,2018-01-11 10:00:00\n")
+    r = read_csv(spark, f"{scratch}/r", RAW_SCHEMAS["order_reviews"]).first()
+    assert str(r.review_creation_date) == "2018-01-10" and str(r.review_answer_timestamp) == "2018-01-11 10:00:00"
 
 
 def _csv_sources(scratch, bad_value=None):

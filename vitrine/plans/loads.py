@@ -9,6 +9,7 @@ later jobs start from Parquet, not from the whole cleaning plan.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.plans import gold
 from vitrine.plans import silver as silver_sql
 from vitrine.plans.silver import CLEAN_NAMES, build_silver
-from vitrine.plans.validation import violation_counts
+from vitrine.plans.validation import violations_and_sizes
 from vitrine.sources import layers
 from vitrine.sources.files import conform, export_csv, read_csv, read_exported_csv
 from vitrine.sources.schemas import MULTILINE_TABLES, RAW_SCHEMAS, RAW_TABLES
@@ -67,11 +68,16 @@ def load_silver(
     run_id, run_dir = layers.new_run(root)
     layers.write_tables(silver, run_dir)
     written = {name: spark.read.parquet(layers.table_path(run_dir, name)) for name in silver}
-    counts = violation_counts(written)
-    if any(counts.values()):
-        raise ConstraintViolation(f"clean load {run_id} not published: violations {counts}")
+    violations, sizes = violations_and_sizes(written)
+    if any(violations.values()):
+        raise ConstraintViolation(f"clean load {run_id} not published: violations {violations}")
     layers.publish(spark, root, run_id, silver)
-    return layers.row_counts(layers.read_current(spark, root, CLEAN_NAMES.values()))
+    return _sizes_frame(spark, sizes, "table_name")
+
+
+def _sizes_frame(spark: SparkSession, sizes: Mapping[str, int], name_column: str) -> DataFrame:
+    """The row counts measured by a load's validation job, as a DataFrame."""
+    return spark.createDataFrame(list(sizes.items()), f"{name_column} string, row_count bigint")
 
 
 def read_silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -108,8 +114,9 @@ def publish_gold_exports(spark: SparkSession, silver: Mapping[str, DataFrame], o
     from the written files."""
     views = gold_views(silver)
     register_views(views)
-    for name, df in views.items():
-        export_csv(df, f"{out_dir}/{name}")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for future in [pool.submit(export_csv, df, f"{out_dir}/{name}") for name, df in views.items()]:
+            future.result()
     read_back = {name: read_exported_csv(spark, f"{out_dir}/{name}", df.schema) for name, df in views.items()}
     return layers.row_counts(read_back, name_column="view_name")
 

@@ -89,15 +89,28 @@ def review_score_violations(reviews: DataFrame) -> DataFrame:
 
 def violation_counts(silver: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of violations of each kind, from one job over the tables."""
+    violations, _ = violations_and_sizes(silver)
+    return violations
+
+
+def violations_and_sizes(silver: Mapping[str, DataFrame]) -> tuple[dict[str, int], dict[str, int]]:
+    """Violation counts per kind and row counts per table, from one job."""
     kinds = {
         "primary_key": primary_key_violations(silver),
         "foreign_key": foreign_key_violations(silver),
         "review_score": review_score_violations(silver["pedidos_avaliacoes"]),
     }
-    counted = _union(
-        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), "n") for kind, df in kinds.items()]
-    )
-    return {row["kind"]: row["n"] for row in counted.collect()}
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit("violation").alias("what"), F.lit(kind).alias("name"), "n")
+        for kind, df in kinds.items()
+    ] + [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows").alias("what"), F.lit(table).alias("name"), "n")
+        for table, df in silver.items()
+    ]
+    found = _union(parts).collect()
+    violations = {r["name"]: r["n"] for r in found if r["what"] == "violation"}
+    sizes = {r["name"]: r["n"] for r in found if r["what"] == "rows"}
+    return violations, sizes
 
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.

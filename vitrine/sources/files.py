@@ -26,7 +26,6 @@ _CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "true",
-    "dateFormat": "yyyy-MM-dd",
 }
 
 _CSV_WRITE_OPTIONS = {
@@ -46,7 +45,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
 
     Timestamp columns are read as text and cast, so both ``2018-01-10
     10:00:00`` and a fractional ``10:00:00.5`` parse; with ANSI casts an
-    unparsable timestamp raises. Files with quoted line breaks need
+    unparsable timestamp raises. Dates use Spark's default parser, which
+    also takes a date written with a midnight time. Files with quoted line breaks need
     ``multi_line``, which parses each file whole.
     """
     as_text = StructType(
