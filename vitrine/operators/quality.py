@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import all_null, any_null, strip_spaces
 from vitrine.functions.numeric import exact_percent
+from vitrine.operators.joins import skew_join
 
 # Rows per piece when a run of identical rows is spread over several sort
 # partitions (see duplicate_rows).
@@ -224,16 +225,19 @@ def duplicate_rows(df: DataFrame, key: str, sort: bool = True) -> DataFrame:
     """Every row whose non-NULL ``key`` occurs in two or more rows, exact
     repeats as often as they occur; sorted by ``key`` when ``sort``.
 
-    Identical rows are first collapsed into one row with a multiplicity, and
-    large multiplicities are cut into pieces of ``COPIES_PER_PIECE``. The sort
+    Identical rows are first collapsed into one row with a multiplicity, a
+    key with very many distinct rows is split across tasks for the
+    membership test, and large multiplicities are cut into pieces of
+    ``COPIES_PER_PIECE``. The sort
     key is then the whole row plus the piece number, so the range partitioner
     can spread a hot key, or a long run of copies, over many tasks. The
     copies are restored after the sort, inside each task.
     """
     columns = df.columns
     copies = df.where(F.col(key).isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = copies.groupBy(key).agg(F.sum("_n").alias("_rows")).where(F.col("_rows") >= 2).select(key)
-    rows = copies.join(repeated, key, "left_semi")
+    per_key = copies.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.sum("_n").alias("_all"))
+    repeated = per_key.where(F.col("_all") >= 2).select(key)
+    rows = skew_join(copies, repeated, key, "left_semi", counts=per_key.select(key, "_rows"))
     if not sort:
         return rows.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_copy")).select(columns)
     pieces = rows.select(
