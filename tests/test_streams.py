@@ -39,6 +39,7 @@ def test_ingest_appends_each_file_once_across_restarts(spark, scratch):
 def test_ingest_stops_on_unparsable_file(spark, scratch):
     source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/chk"
     os.makedirs(f"{source}/x")
+    # A deliberately corrupted export made up for the test: "abc" as an item number.
     with open(f"{source}/x/bad.csv", "w") as f:
         f.write("order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
                 "o1,abc,p1,s1,2018-01-01 00:00:00,1.00,1.00\n")
@@ -65,3 +66,20 @@ def test_review_stream_matches_batch_cleaning_with_late_rows(spark, scratch):
     batch = silver.clean_reviews(raw(spark, order_reviews=first + second + third)["order_reviews"])
     want = sorted(tuple(r) for r in batch.drop("dwh_data_hora_criacao").collect())
     assert got == want
+
+
+def test_replayed_batch_is_skipped(spark, scratch):
+    from vitrine.streaming.reviews import _merge_batch, first_review_state
+
+    table = f"{scratch}/table"
+    merge = _merge_batch(spark, table)
+    rows = raw(spark, order_reviews=[review("r1"), review("r2")])["order_reviews"]
+    state = first_review_state(rows)
+    merge(state, 0)
+    first = sorted(read_current_reviews(spark, table).collect())
+    replay = first_review_state(raw(spark, order_reviews=[review("r1", message="other")])["order_reviews"])
+    merge(replay, 0)  # the same batch id again: already recorded, so skipped
+    assert sorted(read_current_reviews(spark, table).collect()) == first
+    later = first_review_state(raw(spark, order_reviews=[review("r3")])["order_reviews"])
+    merge(later, 1)
+    assert sorted(r.id_avaliacao for r in read_current_reviews(spark, table).collect()) == ["r1", "r2", "r3"]

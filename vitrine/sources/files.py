@@ -68,9 +68,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return conform(df, schema) if schema is not None else df
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Table sink: replace whatever ``path`` held with ``df`` as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Table sink: ``df`` as Parquet in a new folder (refusing an existing
+    one). A full refresh writes a new run of the layer instead of replacing
+    files in place; see :mod:`vitrine.sources.layers`."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

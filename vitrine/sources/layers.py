@@ -17,6 +17,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.sources.files import write_table
+
 _MANIFEST = "_published"
 
 
@@ -31,7 +33,7 @@ def table_path(run_dir: str, table: str) -> str:
 
 
 def write_tables(tables: Mapping[str, DataFrame], run_dir: str, parallel_jobs: int = 4) -> None:
-    """Write each table as Parquet under the run folder (not yet visible).
+    """Write each table as Parquet under the new run folder (not yet visible).
 
     Tables are independent, so their write jobs are submitted concurrently
     and share the cluster; small tables no longer wait behind large ones. A
@@ -39,7 +41,7 @@ def write_tables(tables: Mapping[str, DataFrame], run_dir: str, parallel_jobs: i
     """
     def write(item):
         name, df = item
-        df.write.mode("overwrite").parquet(table_path(run_dir, name))
+        write_table(df, table_path(run_dir, name))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         for future in [pool.submit(write, item) for item in tables.items()]:

@@ -6,13 +6,16 @@ sorts earlier replaces the kept one and a late repeat changes nothing. Each
 micro-batch emits only the review ids it touched (update mode).
 
 Sink: every batch writes a new snapshot of the table (previous snapshot minus
-the touched ids, plus their new rows) and records it in the table's
-manifest. A batch replayed after a restart finds its snapshot already
-recorded and skips it, so rows are never lost or doubled.
+the touched ids, plus their new rows) into a new folder and records it in
+the table's manifest. Snapshot ids start with the zero-padded batch id, so a
+batch replayed after a restart finds its snapshot already recorded and skips
+it: rows are never lost or doubled.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +48,11 @@ def _merge_batch(spark: SparkSession, table_root: str):
         else:
             previous = spark.read.parquet(layers.table_path(f"{table_root}/runs/{current}", TABLE))
             merged = previous.join(updates.select("id_avaliacao"), "id_avaliacao", "left_anti").unionByName(updates)
-        run_dir = f"{table_root}/runs/{snapshot_id}"
-        merged.write.mode("overwrite").parquet(layers.table_path(run_dir, TABLE))
-        layers.publish(spark, table_root, snapshot_id, [TABLE])
+        # A new folder per attempt: a retried batch never touches files an
+        # earlier, unpublished attempt left behind.
+        run_id = f"{snapshot_id}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(layers.table_path(f"{table_root}/runs/{run_id}", TABLE))
+        layers.publish(spark, table_root, run_id, [TABLE])
 
     return merge
 
