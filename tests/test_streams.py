@@ -60,7 +60,7 @@ def test_review_stream_matches_batch_cleaning_with_late_rows(spark, scratch):
     assert {r.id_avaliacao: r.comentario for r in read_current_reviews(spark, table).collect()}["r1"] == "late"
     land(spark, second, "order_reviews", source, "b")
     land(spark, third, "order_reviews", source, "c")
-    keep_reviews_current(spark, source, table, checkpoint, max_files_per_trigger=1)
+    keep_reviews_current(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2)
     keep_reviews_current(spark, source, table, checkpoint)  # restart, nothing new
     got = sorted(tuple(r) for r in read_current_reviews(spark, table).collect())
     batch = silver.clean_reviews(raw(spark, order_reviews=first + second + third)["order_reviews"])
@@ -69,7 +69,7 @@ def test_review_stream_matches_batch_cleaning_with_late_rows(spark, scratch):
 
 
 def test_replayed_batch_is_skipped(spark, scratch):
-    from vitrine.streaming.reviews import _merge_batch, first_review_state
+    from vitrine.streaming.reviews import _merge_batch, compact, first_review_state
 
     table = f"{scratch}/table"
     merge = _merge_batch(spark, table)
@@ -77,9 +77,12 @@ def test_replayed_batch_is_skipped(spark, scratch):
     state = first_review_state(rows)
     merge(state, 0)
     first = sorted(read_current_reviews(spark, table).collect())
-    replay = first_review_state(raw(spark, order_reviews=[review("r1", message="other")])["order_reviews"])
+    replay = first_review_state(raw(spark, order_reviews=[review("r1", created="2017-01-01")])["order_reviews"])
     merge(replay, 0)  # the same batch id again: already recorded, so skipped
     assert sorted(read_current_reviews(spark, table).collect()) == first
-    later = first_review_state(raw(spark, order_reviews=[review("r3")])["order_reviews"])
+    later = first_review_state(raw(spark, order_reviews=[review("r3"), review("r1", created="2017-01-01")])["order_reviews"])
     merge(later, 1)
-    assert sorted(r.id_avaliacao for r in read_current_reviews(spark, table).collect()) == ["r1", "r2", "r3"]
+    current = {r.id_avaliacao: r for r in read_current_reviews(spark, table).collect()}
+    assert sorted(current) == ["r1", "r2", "r3"] and str(current["r1"].data_envio_formulario) == "2017-01-01"
+    compact(spark, table)
+    assert {r.id_avaliacao: r for r in read_current_reviews(spark, table).collect()} == current

@@ -56,6 +56,17 @@ def publish(spark: SparkSession, layer_root: str, run_id: str, tables: Iterable[
     entry.coalesce(1).write.mode("errorifexists").json(f"{layer_root}/{_MANIFEST}/{run_id}")
 
 
+def published_runs(spark: SparkSession, layer_root: str) -> list[str]:
+    """Every published run id, oldest first (manifest metadata only)."""
+    try:
+        manifest = spark.read.schema("run_id string, tables array<string>").json(f"{layer_root}/{_MANIFEST}/*")
+        return sorted(r["run_id"] for r in manifest.select("run_id").collect())
+    except Exception as err:  # no manifest folder yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return []
+        raise
+
+
 def current_run(spark: SparkSession, layer_root: str) -> str | None:
     """The newest published run id, or None when nothing was published."""
     try:

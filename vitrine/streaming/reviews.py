@@ -1,15 +1,18 @@
 """Keep the clean reviews table current from a stream of survey answers.
 
-State: a streaming aggregate holds, per review id, the first row under the
-clean-reviews order (``min`` of a sort-key struct), so a late answer that
+State: a streaming aggregate holds, per review id, the first raw row under
+the clean-reviews order (``min`` of a sort-key struct), so a late answer that
 sorts earlier replaces the kept one and a late repeat changes nothing. Each
 micro-batch emits only the review ids it touched (update mode).
 
-Sink: every batch writes a new snapshot of the table (previous snapshot minus
-the touched ids, plus their new rows) into a new folder and records it in
-the table's manifest. Snapshot ids start with the zero-padded batch id, so a
-batch replayed after a restart finds its snapshot already recorded and skips
-it: rows are never lost or doubled.
+Sink (merge on read): every batch appends its touched rows as a delta in a
+new folder and records it in the table's manifest; every ``compact_every``
+batches a compaction writes a new base. Because the kept row is a minimum,
+the current table is the first row per review id over the latest base and
+the deltas recorded after it, so a batch costs what it touched, not the size
+of the table. Entry ids start with the zero-padded batch id: a batch replayed
+after a restart finds itself recorded and is skipped, so rows are never lost
+or doubled, and no existing file is ever rewritten.
 """
 
 from __future__ import annotations
@@ -20,43 +23,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.ordering import nulls_last_key
+from vitrine.operators.cleaning import keep_first
 from vitrine.plans.silver import REVIEW_ORDER, label_reviews
 from vitrine.sources import layers
 from vitrine.sources.schemas import RAW_SCHEMAS
 from vitrine.streaming.ingest import raw_file_stream
 
-TABLE = "pedidos_avaliacoes"
-_PAYLOAD = [c for c in RAW_SCHEMAS["order_reviews"].fieldNames() if c != "review_id" and c not in REVIEW_ORDER]
+TABLE = "order_reviews"
+_SCHEMA = RAW_SCHEMAS[TABLE]
+_PAYLOAD = [c for c in _SCHEMA.fieldNames() if c != "review_id" and c not in REVIEW_ORDER]
+COMPACT_EVERY = 20
 
 
 def first_review_state(stream: DataFrame) -> DataFrame:
     """Streaming aggregate: the first raw row per review id so far."""
-    kept = stream.groupBy("review_id").agg(F.min(nulls_last_key(list(REVIEW_ORDER) + _PAYLOAD)).alias("_first"))
     cols = list(REVIEW_ORDER) + _PAYLOAD
-    return kept.select("review_id", *[F.col(f"_first._k{i}").alias(c) for i, c in enumerate(cols)])
+    kept = stream.groupBy("review_id").agg(F.min(nulls_last_key(cols)).alias("_first"))
+    return kept.select("review_id", *[F.col(f"_first._k{i}").alias(c) for i, c in enumerate(cols)]).select(
+        _SCHEMA.fieldNames()
+    )
+
+
+def _entries(spark: SparkSession, table_root: str) -> list[tuple[int, str, str]]:
+    """(batch id, kind, run id) of every recorded delta and base."""
+    out = []
+    for run_id in layers.published_runs(spark, table_root):
+        batch, kind, _ = run_id.split("-", 2)
+        out.append((int(batch), kind, run_id))
+    return out
+
+
+def _read_raw_state(spark: SparkSession, table_root: str, entries) -> DataFrame | None:
+    """Base plus later deltas, reduced to the first raw row per review id."""
+    bases = [e for e in entries if e[1] == "base"]
+    base_batch = max(e[0] for e in bases) if bases else -1
+    chosen = [e[2] for e in bases if e[0] == base_batch][-1:] + [e[2] for e in entries
+                                                                  if e[1] == "delta" and e[0] > base_batch]
+    if not chosen:
+        return None
+    paths = [layers.table_path(f"{table_root}/runs/{run_id}", TABLE) for run_id in chosen]
+    return keep_first(spark.read.schema(_SCHEMA).parquet(*paths), "review_id", REVIEW_ORDER)
+
+
+def _record(spark: SparkSession, table_root: str, batch_id: int, kind: str, rows: DataFrame) -> None:
+    run_id = f"{batch_id:020d}-{kind}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(layers.table_path(f"{table_root}/runs/{run_id}", TABLE))
+    layers.publish(spark, table_root, run_id, [TABLE])
 
 
-def _merge_batch(spark: SparkSession, table_root: str):
+def _merge_batch(spark: SparkSession, table_root: str, compact_every: int = COMPACT_EVERY):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshot_id = f"{batch_id:020d}"
-        current = layers.current_run(spark, table_root)
-        if current is not None and current >= snapshot_id:
-            return  # replay of a batch whose snapshot is already recorded
-        updates = label_reviews(batch)
-        if current is None:
-            merged = updates
-        else:
-            previous = spark.read.parquet(layers.table_path(f"{table_root}/runs/{current}", TABLE))
-            merged = previous.join(updates.select("id_avaliacao"), "id_avaliacao", "left_anti").unionByName(updates)
-        # A new folder per attempt: a retried batch never touches files an
-        # earlier, unpublished attempt left behind.
-        run_id = f"{snapshot_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(layers.table_path(f"{table_root}/runs/{run_id}", TABLE))
-        layers.publish(spark, table_root, run_id, [TABLE])
+        entries = _entries(spark, table_root)
+        if entries and max(e[0] for e in entries) >= batch_id:
+            return  # replay of a batch that is already recorded
+        _record(spark, table_root, batch_id, "delta", batch)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(spark, table_root, batch_id)
 
     return merge
 
 
+def compact(spark: SparkSession, table_root: str, batch_id: int | None = None) -> None:
+    """Write the current state as a new base covering every recorded batch."""
+    entries = _entries(spark, table_root)
+    state = _read_raw_state(spark, table_root, entries)
+    if state is None:
+        return
+    covered = max(e[0] for e in entries) if batch_id is None else batch_id
+    _record(spark, table_root, covered, "base", state)
+
+
 def keep_reviews_current(
     spark: SparkSession,
     source_dir: str,
@@ -66,18 +102,19 @@ def keep_reviews_current(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Run the review stream from files arriving in ``source_dir``.
 
     With ``until_caught_up`` it processes every file present and stops;
     otherwise it keeps running and the streaming query is returned.
     """
-    stream = raw_file_stream(spark, "order_reviews", source_dir, file_format, file_glob, max_files_per_trigger)
+    stream = raw_file_stream(spark, TABLE, source_dir, file_format, file_glob, max_files_per_trigger)
     writer = (
         first_review_state(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_merge_batch(spark, table_root))
+        .foreachBatch(_merge_batch(spark, table_root, compact_every))
     )
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -89,7 +126,10 @@ def keep_reviews_current(
 
 def read_current_reviews(spark: SparkSession, table_root: str) -> DataFrame:
     """The current clean reviews (without the load-time column)."""
-    return layers.read_current(spark, table_root, [TABLE])[TABLE]
+    state = _read_raw_state(spark, table_root, _entries(spark, table_root))
+    if state is None:
+        return spark.createDataFrame([], label_reviews(spark.createDataFrame([], _SCHEMA)).schema)
+    return label_reviews(state)
 
 
 # Reference SQL (DuckDB): the final table equals the clean reviews without
