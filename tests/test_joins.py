@@ -1,6 +1,7 @@
 """The skew-splitting join equals the plain join, hot keys included."""
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -25,3 +26,26 @@ def test_hot_keys_get_enough_salts(spark):
     large = spark.createDataFrame([("hot", i) for i in range(40)] + [("cold", 1)], "k string, i int")
     hot = {r.k: r._salts for r in hot_keys(key_counts(large, "k"), "k", hot_rows=7).collect()}
     assert hot == {"hot": 6}
+
+
+def test_sales_fact_with_a_hot_order(spark, monkeypatch):
+    from helpers import item, order, payment, raw, review
+    from vitrine.operators import joins
+    from vitrine.plans import gold, silver
+
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    t = raw(
+        spark,
+        customer_orders=[order("hot"), order("cold")],
+        order_items=[item("hot", n, pid=f"p{n}") for n in range(1, 31)] + [item("cold", 1)],
+        order_reviews=[review("r1", "hot", score=2), review("r2", "hot", score=4), review("r3", "cold")],
+        order_payments=[payment("hot", value="9.00"), payment("cold", value="1.00")],
+    )
+    s = silver.build_silver(t)
+    fact = gold.fact_sales(s["pedidos_itens"], s["pedidos"], s["pedidos_avaliacoes"], s["pedidos_pagamentos"])
+    rows = fact.collect()
+    assert len(rows) == 30 * 2 + 1
+    assert Counter((r.id_pedido, r.nota) for r in rows) == Counter({("hot", 2): 30, ("hot", 4): 30, ("cold", 5): 1})
+    assert {r.total_pago for r in rows if r.id_pedido == "hot"} == {Decimal("9.00")}
+    salts = joins.hot_keys(joins.key_counts(s["pedidos_itens"], "id_pedido"), "id_pedido").collect()
+    assert [(r.id_pedido, r._salts) for r in salts] == [("hot", 6)]

@@ -31,8 +31,9 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def hot_keys(counts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def hot_keys(counts: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
     """Hot keys with their number of salts, as ``key, _salts``."""
+    hot_rows = hot_rows or HOT_KEY_ROWS
     return counts.where(F.col("_rows") >= hot_rows).select(
         key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts")
     )
@@ -44,7 +45,7 @@ def skew_join(
     key: str,
     how: str = "inner",
     counts: DataFrame | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """``large.join(small, key, how)`` with hot keys of ``large`` spread over
     several tasks. ``how`` is one of inner, left, left_semi, left_anti, for
