@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 # field reads as NULL and a quoted empty field stays an empty string.
 _UNUSED_NULL_MARKER = "\u0001"
 
-_CSV_READ_OPTIONS = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -49,11 +49,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
     also takes a date written with a midnight time. Files with quoted line breaks need
     ``multi_line``, which parses each file whole.
     """
-    as_text = StructType(
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    return conform(reader.schema(csv_text_schema(schema)).csv(path), schema)
+
+
+def csv_text_schema(schema: StructType) -> StructType:
+    """``schema`` with timestamp columns read as text (cast afterwards)."""
+    return StructType(
         [StructField(f.name, StringType() if _is_timestamp(f.dataType) else f.dataType) for f in schema.fields]
     )
-    reader = spark.read.options(**_CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    return conform(reader.schema(as_text).csv(path), schema)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

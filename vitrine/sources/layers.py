@@ -14,6 +14,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,25 +57,27 @@ def publish(spark: SparkSession, layer_root: str, run_id: str, tables: Iterable[
     entry.coalesce(1).write.mode("errorifexists").json(f"{layer_root}/{_MANIFEST}/{run_id}")
 
 
-def published_runs(spark: SparkSession, layer_root: str) -> list[str]:
-    """Every published run id, oldest first (manifest metadata only)."""
+def _manifest(spark: SparkSession, layer_root: str) -> DataFrame | None:
+    """The layer's manifest entries, or None before the first publish."""
     try:
-        manifest = spark.read.schema("run_id string, tables array<string>").json(f"{layer_root}/{_MANIFEST}/*")
-        return sorted(r["run_id"] for r in manifest.select("run_id").collect())
-    except Exception as err:  # no manifest folder yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
+        return spark.read.schema("run_id string, tables array<string>").json(f"{layer_root}/{_MANIFEST}/*")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
 
 
+def published_runs(spark: SparkSession, layer_root: str) -> list[str]:
+    """Every published run id, oldest first (manifest metadata only)."""
+    manifest = _manifest(spark, layer_root)
+    return [] if manifest is None else sorted(r["run_id"] for r in manifest.select("run_id").collect())
+
+
 def current_run(spark: SparkSession, layer_root: str) -> str | None:
     """The newest published run id, or None when nothing was published."""
-    try:
-        manifest = spark.read.schema("run_id string, tables array<string>").json(f"{layer_root}/{_MANIFEST}/*")
-    except Exception as err:  # no manifest folder yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    manifest = _manifest(spark, layer_root)
+    if manifest is None:
+        return None
     row = manifest.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None
 

@@ -10,9 +10,7 @@ value that does not parse fails its batch before anything of it is committed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-from vitrine.sources.files import _CSV_READ_OPTIONS, _is_timestamp, conform
+from vitrine.sources.files import CSV_READ_OPTIONS, conform, csv_text_schema
 from vitrine.sources.schemas import MULTILINE_TABLES, RAW_SCHEMAS
 
 
@@ -37,13 +35,10 @@ def raw_file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_format == "csv":
-        as_text = StructType(
-            [StructField(f.name, StringType() if _is_timestamp(f.dataType) else f.dataType) for f in schema.fields]
-        )
         stream = (
-            reader.options(**_CSV_READ_OPTIONS)
+            reader.options(**CSV_READ_OPTIONS)
             .option("multiLine", str(table in MULTILINE_TABLES).lower())
-            .schema(as_text)
+            .schema(csv_text_schema(schema))
             .csv(source_dir)
         )
         return conform(stream, schema)
