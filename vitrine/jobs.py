@@ -140,6 +140,12 @@ def sales_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery scorecard per seller."""
+    s = _clean(spark, folder, "order_items", "customer_orders", "sellers")
+    return reports.seller_delivery_performance(s["pedidos_itens"], s["pedidos"], gold.dim_sellers(s["vendedores"]))
+
+
 # Raw-layer quality checks.
 def _bronze_check(check):
     def job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import exact_percent
+from vitrine.operators.joins import skew_join
 from vitrine.plans import gold
 from vitrine.plans.silver import with_clean_tables
 
@@ -57,3 +58,71 @@ LEFT JOIN c ON o.id_cliente = c.id_cliente
 LEFT JOIN s ON i.id_vendedor = s.id_vendedor
 GROUP BY 1, 2, 3
 """
+
+
+def seller_delivery_performance(items: DataFrame, orders: DataFrame, sellers_dim: DataFrame) -> DataFrame:
+    """Delivery scorecard per seller (a NULL seller id is its own row).
+
+    From clean items joined to their orders: ``n_pedidos`` distinct orders,
+    ``n_itens`` items, ``itens_entregues`` items of delivered orders,
+    ``itens_atrasados`` items delivered after the promised date,
+    ``percentual_atraso`` their exact share of the delivered items,
+    ``dias_entrega_total`` the summed calendar days from hand-off to
+    delivery and ``entregas_medidas`` the items for which both dates are
+    known (the mean transit time is their ratio). The seller's region comes
+    from the seller dimension. Every figure is aggregated per seller before
+    any join, so a seller with a large share of the items costs one partial
+    aggregate row per task.
+    """
+    rows = skew_join(
+        items.select("id_pedido", "id_vendedor"),
+        orders.select(
+            "id_pedido",
+            F.col("data_hora_entrega").isNotNull().alias("_entregue"),
+            gold.late_flag().alias("_atraso"),
+            gold.delivery_days().alias("_dias"),
+        ),
+        "id_pedido",
+        "inner",
+    )
+    per_seller = rows.groupBy("id_vendedor").agg(
+        F.count_distinct("id_pedido").alias("n_pedidos"),
+        F.count(F.lit(1)).alias("n_itens"),
+        F.count_if("_entregue").alias("itens_entregues"),
+        F.sum("_atraso").cast("long").alias("itens_atrasados"),
+        F.coalesce(F.sum("_dias"), F.lit(0)).cast("long").alias("dias_entrega_total"),
+        F.count("_dias").alias("entregas_medidas"),
+    )
+    return per_seller.join(sellers_dim.select("id_vendedor", "regiao_vendedor"), "id_vendedor", "left").select(
+        "id_vendedor",
+        "regiao_vendedor",
+        "n_pedidos",
+        "n_itens",
+        "itens_entregues",
+        "itens_atrasados",
+        exact_percent("itens_atrasados", "itens_entregues").alias("percentual_atraso"),
+        "dias_entrega_total",
+        "entregas_medidas",
+    )
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = with_clean_tables("pedidos_itens", "pedidos", "vendedores") + f"""
+, s AS ({gold._DIM_SELLERS_BODY}),
+rows AS (
+    SELECT i.id_pedido, i.id_vendedor, o.data_hora_entrega IS NOT NULL AS entregue,
+           CASE WHEN o.data_hora_entrega > CAST(o.previsao_entrega AS TIMESTAMP) THEN 1 ELSE 0 END AS atraso,
+           CAST(CAST(o.data_hora_entrega AS DATE) - CAST(o.data_hora_envio AS DATE) AS INTEGER) AS dias
+    FROM pedidos_itens i JOIN pedidos o ON i.id_pedido = o.id_pedido),
+per_seller AS (
+    SELECT id_vendedor, count(DISTINCT id_pedido) AS n_pedidos, count(*) AS n_itens,
+           count(*) FILTER (WHERE entregue) AS itens_entregues, sum(atraso) AS itens_atrasados,
+           coalesce(sum(dias), 0) AS dias_entrega_total, count(dias) AS entregas_medidas
+    FROM rows GROUP BY id_vendedor)
+SELECT p.id_vendedor, s.regiao_vendedor, CAST(p.n_pedidos AS BIGINT) AS n_pedidos, CAST(p.n_itens AS BIGINT) AS n_itens,
+       CAST(p.itens_entregues AS BIGINT) AS itens_entregues, CAST(p.itens_atrasados AS BIGINT) AS itens_atrasados,
+       CAST(CASE WHEN p.itens_entregues <> 0
+                 THEN (p.itens_atrasados * 20000 + p.itens_entregues) // (2 * p.itens_entregues) * 0.01 END
+            AS DECIMAL(5,2)) AS percentual_atraso,
+       CAST(p.dias_entrega_total AS BIGINT) AS dias_entrega_total, CAST(p.entregas_medidas AS BIGINT) AS entregas_medidas
+FROM per_seller p LEFT JOIN s ON p.id_vendedor = s.id_vendedor
+"""
