@@ -109,3 +109,16 @@ def test_publish_gold_exports_writes_six_views(spark, scratch):
     with open(next(os.path.join(f"{scratch}/gold/dim_clientes", f) for f in os.listdir(f"{scratch}/gold/dim_clientes")
                    if f.endswith(".csv"))) as f:
         assert f.readline().strip() == "id_unico_cliente,id_cliente,prefixo_cep_cliente,cidade_cliente,estado_cliente,regiao_cliente"
+
+
+def test_parquet_source_missing_a_column_fails_the_load(spark, scratch):
+    from vitrine.sources.tables import read_raw_source
+
+    folder = f"{scratch}/src"
+    tables = raw(spark, customers=[customer("c1")])
+    for name, df in tables.items():
+        (df.drop("customer_state") if name == "customers" else df).write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(Exception):
+        sources = {name: read_raw_source(spark, folder, name) for name in RAW_TABLES}
+        loads.load_bronze(spark, sources, f"{scratch}/bronze")
+    assert layers.current_run(spark, f"{scratch}/bronze") is None

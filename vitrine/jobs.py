@@ -15,7 +15,7 @@ from vitrine.plans import gold, loads, reports, silver, validation
 from vitrine.plans import silver_quality as sq
 from vitrine.session import new_work_dir
 from vitrine.sources.schemas import RAW_TABLES
-from vitrine.sources.tables import read_raw_table, read_raw_tables
+from vitrine.sources.tables import read_raw_source, read_raw_table, read_raw_tables
 from vitrine.streaming.ingest import ingest_files, read_ingested
 from vitrine.streaming.reviews import keep_reviews_current, read_current_reviews
 
@@ -237,7 +237,8 @@ def silver_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the given raw tables as a new raw-layer run."""
     root = new_work_dir(spark, "warehouse")
-    return loads.load_bronze(spark, _raw(spark, folder), f"{root}/bronze")
+    sources = {name: read_raw_source(spark, folder, name) for name in RAW_TABLES}
+    return loads.load_bronze(spark, sources, f"{root}/bronze")
 
 
 def load_silver(spark: SparkSession, folder: str) -> DataFrame:

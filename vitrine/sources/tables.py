@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.sources.files import conform
 from vitrine.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -25,3 +26,13 @@ def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_raw_tables(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
     """The named raw tables (all eight by default), keyed by table name."""
     return {name: read_raw_table(spark, folder, name) for name in names}
+
+
+def read_raw_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One raw export stored as Parquet, checked against its declared schema.
+
+    Unlike :func:`read_raw_table`, the stored schema is read and conformed by
+    name: a missing column raises instead of reading as NULL, and a value
+    that does not fit its declared type fails the cast. Loads use this.
+    """
+    return conform(spark.read.parquet(raw_table_path(folder, name)), RAW_SCHEMAS[name])
