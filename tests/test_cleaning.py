@@ -101,3 +101,13 @@ def test_row_preserving_cleaners_keep_every_row(spark):
     )
     assert silver.clean_orders(tables["customer_orders"]).count() == 3
     assert silver.clean_payments(tables["order_payments"]).count() == 3
+
+
+def test_load_time_ignores_time_zones(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        r = silver.clean_orders(raw(spark, customer_orders=[order("o1")])["customer_orders"]).first()
+        assert r.dwh_data_hora_criacao == ts("2025-01-01 00:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

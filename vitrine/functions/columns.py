@@ -51,3 +51,12 @@ def all_null(cols: Iterable[Column | str]) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def local_timestamp(value) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock datetime.
+
+    Built from its text, so neither the machine's nor the session's time
+    zone can shift it (a Python datetime literal would pass through both).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.columns import local_timestamp
+
 from vitrine.functions.ordering import nulls_last_key
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -23,7 +25,7 @@ LOAD_TIME_COLUMN = "dwh_data_hora_criacao"
 
 def load_time(as_of: dt.datetime | None) -> Column:
     """The load stamp as a ``timestamp_ntz`` literal, fixed once per load."""
-    return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp_ntz")
+    return local_timestamp(as_of or DEFAULT_AS_OF)
 
 
 def with_load_time(df: DataFrame, as_of: dt.datetime | None) -> DataFrame:

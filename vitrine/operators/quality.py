@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import all_null, any_null, strip_spaces
+from vitrine.functions.columns import all_null, any_null, local_timestamp, strip_spaces
 from vitrine.functions.numeric import exact_percent
 from vitrine.operators.joins import skew_join
 
@@ -117,7 +117,7 @@ def out_of_order_rate(
 
 def future_rows(df: DataFrame, column: str, as_of: dt.datetime) -> DataFrame:
     """Rows whose ``column`` is strictly later than ``as_of``."""
-    return df.where(F.col(column) > F.lit(as_of).cast("timestamp_ntz"))
+    return df.where(F.col(column) > local_timestamp(as_of))
 
 
 def invalid_rows(df: DataFrame, required: Sequence[str], minimums: Mapping[str, object]) -> DataFrame:

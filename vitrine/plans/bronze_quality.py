@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import all_null, any_null, strip_spaces
+from vitrine.functions.columns import all_null, any_null, local_timestamp, strip_spaces
 from vitrine.operators import quality
 from vitrine.operators.cleaning import DEFAULT_AS_OF
 from vitrine.plans.codes import DELIVERED_RAW_STATUS, STATE_CODES
@@ -51,7 +51,7 @@ def _row_rules(as_of: dt.datetime) -> dict[str, tuple[str, Column]]:
         "orders_out_of_sequence": ("customer_orders", quality.out_of_order_flag(ORDER_STEPS)),
         "orders_future_purchase": (
             "customer_orders",
-            F.col("order_purchase_timestamp") > F.lit(as_of).cast("timestamp_ntz"),
+            F.col("order_purchase_timestamp") > local_timestamp(as_of),
         ),
         "products_dimension_any_null_rows": ("products", any_null(PRODUCT_DIMENSIONS)),
         "items_missing_fields": ("order_items", any_null(ITEM_REQUIRED)),

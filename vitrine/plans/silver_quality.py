@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import any_null, strip_spaces
+from vitrine.functions.columns import any_null, local_timestamp, strip_spaces
 from vitrine.operators import quality
 from vitrine.operators.cleaning import DEFAULT_AS_OF
 from vitrine.plans.bronze_quality import _pct_sql, _suite_sql, row_count_finding, rule_findings, union_all
@@ -38,7 +38,7 @@ def _row_rules(as_of: dt.datetime) -> dict[str, tuple[str, Column]]:
         "silver_orders_out_of_sequence": ("pedidos", quality.out_of_order_flag(ORDER_STEPS)),
         "silver_orders_future_purchase": (
             "pedidos",
-            F.col("data_hora_compra") > F.lit(as_of).cast("timestamp_ntz"),
+            F.col("data_hora_compra") > local_timestamp(as_of),
         ),
         "silver_products_missing_metadata": ("produtos", any_null(PRODUCT_ATTRIBUTES)),
         "silver_invalid_items": (
