@@ -146,6 +146,12 @@ def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.seller_delivery_performance(s["pedidos_itens"], s["pedidos"], gold.dim_sellers(s["vendedores"]))
 
 
+def customer_repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat-buyer profile per person."""
+    s = _clean(spark, folder, "customer_orders", "customers", "order_payments")
+    return reports.customer_repeat_purchases(s["pedidos"], s["clientes"], s["pedidos_pagamentos"])
+
+
 # Raw-layer quality checks.
 def _bronze_check(check):
     def job(spark: SparkSession, folder: str) -> DataFrame:

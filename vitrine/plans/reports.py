@@ -126,3 +126,42 @@ SELECT p.id_vendedor, s.regiao_vendedor, CAST(p.n_pedidos AS BIGINT) AS n_pedido
        CAST(p.dias_entrega_total AS BIGINT) AS dias_entrega_total, CAST(p.entregas_medidas AS BIGINT) AS entregas_medidas
 FROM per_seller p LEFT JOIN s ON p.id_vendedor = s.id_vendedor
 """
+
+
+def customer_repeat_purchases(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Repeat-buyer profile per person (``id_unico_cliente``).
+
+    Customer ids are issued per order; the person behind them is
+    ``id_unico_cliente``. From clean orders whose customer id matches a clean
+    customer: ``n_pedidos`` distinct orders, ``primeira_compra`` and
+    ``ultima_compra`` purchase times, ``total_pago`` the sum of those orders'
+    payment totals (NULL when none was paid) and ``comprador_recorrente`` 1
+    for more than one order. Payments are totalled per order first and every
+    figure is a partial aggregate, so a person with a large share of the
+    orders costs one row per task.
+    """
+    people = customers.select("id_cliente", "id_unico_cliente")
+    per_order = orders.select("id_pedido", "id_cliente", "data_hora_compra").join(people, "id_cliente", "inner").join(
+        gold.payment_totals(payments).select("id_pedido", "total_pago"), "id_pedido", "left"
+    )
+    per_person = per_order.groupBy("id_unico_cliente").agg(
+        F.count_distinct("id_pedido").alias("n_pedidos"),
+        F.min("data_hora_compra").alias("primeira_compra"),
+        F.max("data_hora_compra").alias("ultima_compra"),
+        F.sum("total_pago").alias("total_pago"),
+    )
+    return per_person.select("*", (F.col("n_pedidos") > 1).cast("int").alias("comprador_recorrente"))
+
+
+CUSTOMER_REPEAT_PURCHASES_SQL = with_clean_tables("pedidos", "clientes", "pedidos_pagamentos") + f"""
+, totals AS ({gold._PAYMENT_TOTALS_BODY}),
+per_order AS (
+    SELECT o.id_pedido, o.data_hora_compra, c.id_unico_cliente, t.total_pago
+    FROM pedidos o JOIN clientes c ON o.id_cliente = c.id_cliente
+    LEFT JOIN totals t ON o.id_pedido = t.id_pedido)
+SELECT id_unico_cliente, CAST(count(DISTINCT id_pedido) AS BIGINT) AS n_pedidos,
+       min(data_hora_compra) AS primeira_compra, max(data_hora_compra) AS ultima_compra,
+       CAST(sum(total_pago) AS DECIMAL(30,2)) AS total_pago,
+       CASE WHEN count(DISTINCT id_pedido) > 1 THEN 1 ELSE 0 END AS comprador_recorrente
+FROM per_order GROUP BY id_unico_cliente
+"""
