@@ -365,7 +365,7 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.
 # Shares are computed in integers: (20000 * n + d) // (2 * d) hundredths.
-def _pct_sql(n: str, d: str) -> str:
+def percent_sql(n: str, d: str) -> str:
     return f"CAST(CASE WHEN {d} <> 0 THEN (({n}) * 20000 + ({d})) // (2 * ({d})) * 0.01 END AS DECIMAL(5,2))"
 
 
@@ -388,14 +388,14 @@ CUSTOMER_STATES_OUT_OF_DOMAIN_SQL = (
 )
 ORDER_STATUS_FREQUENCY_SQL = f"""
 SELECT order_status, CAST(count(*) AS BIGINT) AS contagem,
-       {_pct_sql("count(*)", "(SELECT count(*) FROM customer_orders)")} AS percentual
+       {percent_sql("count(*)", "(SELECT count(*) FROM customer_orders)")} AS percentual
 FROM customer_orders GROUP BY order_status ORDER BY contagem DESC
 """
 ORDERS_OUT_OF_SEQUENCE_SQL = f"SELECT * FROM customer_orders WHERE {_OUT_OF_SEQUENCE_SQL}"
 ORDERS_OUT_OF_SEQUENCE_RATE_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total,
        CAST(sum(CASE WHEN {_OUT_OF_SEQUENCE_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS inconsistentes,
-       {_pct_sql(f"sum(CASE WHEN {_OUT_OF_SEQUENCE_SQL} THEN 1 ELSE 0 END)", "count(*)")} AS percentual
+       {percent_sql(f"sum(CASE WHEN {_OUT_OF_SEQUENCE_SQL} THEN 1 ELSE 0 END)", "count(*)")} AS percentual
 FROM customer_orders
 """
 ORDERS_FUTURE_PURCHASE_SQL = (
@@ -406,7 +406,7 @@ PRODUCT_ID_DUPLICATES_SQL = (
 )
 PRODUCT_CATEGORY_FREQUENCY_SQL = f"""
 SELECT product_category_name, CAST(count(*) AS BIGINT) AS contagem,
-       {_pct_sql("count(*)", "(SELECT count(*) FROM products)")} AS percentual
+       {percent_sql("count(*)", "(SELECT count(*) FROM products)")} AS percentual
 FROM products GROUP BY product_category_name ORDER BY contagem DESC
 """
 PRODUCTS_TEXT_ATTRIBUTES_ALL_NULL_COUNT_SQL = """
@@ -455,7 +455,7 @@ FROM joined WHERE abs(diferenca) > 0.01
 PAYMENT_RECONCILIATION_RATE_SQL = _RECONCILED_SQL + f"""
 SELECT CAST(count(*) AS BIGINT) AS total_pedidos,
        CAST(count(*) FILTER (WHERE abs(diferenca) > 0.01) AS BIGINT) AS total_pedidos_valor_inconsistente,
-       {_pct_sql("count(*) FILTER (WHERE abs(diferenca) > 0.01)", "count(*)")} AS percentual_inconsistente
+       {percent_sql("count(*) FILTER (WHERE abs(diferenca) > 0.01)", "count(*)")} AS percentual_inconsistente
 FROM joined
 """
 ITEMS_BAD_ITEM_NUMBER_COUNT_SQL = (
@@ -487,7 +487,7 @@ WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
 """
 
 
-def _suite_sql(listing: dict[str, str], values: dict[str, tuple[str, str]]) -> str:
+def suite_sql(listing: dict[str, str], values: dict[str, tuple[str, str]]) -> str:
     parts = [
         f"SELECT '{name}' AS check_name, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS findings"
         for name, sql in listing.items()
@@ -517,7 +517,7 @@ _SUITE_VALUE_COLUMNS = {
     "items_without_product_count": "count",
 }
 
-BRONZE_QUALITY_SUITE_SQL = _suite_sql(
+BRONZE_QUALITY_SUITE_SQL = suite_sql(
     {n: globals()[n.upper() + "_SQL"] for n in SUITE_CHECKS if n not in _SUITE_VALUE_COLUMNS},
     {n: (globals()[n.upper() + "_SQL"], c) for n, c in _SUITE_VALUE_COLUMNS.items()},
 )

@@ -148,7 +148,7 @@ PUBLISH_GOLD_EXPORTS_SQL = (
     + "\nUNION ALL\n".join(
         f"SELECT '{view}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM ({body})"
         for view, body in (
-            ("fato_vendas", gold._FACT_SALES_BODY),
+            ("fato_vendas", gold.FACT_SALES_ROWS_SQL),
             ("fato_pagamentos", "SELECT * FROM pedidos_pagamentos"),
             ("dim_clientes", "SELECT * FROM clientes"),
             ("dim_vendedores", "SELECT * FROM vendedores"),

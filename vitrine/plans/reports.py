@@ -44,7 +44,7 @@ def sales_by_region_month(items: DataFrame, orders: DataFrame, customers_dim: Da
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.
 SALES_BY_REGION_MONTH_SQL = with_clean_tables("pedidos_itens", "pedidos", "clientes", "vendedores") + f"""
-, c AS ({gold._DIM_CUSTOMERS_BODY}), s AS ({gold._DIM_SELLERS_BODY})
+, c AS ({gold.DIM_CUSTOMERS_ROWS_SQL}), s AS ({gold.DIM_SELLERS_ROWS_SQL})
 SELECT CAST(date_trunc('month', o.data_hora_compra) AS DATE) AS mes, c.regiao_cliente, s.regiao_vendedor,
        CAST(count(DISTINCT i.id_pedido) AS BIGINT) AS n_pedidos, CAST(count(*) AS BIGINT) AS n_itens,
        CAST(sum(i.preco) AS DECIMAL(20,2)) AS valor_itens, CAST(sum(i.valor_frete) AS DECIMAL(20,2)) AS valor_frete,
@@ -107,7 +107,7 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame, sellers_dim
 
 
 SELLER_DELIVERY_PERFORMANCE_SQL = with_clean_tables("pedidos_itens", "pedidos", "vendedores") + f"""
-, s AS ({gold._DIM_SELLERS_BODY}),
+, s AS ({gold.DIM_SELLERS_ROWS_SQL}),
 rows AS (
     SELECT i.id_pedido, i.id_vendedor, o.data_hora_entrega IS NOT NULL AS entregue,
            CASE WHEN o.data_hora_entrega > CAST(o.previsao_entrega AS TIMESTAMP) THEN 1 ELSE 0 END AS atraso,
@@ -154,7 +154,7 @@ def customer_repeat_purchases(orders: DataFrame, customers: DataFrame, payments:
 
 
 CUSTOMER_REPEAT_PURCHASES_SQL = with_clean_tables("pedidos", "clientes", "pedidos_pagamentos") + f"""
-, totals AS ({gold._PAYMENT_TOTALS_BODY}),
+, totals AS ({gold.PAYMENT_TOTALS_ROWS_SQL}),
 per_order AS (
     SELECT o.id_pedido, o.data_hora_compra, c.id_unico_cliente, t.total_pago
     FROM pedidos o JOIN clientes c ON o.id_cliente = c.id_cliente

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.columns import any_null, local_timestamp, strip_spaces
 from vitrine.operators import quality
 from vitrine.operators.cleaning import DEFAULT_AS_OF
-from vitrine.plans.bronze_quality import _pct_sql, _suite_sql, row_count_finding, rule_findings, union_all
+from vitrine.plans.bronze_quality import percent_sql, suite_sql, row_count_finding, rule_findings, union_all
 from vitrine.plans.codes import DELIVERED_LABEL, UNINFORMED_CATEGORY
 from vitrine.plans.gold import PRODUCT_ATTRIBUTES
 from vitrine.plans.silver import CLEAN_NAMES, with_clean_tables
@@ -212,7 +212,7 @@ SILVER_ORDERS_OUT_OF_SEQUENCE_SQL = with_clean_tables("pedidos") + f"SELECT * FR
 SILVER_ORDERS_OUT_OF_SEQUENCE_RATE_SQL = with_clean_tables("pedidos") + f"""
 SELECT CAST(count(*) AS BIGINT) AS total,
        CAST(sum(CASE WHEN {_OUT_OF_SEQUENCE_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS total_datas_inconsistentes,
-       {_pct_sql(f"sum(CASE WHEN {_OUT_OF_SEQUENCE_SQL} THEN 1 ELSE 0 END)", "count(*)")} AS percentual
+       {percent_sql(f"sum(CASE WHEN {_OUT_OF_SEQUENCE_SQL} THEN 1 ELSE 0 END)", "count(*)")} AS percentual
 FROM pedidos
 """
 SILVER_ORDERS_FUTURE_PURCHASE_SQL = with_clean_tables("pedidos") + (
@@ -268,7 +268,7 @@ _SUITE_VALUE_COLUMNS = {
     "layer_row_counts": "sum(difference)",
 }
 
-SILVER_QUALITY_SUITE_SQL = _suite_sql(
+SILVER_QUALITY_SUITE_SQL = suite_sql(
     {n: globals()[n.upper() + "_SQL"] for n in SUITE_CHECKS if n not in _SUITE_VALUE_COLUMNS},
     {n: (globals()[n.upper() + "_SQL"], c) for n, c in _SUITE_VALUE_COLUMNS.items()},
 )
