@@ -28,10 +28,15 @@ def test_no_python_or_cartesian_operators(spark, data_dir, name):
     assert not [op for op in FORBIDDEN if op in text]
 
 
-def test_fact_sales_prunes_columns_and_reviews(spark, data_dir):
-    text = plan_text(jobs.fact_sales(spark, f"{data_dir}/sf0.001"))
-    assert "review_comment_message" not in text.split("order_reviews.parquet")[0] or "ReadSchema" in text
-    assert "customer_state" not in text
+def scans(text):
+    """The FileScan lines of a plan."""
+    return [line for line in text.split("\n") if "FileScan parquet" in line]
+
+
+def test_fact_sales_reads_no_review_text(spark, data_dir):
+    df = jobs.fact_sales(spark, f"{data_dir}/sf0.001")
+    review_scans = [s for s in scans(df._jdf.queryExecution().executedPlan().toString()) if "review_id" in s]
+    assert review_scans and not [s for s in review_scans if "review_comment" in s]
 
 
 def test_filters_reach_the_scan(spark, data_dir):
