@@ -1,7 +1,7 @@
 """Run one job from the command line and write or show its result.
 
     python -m vitrine fact_sales /data/raw --out /data/out/fato_vendas
-    spark-submit --py-files vitrine.zip -m vitrine bronze_quality_suite /data/raw --show 50
+    spark-submit --py-files vitrine.zip vitrine/__main__.py bronze_quality_suite /data/raw --show 50
 
 The session is taken from the environment (spark-submit's master and
 settings); outside spark-submit a local session is started.
