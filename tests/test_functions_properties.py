@@ -54,3 +54,41 @@ def test_strip_spaces_removes_only_u0020(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.t for r in df.select(strip_spaces("s").alias("t")).collect()]
     assert got == [None if v is None else v.strip(" ") for v in values]
+
+
+geo_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", None]),
+        st.sampled_from([1, 2, None]),
+        st.sampled_from([1, None]),
+        st.sampled_from(["X", "Y", "É", None]),
+        st.sampled_from(["SP", None]),
+    ),
+    min_size=1,
+    max_size=80,
+)
+
+
+def brute_most_frequent(rows):
+    """Per key, the most common row; ties to the smallest values, NULLs last."""
+    from collections import Counter
+
+    def order(value):
+        return (value is None, value if value is not None else 0)
+
+    best = {}
+    for row, n in Counter(rows).items():
+        rank = (-n, *[order(v) for v in row[1:]])
+        if row[0] not in best or rank < best[row[0]][0]:
+            best[row[0]] = (rank, row)
+    return sorted((r for _, r in best.values()), key=lambda r: [order(v) for v in r])
+
+
+@FAST
+@given(geo_rows)
+def test_most_frequent_matches_brute_force(spark, rows):
+    from vitrine.operators.cleaning import most_frequent
+
+    df = spark.createDataFrame(rows, "k string, lat int, lng int, city string, state string")
+    got = [tuple(r) for r in most_frequent(df, "k", ["lat", "lng", "city", "state"]).collect()]
+    assert sorted(got, key=lambda r: [(v is None, v if v is not None else 0) for v in r]) == brute_most_frequent(rows)
