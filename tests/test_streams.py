@@ -86,3 +86,24 @@ def test_replayed_batch_is_skipped(spark, scratch):
     assert sorted(current) == ["r1", "r2", "r3"] and str(current["r1"].data_envio_formulario) == "2017-01-01"
     compact(spark, table)
     assert {r.id_avaliacao: r for r in read_current_reviews(spark, table).collect()} == current
+
+
+def test_review_stream_reads_csv_exports_with_line_breaks(spark, scratch):
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/chk"
+    os.makedirs(source)
+    header = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date," \
+             "review_answer_timestamp\n"
+    # Made-up survey answers: a quoted comment with a line break and quotes, an empty title, a late earlier answer.
+    with open(f"{source}/a.csv", "w", encoding="utf-8") as f:
+        f.write(header + 'r1,o1,5,"","bom, ""sim""\nchegou",2018-01-10,2018-01-11 10:00:00\n'
+                         "r2,o2,,,,2018-01-12,2018-01-13 09:30:00\n"
+                         'r3,o3,3,"","linha um\r\nlinha dois",2018-01-12,2018-01-13 09:30:00\n')
+    keep_reviews_current(spark, source, table, checkpoint, file_format="csv", file_glob="*.csv")
+    with open(f"{source}/b.csv", "w", encoding="utf-8") as f:
+        f.write(header + "r1,o1,4,ok,antes,2018-01-09,2018-01-11 08:00:00\n")
+    keep_reviews_current(spark, source, table, checkpoint, file_format="csv", file_glob="*.csv")
+    got = {r.id_avaliacao: r for r in read_current_reviews(spark, table).collect()}
+    assert (got["r1"].nota, got["r1"].comentario, str(got["r1"].data_envio_formulario)) == (4, "antes", "2018-01-09")
+    assert (got["r2"].nota, got["r2"].titulo, got["r2"].comentario) == (None, "N/SA", "N/SA")
+    assert (got["r3"].titulo, got["r3"].comentario) == ("", "linha um\r\nlinha dois")
+    assert len(got) == 3
