@@ -107,3 +107,15 @@ def test_review_stream_reads_csv_exports_with_line_breaks(spark, scratch):
     assert (got["r2"].nota, got["r2"].titulo, got["r2"].comentario) == (None, "N/SA", "N/SA")
     assert (got["r3"].titulo, got["r3"].comentario) == ("", "linha um\r\nlinha dois")
     assert len(got) == 3
+
+
+def test_review_stream_uses_rocksdb_state_and_leaves_the_session_alone(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/chk"
+    os.makedirs(source)
+    land(spark, [review("r1"), review("r2")], "order_reviews", source, "a")
+    keep_reviews_current(spark, source, table, checkpoint)
+    assert spark.conf.get(key, None) == before
+    assert os.path.isdir(f"{checkpoint}/state")
+    assert sorted(r.id_avaliacao for r in read_current_reviews(spark, table).collect()) == ["r1", "r2"]

@@ -29,6 +29,11 @@ from vitrine.sources import layers
 from vitrine.sources.schemas import RAW_SCHEMAS
 from vitrine.streaming.ingest import raw_file_stream
 
+# State holds one row per review id, so it is kept in RocksDB (spilling to
+# local disk, checkpointed to the shared folder) instead of executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
 TABLE = "order_reviews"
 _SCHEMA = RAW_SCHEMAS[TABLE]
 _PAYLOAD = [c for c in _SCHEMA.fieldNames() if c != "review_id" and c not in REVIEW_ORDER]
@@ -103,11 +108,14 @@ def keep_reviews_current(
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
     compact_every: int = COMPACT_EVERY,
+    state_store: str | None = ROCKSDB_STATE_STORE,
 ):
     """Run the review stream from files arriving in ``source_dir``.
 
     With ``until_caught_up`` it processes every file present and stops;
     otherwise it keeps running and the streaming query is returned.
+    ``state_store`` names the state store provider for a new checkpoint
+    (None keeps the session's).
     """
     stream = raw_file_stream(spark, TABLE, source_dir, file_format, file_glob, max_files_per_trigger)
     writer = (
@@ -117,13 +125,31 @@ def keep_reviews_current(
         .foreachBatch(_merge_batch(spark, table_root, compact_every))
     )
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    query = _start_with_state_store(spark, writer, state_store)
     if until_caught_up:
         query.awaitTermination()
         return None
     return query
 
 
+def _start_with_state_store(spark: SparkSession, writer, provider: str | None):
+    """Start the query with ``provider`` as its state store, leaving the
+    session's own setting as it was. A query snapshots session settings when
+    it starts, and a restarted query keeps the provider recorded in its
+    checkpoint."""
+    if not provider:
+        return writer.start()
+    before = spark.conf.get(_STATE_STORE_KEY, None)
+    spark.conf.set(_STATE_STORE_KEY, provider)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE_KEY)
+        else:
+            spark.conf.set(_STATE_STORE_KEY, before)
+
+
 def read_current_reviews(spark: SparkSession, table_root: str) -> DataFrame:
     """The current clean reviews (without the load-time column)."""
     state = _read_raw_state(spark, table_root, _entries(spark, table_root))
