@@ -5,6 +5,7 @@ from vitrine.functions.columns import (
     all_null,
     any_null,
     classify,
+    local_timestamp,
     recode,
     strip_spaces,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "any_null",
     "classify",
     "exact_percent",
+    "local_timestamp",
     "nulls_last_key",
     "recode",
     "strip_spaces",

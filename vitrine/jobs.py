@@ -32,39 +32,48 @@ def _clean(spark: SparkSession, folder: str, *raw_names: str) -> dict[str, DataF
 
 # Clean layer.
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean customers: trimmed ids, five-character prefixes, upper-cased place."""
     return silver.clean_customers(read_raw_table(spark, folder, "customers"))
 
 
 def clean_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sellers: trimmed id and prefix, upper-cased place."""
     return silver.clean_sellers(read_raw_table(spark, folder, "sellers"))
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean products: trimmed id, recoded and labelled category."""
     return silver.clean_products(read_raw_table(spark, folder, "products"))
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders: trimmed ids, status recoded to the Portuguese labels."""
     return silver.clean_orders(read_raw_table(spark, folder, "customer_orders"))
 
 
 def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean payments: payment type recoded, ids kept as given."""
     return silver.clean_payments(read_raw_table(spark, folder, "order_payments"))
 
 
 def clean_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean order items: the three ids trimmed."""
     return silver.clean_items(read_raw_table(spark, folder, "order_items"))
 
 
 def clean_geolocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean geolocation: the most frequent point per postal prefix."""
     return silver.clean_geolocation(read_raw_table(spark, folder, "geolocation"))
 
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reviews: the earliest answer per review id, missing text labelled."""
     return silver.clean_reviews(read_raw_table(spark, folder, "order_reviews"))
 
 
 # Constraints of the clean layer.
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values of the clean tables that break a primary key."""
     return validation.primary_key_violations(
         _clean(spark, folder, "customers", "sellers", "products", "customer_orders", "order_items", "order_reviews",
                "geolocation")
@@ -72,6 +81,7 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean references with no parent row, per relationship."""
     return validation.foreign_key_violations(
         _clean(spark, folder, "customers", "sellers", "products", "customer_orders", "order_items", "order_payments",
                "order_reviews")
@@ -79,15 +89,18 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_score_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reviews whose score lies outside 1..5."""
     return validation.review_score_violations(clean_reviews(spark, folder))
 
 
 # Star schema.
 def order_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total paid and distinct payment sequences per order."""
     return gold.payment_totals(clean_payments(spark, folder))
 
 
 def order_delivery_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Transit days and late flag per clean order."""
     return gold.delivery_metrics(clean_orders(spark, folder))
 
 
@@ -96,31 +109,38 @@ def _review_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact."""
     s = _clean(spark, folder, "order_items", "customer_orders", "order_payments")
     return gold.fact_sales(s["pedidos_itens"], s["pedidos"], _review_scores(spark, folder), s["pedidos_pagamentos"])
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments fact."""
     return gold.fact_payments(clean_payments(spark, folder))
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension with regions."""
     return gold.dim_customers(clean_customers(spark, folder))
 
 
 def dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The seller dimension with regions."""
     return gold.dim_sellers(clean_sellers(spark, folder))
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension with the missing-metadata flag."""
     return gold.dim_products(clean_products(spark, folder))
 
 
 def dim_geolocation(spark: SparkSession, folder: str) -> DataFrame:
+    """The geolocation dimension."""
     return gold.dim_geolocation(clean_geolocation(spark, folder))
 
 
 def fact_sales_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact with buyer and seller regions and product attributes."""
     s = _clean(spark, folder, "order_items", "customer_orders", "order_payments", "customers", "sellers", "products")
     return gold.fact_sales_with_dimensions(
         s["pedidos_itens"], s["pedidos"], _review_scores(spark, folder), s["pedidos_pagamentos"],
@@ -129,6 +149,7 @@ def fact_sales_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_geolocation_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer with the point, city and state of its postal prefix."""
     return gold.customer_geolocation_enrichment(dim_customers(spark, folder), dim_geolocation(spark, folder))
 
 
