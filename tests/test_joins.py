@@ -49,3 +49,30 @@ def test_sales_fact_with_a_hot_order(spark, monkeypatch):
     assert {r.total_pago for r in rows if r.id_pedido == "hot"} == {Decimal("9.00")}
     salts = joins.hot_keys(joins.key_counts(s["pedidos_itens"], "id_pedido"), "id_pedido").collect()
     assert [(r.id_pedido, r._salts) for r in salts] == [("hot", 6)]
+
+
+def test_hot_key_rows_reach_several_tasks(spark):
+    """With shuffled joins, the rows of a hot key are split over several
+    tasks (about rows / hot_rows salts) instead of one."""
+    from pyspark.sql import functions as F
+
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        large = spark.createDataFrame([("hot", i) for i in range(400)] + [("cold", 1)], "k string, i int")
+        small = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, s string")
+        split = skew_join(large, small, "k", hot_rows=50).where("k = 'hot'")
+        spread = split.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert spread > 1 and split.count() == 400
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
