@@ -7,9 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.fingerprints import fingerprint, likeness, written
 from vitrine.llm.merge_encoding import encoded
+from vitrine.llm.neighbours import with_next
+from vitrine.llm.secret_scans import BASE_KINDS, KINDS, secrets
 from vitrine.llm.sharding import shuffled_shards
 from vitrine.llm.token_counts import token_counts
+from vitrine.llm.url_filters import Rule, judged_urls
+
+URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"), Rule("allow", "org/fr/")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +53,43 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE token counts of all documents, with a mark on those over 1024 tokens."""
     return token_counts(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), limit=1024)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL allowed or blocked by the listed rules, or by what URLs under these rules have in common."""
+    return judged_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of an edit of each, whose second half comes from the next document."""
+    documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    entry = F.struct("text", fingerprint(F.col("text")).alias("vector"))
+    pairs = with_next(documents, "doc_id", entry, "entry", "next").drop("text")
+    text, size = F.col("entry.text"), F.length("entry.text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), size - half), F.substring(F.col("next.text"), F.lit(1), half))
+    pairs = pairs.withColumn("edited", edited).withColumn("edited_vector", fingerprint(F.col("edited")))
+    return pairs.select(
+        "doc_id", size.cast("long").alias("n_chars"), _hex(F.col("edited")).alias("edited_sha256"),
+        written(F.col("entry.vector")).alias("fingerprint"), written(F.col("edited_vector")).alias("edited_fingerprint"),
+        likeness(F.col("entry.vector"), F.col("edited_vector")).alias("near_edited"),
+        likeness(F.col("entry.vector"), F.col("next.vector")).alias("near_next"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents by kind and place, with the number that look live."""
+    found = secrets(_table(spark, folder, "documents"), owner="source", repository="doc_id")
+    names = F.lit([k.name for k in KINDS])
+    base = F.filter("found", lambda m: m["kind"] < len(BASE_KINDS))
+
+    def places(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", names[m["kind"]], m["start"], m["end"])), ",")
+
+    def count(kind: int) -> F.Column:
+        return F.size(F.filter("found", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind].name}")
+
+    return found.select(
+        "doc_id", *map(count, range(len(BASE_KINDS))), _hex(places(base)).alias("base_sha256"), places(F.col("found")).alias("spans"),
+        F.size(F.filter("found", lambda m: m["live"])).cast("long").alias("n_live"),
+    )
