@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.decontamination import leaks
 from vitrine.llm.fingerprints import fingerprint, likeness, written
 from vitrine.llm.merge_encoding import encoded
 from vitrine.llm.neighbours import with_next
 from vitrine.llm.secret_scans import BASE_KINDS, KINDS, secrets
 from vitrine.llm.sharding import shuffled_shards
 from vitrine.llm.token_counts import token_counts
+from vitrine.llm.toxicity import fitted, scored
 from vitrine.llm.url_filters import Rule, judged_urls
 
 URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"), Rule("allow", "org/fr/")]
@@ -93,3 +95,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *map(count, range(len(BASE_KINDS))), _hex(places(base)).alias("base_sha256"), places(F.col("found")).alias("spans"),
         F.size(F.filter("found", lambda m: m["live"])).cast("long").alias("n_live"),
     )
+
+
+def _remainder(column: str, divisor: int) -> F.Column:
+    """A fixed fold of a row: the checksum of its id, written as text, modulo ``divisor``."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents, by a model that never saw the labels of the held-out quarter."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = fitted(documents, labels.where(_remainder("doc_id", 4) != 2))
+    return scored(documents, model).select(
+        "doc_id", F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic_sentences",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document and benchmark item where the document contains the item or a near copy of it."""
+    return leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
