@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import leaks
 from vitrine.llm.fingerprints import fingerprint, likeness, written
+from vitrine.llm.language_model import likelihoods
 from vitrine.llm.merge_encoding import encoded
+from vitrine.llm.near_copies import near_copies
 from vitrine.llm.neighbours import with_next
 from vitrine.llm.secret_scans import BASE_KINDS, KINDS, secrets
 from vitrine.llm.sharding import shuffled_shards
@@ -115,3 +117,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document and benchmark item where the document contains the item or a near copy of it."""
     return leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    return near_copies(_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language model scores of all documents, learned from nine tenths of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 10) == 0, F.lit(False))
+    found = likelihoods(documents, documents.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
