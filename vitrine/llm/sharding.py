@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 4
+MOST_SENT = 20_000  # files whose offsets, a few MB, travel to all tasks; beyond that a shuffle joins them
 
 
 def shuffled_shards(spark: SparkSession, path: str, shards: int, seed: int = 0) -> DataFrame:
@@ -37,8 +38,9 @@ def shuffled_shards(spark: SparkSession, path: str, shards: int, seed: int = 0)
     for file, rows in files:
         before.append((file, total))
         total += rows
-    # A local table of known size: it is broadcast while it is small and joined by a shuffle beyond that.
     offsets = spark.createDataFrame(before, "_file string, _before long")
+    if len(before) <= MOST_SENT:
+        offsets = F.broadcast(offsets)
     numbered = numbered.join(offsets, "_file").withColumn("row_number", F.col("row_number") + F.col("_before"))
     place = permuted(F.col("row_number"), total, seed)
     return (
