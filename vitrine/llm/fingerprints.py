@@ -63,9 +63,8 @@ def _cell(phrases: Column, cell: Column) -> Column:
 
 def combined(left: Column, right: Column, sign: int = 1) -> Column:
     """The fingerprint after adding the paragraphs of ``right`` to ``left``, or with ``sign=-1`` after removing them."""
-    bits = F.lit([WHOLE_BITS] * WHOLE_LANES + [CELL_BITS] * LEVELS * CELLS)
-    total = F.zip_with(left, right, lambda a, b: a + sign * b)
-    return F.zip_with(total, bits, lambda value, n: F.pmod(value, F.shiftleft(F.lit(1).cast("long"), n.cast("int"))))
+    sizes = F.lit([1 << WHOLE_BITS] * WHOLE_LANES + [1 << CELL_BITS] * LEVELS * CELLS)
+    return F.zip_with(F.zip_with(left, right, lambda a, b: a + sign * b), sizes, lambda value, n: F.pmod(value, n))
 
 
 def likeness(left: Column, right: Column) -> Column:
