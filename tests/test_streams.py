@@ -5,6 +5,7 @@ import os
 import pytest
 
 from helpers import item, raw, review
+from vitrine import jobs
 from vitrine.plans import silver
 from vitrine.streaming.ingest import ingest_files, read_ingested
 from vitrine.streaming.reviews import keep_reviews_current, read_current_reviews
@@ -68,24 +69,46 @@ def test_review_stream_matches_batch_cleaning_with_late_rows(spark, scratch):
     assert got == want
 
 
-def test_replayed_batch_is_skipped(spark, scratch):
+def test_batches_read_again_change_nothing_and_lose_nothing(spark, scratch):
     from vitrine.streaming.reviews import _merge_batch, compact, first_review_state
 
+    def state(*rows):
+        return first_review_state(raw(spark, order_reviews=list(rows))["order_reviews"])
+
     table = f"{scratch}/table"
-    merge = _merge_batch(spark, table)
-    rows = raw(spark, order_reviews=[review("r1"), review("r2")])["order_reviews"]
-    state = first_review_state(rows)
-    merge(state, 0)
+    merge = _merge_batch(spark, table, compact_every=3)
+    merge(state(review("r1"), review("r2")), 0)
     first = sorted(read_current_reviews(spark, table).collect())
-    replay = first_review_state(raw(spark, order_reviews=[review("r1", created="2017-01-01")])["order_reviews"])
-    merge(replay, 0)  # the same batch id again: already recorded, so skipped
+    merge(state(review("r1"), review("r2")), 0)  # replayed after a crash
     assert sorted(read_current_reviews(spark, table).collect()) == first
-    later = first_review_state(raw(spark, order_reviews=[review("r3"), review("r1", created="2017-01-01")])["order_reviews"])
-    merge(later, 1)
+    merge(state(review("r3"), review("r1", created="2017-01-01")), 0)  # a new checkpoint counts from 0 again
     current = {r.id_avaliacao: r for r in read_current_reviews(spark, table).collect()}
     assert sorted(current) == ["r1", "r2", "r3"] and str(current["r1"].data_envio_formulario) == "2017-01-01"
+    for k in range(5):
+        merge(state(review(f"n{k}")), k + 1)
     compact(spark, table)
-    assert {r.id_avaliacao: r for r in read_current_reviews(spark, table).collect()} == current
+    later = {r.id_avaliacao: r for r in read_current_reviews(spark, table).collect()}
+    assert len(later) == 8 and later["r1"] == current["r1"]
+
+
+def test_new_checkpoint_on_an_existing_table_adds_its_reviews(spark, scratch):
+    for name in ("a", "b"):
+        os.makedirs(f"{scratch}/{name}")
+        land(spark, [review(f"r-{name}")], "order_reviews", f"{scratch}/{name}", "f")
+        keep_reviews_current(spark, f"{scratch}/{name}", f"{scratch}/table", f"{scratch}/checkpoint-{name}")
+    assert sorted(r.id_avaliacao for r in read_current_reviews(spark, f"{scratch}/table").collect()) == ["r-a", "r-b"]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_stream_jobs_read_tables_of_one_or_many_files(spark, scratch, files):
+    rows = raw(spark, order_items=[item(f"o{k}") for k in range(9)], order_reviews=[review(f"r{k}") for k in range(9)])
+    for name in ("order_items", "order_reviews"):
+        if files == 1:
+            land(spark, [tuple(r) for r in rows[name].collect()], name, scratch, name)
+        else:
+            rows[name].repartition(files).write.parquet(f"{scratch}/{name}.parquet")
+    assert jobs.stream_ingest_order_items(spark, scratch).count() == 9
+    assert jobs.stream_dedup_reviews(spark, scratch).count() == 9
 
 
 def test_review_stream_reads_csv_exports_with_line_breaks(spark, scratch):

@@ -15,7 +15,7 @@ from vitrine.plans import gold, loads, reports, silver, validation
 from vitrine.plans import silver_quality as sq
 from vitrine.session import new_work_dir
 from vitrine.sources.schemas import RAW_TABLES
-from vitrine.sources.tables import read_raw_source, read_raw_table, read_raw_tables
+from vitrine.sources.tables import raw_table_path, read_raw_source, read_raw_table, read_raw_tables
 from vitrine.streaming.ingest import ingest_files, read_ingested
 from vitrine.streaming.reviews import keep_reviews_current, read_current_reviews
 
@@ -287,11 +287,17 @@ def export_fact_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streams.
+def _stream_path(folder: str, name: str) -> str:
+    """The table's path as a pattern: a stream can't be given a single file by name, which a small table may be."""
+    path = raw_table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_ingest_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the order-item files in ``folder`` as a stream into a new raw
     items table, then return the table."""
     work = new_work_dir(spark, "stream_items")
-    ingest_files(spark, "order_items", folder, f"{work}/table", f"{work}/checkpoint", file_glob="order_items*.parquet")
+    ingest_files(spark, "order_items", _stream_path(folder, "order_items"), f"{work}/table", f"{work}/checkpoint")
     return read_ingested(spark, "order_items", f"{work}/table")
 
 
@@ -299,5 +305,5 @@ def stream_dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a clean reviews table current from the review files in ``folder``
     as a stream, then return the table."""
     work = new_work_dir(spark, "stream_reviews")
-    keep_reviews_current(spark, folder, f"{work}/table", f"{work}/checkpoint", file_glob="order_reviews*.parquet")
+    keep_reviews_current(spark, _stream_path(folder, "order_reviews"), f"{work}/table", f"{work}/checkpoint")
     return read_current_reviews(spark, f"{work}/table")

@@ -67,10 +67,15 @@ def _manifest(spark: SparkSession, layer_root: str) -> DataFrame | None:
         raise
 
 
-def published_runs(spark: SparkSession, layer_root: str) -> list[str]:
-    """Every published run id, oldest first (manifest metadata only)."""
+def published_runs(spark: SparkSession, layer_root: str, since: str | None = None) -> list[str]:
+    """Published run ids, oldest first; with ``since``, from the newest one whose id contains it."""
     manifest = _manifest(spark, layer_root)
-    return [] if manifest is None else sorted(r["run_id"] for r in manifest.select("run_id").collect())
+    if manifest is None:
+        return []
+    if since:
+        newest = manifest.where(F.col("run_id").contains(since)).agg(F.max("run_id")).first()[0]
+        manifest = manifest.where(F.col("run_id") >= (newest or ""))
+    return sorted(r["run_id"] for r in manifest.select("run_id").collect())
 
 
 def current_run(spark: SparkSession, layer_root: str) -> str | None:

@@ -6,18 +6,21 @@ sorts earlier replaces the kept one and a late repeat changes nothing. Each
 micro-batch emits only the review ids it touched (update mode).
 
 Sink (merge on read): every batch appends its touched rows as a delta in a
-new folder and records it in the table's manifest; every ``compact_every``
-batches a compaction writes a new base. Because the kept row is a minimum,
-the current table is the first row per review id over the latest base and
-the deltas recorded after it, so a batch costs what it touched, not the size
-of the table. Entry ids start with the zero-padded batch id: a batch replayed
-after a restart finds itself recorded and is skipped, so rows are never lost
-or doubled, and no existing file is ever rewritten.
+new folder and records it in the table's manifest. Because the kept row is a
+minimum, applying a batch twice changes nothing: a batch replayed after a
+crash, or read again by a new checkpoint, is simply appended once more. The
+current table is the first row per review id over the latest base and what
+came after it. Entries are numbered in the order of their arrival.
+
+After ``compact_every`` deltas these are merged into one. The base is only
+rewritten once the merged rows reach a quarter of its own, so a batch costs
+what it touched and not the size of the table. No existing file is rewritten.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,7 @@ TABLE = "order_reviews"
 _SCHEMA = RAW_SCHEMAS[TABLE]
 _PAYLOAD = [c for c in _SCHEMA.fieldNames() if c != "review_id" and c not in REVIEW_ORDER]
 COMPACT_EVERY = 20
+BASE_SHARE = 0.25
 
 
 def first_review_state(stream: DataFrame) -> DataFrame:
@@ -49,53 +53,63 @@ def first_review_state(stream: DataFrame) -> DataFrame:
     )
 
 
-def _entries(spark: SparkSession, table_root: str) -> list[tuple[int, str, str]]:
-    """(batch id, kind, run id) of every recorded delta and base."""
-    out = []
-    for run_id in layers.published_runs(spark, table_root):
-        batch, kind, _ = run_id.split("-", 2)
-        out.append((int(batch), kind, run_id))
-    return out
+class Entry(NamedTuple):
+    """A recorded folder: a ``base`` replaces all before it, ``merged`` all deltas since the base."""
 
+    number: int
+    kind: str
+    rows: int
+    run_id: str
 
-def _read_raw_state(spark: SparkSession, table_root: str, entries) -> DataFrame | None:
-    """Base plus later deltas, reduced to the first raw row per review id."""
-    bases = [e for e in entries if e[1] == "base"]
-    base_batch = max(e[0] for e in bases) if bases else -1
-    chosen = [e[2] for e in bases if e[0] == base_batch][-1:] + [e[2] for e in entries
-                                                                  if e[1] == "delta" and e[0] > base_batch]
-    if not chosen:
+
+def _entries(spark: SparkSession, table_root: str) -> list[Entry]:
+    """What the current table consists of, oldest first."""
+    entries = []
+    for run_id in layers.published_runs(spark, table_root, since="-base-"):
+        number, kind, rows, _ = run_id.split("-", 3)
+        entries.append(Entry(int(number), kind, int(rows), run_id))
+    for kind in ("merged", "base"):
+        last = max((e.number for e in entries if e.kind == kind), default=-1)
+        entries = [e for e in entries if e.number >= last or kind == "merged" and e.kind == "base"]
+    return entries
+
+
+def _first_rows(spark: SparkSession, table_root: str, entries: list[Entry]) -> DataFrame | None:
+    """The first raw row per review id over some entries."""
+    if not entries:
         return None
-    paths = [layers.table_path(f"{table_root}/runs/{run_id}", TABLE) for run_id in chosen]
+    paths = [layers.table_path(f"{table_root}/written/{e.run_id.rsplit('-', 1)[1]}", TABLE) for e in entries]
     return keep_first(spark.read.schema(_SCHEMA).parquet(*paths), "review_id", REVIEW_ORDER)
 
 
-def _record(spark: SparkSession, table_root: str, batch_id: int, kind: str, rows: DataFrame) -> None:
-    run_id = f"{batch_id:020d}-{kind}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").parquet(layers.table_path(f"{table_root}/runs/{run_id}", TABLE))
+def _record(spark: SparkSession, table_root: str, number: int, kind: str, rows: DataFrame) -> None:
+    folder = uuid.uuid4().hex
+    path = layers.table_path(f"{table_root}/written/{folder}", TABLE)
+    rows.write.mode("errorifexists").parquet(path)
+    written = spark.read.schema(_SCHEMA).parquet(path)
+    run_id = f"{number:020d}-{kind}-{written.count()}-{folder}"
     layers.publish(spark, table_root, run_id, [TABLE])
 
 
 def _merge_batch(spark: SparkSession, table_root: str, compact_every: int = COMPACT_EVERY):
     def merge(batch: DataFrame, batch_id: int) -> None:
         entries = _entries(spark, table_root)
-        if entries and max(e[0] for e in entries) >= batch_id:
-            return  # replay of a batch that is already recorded
-        _record(spark, table_root, batch_id, "delta", batch)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            compact(spark, table_root, batch_id)
+        _record(spark, table_root, max((e.number for e in entries), default=-1) + 1, "delta", batch)
+        if compact_every and sum(e.kind == "delta" for e in entries) + 1 >= compact_every:
+            compact(spark, table_root, BASE_SHARE)
 
     return merge
 
 
-def compact(spark: SparkSession, table_root: str, batch_id: int | None = None) -> None:
-    """Write the current state as a new base covering every recorded batch."""
+def compact(spark: SparkSession, table_root: str, share: float = 0.0) -> None:
+    """Merge what came after the base, with the base itself if it has at least ``share`` of the base's rows."""
     entries = _entries(spark, table_root)
-    state = _read_raw_state(spark, table_root, entries)
-    if state is None:
+    later = [e for e in entries if e.kind != "base"]
+    if not later:
         return
-    covered = max(e[0] for e in entries) if batch_id is None else batch_id
-    _record(spark, table_root, covered, "base", state)
+    whole = sum(e.rows for e in later) >= share * sum(e.rows for e in entries if e.kind == "base")
+    state = _first_rows(spark, table_root, entries if whole else later)
+    _record(spark, table_root, entries[-1].number + 1, "base" if whole else "merged", state)
 
 
 def keep_reviews_current(
@@ -152,7 +166,7 @@ def _start_with_state_store(spark: SparkSession, writer, provider: str | None):
 
 def read_current_reviews(spark: SparkSession, table_root: str) -> DataFrame:
     """The current clean reviews (without the load-time column)."""
-    state = _read_raw_state(spark, table_root, _entries(spark, table_root))
+    state = _first_rows(spark, table_root, _entries(spark, table_root))
     if state is None:
         return spark.createDataFrame([], label_reviews(spark.createDataFrame([], _SCHEMA)).schema)
     return label_reviews(state)
