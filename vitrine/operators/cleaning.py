@@ -28,11 +28,6 @@ def load_time(as_of: dt.datetime | None) -> Column:
     return local_timestamp(as_of or DEFAULT_AS_OF)
 
 
-def with_load_time(df: DataFrame, as_of: dt.datetime | None) -> DataFrame:
-    """Append the load-time column, one value for the whole load."""
-    return df.withColumn(LOAD_TIME_COLUMN, load_time(as_of))
-
-
 def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the first by ``order`` ascending, NULLs last.
 

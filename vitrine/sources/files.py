@@ -63,13 +63,10 @@ def csv_text_schema(schema: StructType) -> StructType:
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Rows with ``schema``'s names, order and types (ANSI casts, so a value
     that does not fit raises instead of turning NULL)."""
-    return df.select([_cast(df[f.name], f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Parquet scan, conformed to ``schema`` when one is given."""
-    df = spark.read.parquet(path)
-    return conform(df, schema) if schema is not None else df
+    return df.select([
+        df[f.name] if df.schema[f.name].dataType == f.dataType else _cast(df[f.name], f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -100,7 +97,9 @@ def _is_timestamp(t) -> bool:
 
 
 def _cast(c: Column, t) -> Column:
-    return c.cast(t)
+    """``c`` as ``t``; a value that doesn't fit fails the job, whatever the session's ANSI setting."""
+    lost = F.raise_error(F.concat(F.lit(f"not a {t.simpleString()}: "), c.cast("string")))
+    return F.when(c.isNotNull() & c.try_cast(t).isNull(), lost).otherwise(c.try_cast(t)).cast(t)
 
 
 def _to_text(c: Column, t) -> Column:

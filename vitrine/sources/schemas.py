@@ -110,6 +110,6 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
-# Tables whose text may hold quoted line breaks; their CSV exports must be
-# parsed whole-file (multiLine), the others stay splittable.
-MULTILINE_TABLES = frozenset({"order_reviews"})
+# Tables whose text may hold quoted line breaks. Their CSV exports are parsed a file at a time, so large ones should
+# come as many files. Every table has text columns, so all are treated alike.
+MULTILINE_TABLES = frozenset(RAW_TABLES)
