@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # A key with at least this many rows on the large side is split.
 HOT_KEY_ROWS = 1_000_000
+# Rows without a key are dealt to so many places.
+NULL_SALTS = 4096
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -59,8 +61,9 @@ def skew_join(
         raise ValueError(f"unsupported join type {how}")
     hot = F.broadcast(hot_keys(counts if counts is not None else key_counts(large, key), key, hot_rows))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
+    spread = F.when(F.col(key).isNull(), NULL_SALTS).otherwise(salts)  # a NULL key matches nothing, wherever it goes
     salted_large = large.join(hot, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), salts.cast("long")).cast("int")
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), spread.cast("long")).cast("int")
     ).drop("_salts")
     salted_small = small.join(hot, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import all_null, any_null, local_timestamp, strip_spaces
 from vitrine.functions.numeric import exact_percent
-from vitrine.operators.joins import skew_join
+from vitrine.operators.joins import key_counts
+from vitrine.session import stored
 
 # Rows per piece when a run of identical rows is spread over several sort
 # partitions (see duplicate_rows).
@@ -32,35 +33,11 @@ def duplicate_count(df: DataFrame, key: str, name: str = "diferenca") -> DataFra
     return df.agg((F.count(key) - F.count_distinct(key)).cast("long").alias(name))
 
 
-def bad_length(df: DataFrame, column: str, length: int, trim: bool) -> DataFrame:
-    """Rows whose value (stripped of surrounding spaces when ``trim``) is not
-    ``length`` characters long. NULL is not reported."""
-    value = strip_spaces(column) if trim else F.col(column)
-    return df.where(F.length(value) != length)
-
-
-def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with a NULL in any of ``columns``."""
-    return df.where(any_null(columns))
-
-
-def null_count(df: DataFrame, columns: Sequence[str], how: str = "any", name: str = "count") -> DataFrame:
-    """One row: rows with any (``how="any"``) or all (``how="all"``) of
-    ``columns`` NULL."""
-    test = any_null(columns) if how == "any" else all_null(columns)
-    return df.agg(F.count_if(test).cast("long").alias(name))
-
-
 def count_where(df: DataFrame, condition: Column, name: str = "count") -> DataFrame:
     """One row: rows where ``condition`` is true."""
     return df.agg(F.count_if(F.coalesce(condition, F.lit(False))).cast("long").alias(name))
 
 
-def below_min_count(df: DataFrame, column: str, minimum, name: str = "count") -> DataFrame:
-    """One row: rows whose ``column`` is NULL or below ``minimum``."""
-    return count_where(df, F.col(column).isNull() | (F.col(column) < F.lit(minimum)), name)
-
-
 def value_count(df: DataFrame, column: str, value, name: str = "count") -> DataFrame:
     """One row: rows whose ``column`` equals ``value`` exactly."""
     return count_where(df, F.col(column) == F.lit(value), name)
@@ -99,11 +76,6 @@ def out_of_order_flag(steps: Sequence[str]) -> Column:
     return flag
 
 
-def out_of_order(df: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """Rows whose milestones run backwards between adjacent steps."""
-    return df.where(out_of_order_flag(steps))
-
-
 def out_of_order_rate(
     df: DataFrame, steps: Sequence[str], total: str = "total", bad: str = "inconsistentes", share: str = "percentual"
 ) -> DataFrame:
@@ -115,11 +87,6 @@ def out_of_order_rate(
     return counts.select(total, bad, exact_percent(F.col(bad), F.col(total)).alias(share))
 
 
-def future_rows(df: DataFrame, column: str, as_of: dt.datetime) -> DataFrame:
-    """Rows whose ``column`` is strictly later than ``as_of``."""
-    return df.where(F.col(column) > local_timestamp(as_of))
-
-
 def invalid_rows(df: DataFrame, required: Sequence[str], minimums: Mapping[str, object]) -> DataFrame:
     """Rows with a NULL in ``required`` or a value below its minimum. A NULL
     in a minimum-checked column alone does not qualify."""
@@ -221,23 +188,28 @@ def impact_count(
     return pairs.agg(F.coalesce(F.sum(F.col("_items") * F.col("_products")), F.lit(0)).cast("long").alias(name))
 
 
+def duplicate_row_count(df: DataFrame, key: str) -> DataFrame:
+    """One row, ``count``: how many rows :func:`duplicate_rows` lists."""
+    repeated = key_counts(df, key).where(F.col("_rows") >= 2)
+    return repeated.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("count"))
+
+
 def duplicate_rows(df: DataFrame, key: str, sort: bool = True) -> DataFrame:
     """Every row whose non-NULL ``key`` occurs in two or more rows, exact
     repeats as often as they occur; sorted by ``key`` when ``sort``.
 
-    Identical rows are first collapsed into one row with a multiplicity, a
-    key with very many distinct rows is split across tasks for the
-    membership test, and large multiplicities are cut into pieces of
+    The keys alone are counted first, so that only rows with a repeated key
+    travel with all their columns. Identical rows are then collapsed into one
+    row with a multiplicity, and large multiplicities are cut into pieces of
     ``COPIES_PER_PIECE``. The sort
     key is then the whole row plus the piece number, so the range partitioner
     can spread a hot key, or a long run of copies, over many tasks. The
     copies are restored after the sort, inside each task.
     """
     columns = df.columns
-    copies = df.where(F.col(key).isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = copies.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.sum("_n").alias("_all"))
-    repeated = per_key.where(F.col("_all") >= 2).select(key)
-    rows = skew_join(copies, repeated, key, "left_semi", counts=per_key.select(key, "_rows"))
+    repeated = stored(key_counts(df, key).where(F.col("_rows") >= 2).select(key), "repeated_keys")
+    # A stored table's size is known: it is broadcast while it is small, and the rows are only shuffled beyond that.
+    rows = df.join(repeated, key, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     if not sort:
         return rows.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_copy")).select(columns)
     pieces = rows.select(
