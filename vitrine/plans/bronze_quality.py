@@ -263,6 +263,7 @@ def items_without_product_count(raw: Raw) -> DataFrame:
 
 # Checks whose finding is the single figure in one of their columns.
 _VALUE_CHECKS: dict[str, tuple[Callable[[Raw], DataFrame], str]] = {
+    "duplicate_review_rows": (lambda raw: quality.duplicate_row_count(raw["order_reviews"], "review_id"), "count"),
     "customer_id_duplicates": (customer_id_duplicates, "diferenca"),
     "product_id_duplicates": (product_id_duplicates, "diferenca"),
     "orders_out_of_sequence_rate": (orders_out_of_sequence_rate, "inconsistentes"),
@@ -281,7 +282,6 @@ _LISTING_CHECKS: dict[str, Callable[[Raw], DataFrame]] = {
     "payment_type_values": payment_type_values,
     "unpaid_delivered_orders": unpaid_delivered_orders,
     "payment_reconciliation": payment_reconciliation,
-    "duplicate_review_rows": duplicate_review_rows,
 }
 
 SUITE_CHECKS = (
@@ -441,23 +441,6 @@ SELECT p.order_id FROM order_payments p
 WHERE p.order_id IN (SELECT order_id FROM customer_orders WHERE order_status = 'delivered')
 GROUP BY p.order_id HAVING sum(p.payment_value) <= 0
 """
-_RECONCILED_SQL = """
-WITH items AS (SELECT order_id, sum(price + freight_value) AS total_itens FROM order_items GROUP BY order_id),
-paid AS (SELECT order_id, sum(payment_value) AS total_pago FROM order_payments GROUP BY order_id),
-joined AS (SELECT i.order_id, i.total_itens, p.total_pago, p.total_pago - i.total_itens AS diferenca
-           FROM items i JOIN paid p ON i.order_id = p.order_id)
-"""
-PAYMENT_RECONCILIATION_SQL = _RECONCILED_SQL + """
-SELECT order_id, CAST(total_itens AS DECIMAL(21,2)) AS total_itens, CAST(total_pago AS DECIMAL(20,2)) AS total_pago,
-       CAST(diferenca AS DECIMAL(22,2)) AS diferenca
-FROM joined WHERE abs(diferenca) > 0.01
-"""
-PAYMENT_RECONCILIATION_RATE_SQL = _RECONCILED_SQL + f"""
-SELECT CAST(count(*) AS BIGINT) AS total_pedidos,
-       CAST(count(*) FILTER (WHERE abs(diferenca) > 0.01) AS BIGINT) AS total_pedidos_valor_inconsistente,
-       {percent_sql("count(*) FILTER (WHERE abs(diferenca) > 0.01)", "count(*)")} AS percentual_inconsistente
-FROM joined
-"""
 ITEMS_BAD_ITEM_NUMBER_COUNT_SQL = (
     "SELECT CAST(count(*) AS BIGINT) AS count FROM order_items WHERE order_item_id IS NULL OR order_item_id < 1"
 )
@@ -496,28 +479,3 @@ def suite_sql(listing: dict[str, str], values: dict[str, tuple[str, str]]) -> st
         for name, (sql, column) in values.items()
     ]
     return "\nUNION ALL\n".join(parts)
-
-
-_SUITE_VALUE_COLUMNS = {
-    "customer_id_duplicates": "diferenca",
-    "product_id_duplicates": "diferenca",
-    "orders_out_of_sequence_rate": "inconsistentes",
-    "sales_of_products_without_metadata": "total_vendas",
-    "payment_reconciliation_rate": "total_pedidos_valor_inconsistente",
-    "products_text_attributes_all_null_count": "count",
-    "products_dimension_any_null_count": "count",
-    "payments_null_order_count": "count",
-    "payments_null_sequential_count": "count",
-    "payments_null_installment_count": "count",
-    "payments_null_or_negative_value_count": "count",
-    "items_bad_item_number_count": "count",
-    "sellers_null_id_count": "count",
-    "orders_without_customer_count": "count",
-    "items_without_order_count": "count",
-    "items_without_product_count": "count",
-}
-
-BRONZE_QUALITY_SUITE_SQL = suite_sql(
-    {n: globals()[n.upper() + "_SQL"] for n in SUITE_CHECKS if n not in _SUITE_VALUE_COLUMNS},
-    {n: (globals()[n.upper() + "_SQL"], c) for n, c in _SUITE_VALUE_COLUMNS.items()},
-)

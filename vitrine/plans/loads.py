@@ -142,20 +142,3 @@ LOAD_BRONZE_SQL = _count_rows_sql(RAW_TABLES, "table_name")
 LOAD_SILVER_SQL = silver_sql.with_clean_tables(*CLEAN_NAMES.values()) + _count_rows_sql(
     list(CLEAN_NAMES.values()), "table_name"
 )
-
-PUBLISH_GOLD_EXPORTS_SQL = (
-    silver_sql.with_clean_tables(*CLEAN_NAMES.values())
-    + "\nUNION ALL\n".join(
-        f"SELECT '{view}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM ({body})"
-        for view, body in (
-            ("fato_vendas", gold.FACT_SALES_ROWS_SQL),
-            ("fato_pagamentos", "SELECT * FROM pedidos_pagamentos"),
-            ("dim_clientes", "SELECT * FROM clientes"),
-            ("dim_vendedores", "SELECT * FROM vendedores"),
-            ("dim_produtos", "SELECT * FROM produtos"),
-            ("dim_geolocalizacao", "SELECT * FROM geolocalizacao"),
-        )
-    )
-)
-
-EXPORT_FACT_SALES_CSV_SQL = gold.FACT_SALES_SQL

@@ -43,23 +43,6 @@ def sales_by_region_month(items: DataFrame, orders: DataFrame, customers_dim: Da
 
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.
-SALES_BY_REGION_MONTH_SQL = with_clean_tables("pedidos_itens", "pedidos", "clientes", "vendedores") + f"""
-, c AS ({gold.DIM_CUSTOMERS_ROWS_SQL}), s AS ({gold.DIM_SELLERS_ROWS_SQL})
-SELECT CAST(date_trunc('month', o.data_hora_compra) AS DATE) AS mes, c.regiao_cliente, s.regiao_vendedor,
-       CAST(count(DISTINCT i.id_pedido) AS BIGINT) AS n_pedidos, CAST(count(*) AS BIGINT) AS n_itens,
-       CAST(sum(i.preco) AS DECIMAL(20,2)) AS valor_itens, CAST(sum(i.valor_frete) AS DECIMAL(20,2)) AS valor_frete,
-       CAST(sum(CASE WHEN o.data_hora_entrega > CAST(o.previsao_entrega AS TIMESTAMP) THEN 1 ELSE 0 END) AS BIGINT)
-           AS itens_atrasados,
-       CAST((sum(CASE WHEN o.data_hora_entrega > CAST(o.previsao_entrega AS TIMESTAMP) THEN 1 ELSE 0 END) * 20000
-            + count(*)) // (2 * count(*)) * 0.01 AS DECIMAL(5,2)) AS percentual_atraso
-FROM pedidos_itens i
-JOIN pedidos o ON i.id_pedido = o.id_pedido
-LEFT JOIN c ON o.id_cliente = c.id_cliente
-LEFT JOIN s ON i.id_vendedor = s.id_vendedor
-GROUP BY 1, 2, 3
-"""
-
-
 def seller_delivery_performance(items: DataFrame, orders: DataFrame, sellers_dim: DataFrame) -> DataFrame:
     """Delivery scorecard per seller (a NULL seller id is its own row).
 
@@ -70,12 +53,13 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame, sellers_dim
     ``dias_entrega_total`` the summed calendar days from hand-off to
     delivery and ``entregas_medidas`` the items for which both dates are
     known (the mean transit time is their ratio). The seller's region comes
-    from the seller dimension. Every figure is aggregated per seller before
+    from the seller dimension. Items are first counted per order and seller, so
+    a bulk order is one row in the join. Every figure is aggregated per seller before
     any join, so a seller with a large share of the items costs one partial
     aggregate row per task.
     """
     rows = skew_join(
-        items.select("id_pedido", "id_vendedor"),
+        items.groupBy("id_pedido", "id_vendedor").agg(F.count(F.lit(1)).alias("_itens")),
         orders.select(
             "id_pedido",
             F.col("data_hora_entrega").isNotNull().alias("_entregue"),
@@ -86,12 +70,12 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame, sellers_dim
         "inner",
     )
     per_seller = rows.groupBy("id_vendedor").agg(
-        F.count_distinct("id_pedido").alias("n_pedidos"),
-        F.count(F.lit(1)).alias("n_itens"),
-        F.count_if("_entregue").alias("itens_entregues"),
-        F.sum("_atraso").cast("long").alias("itens_atrasados"),
-        F.coalesce(F.sum("_dias"), F.lit(0)).cast("long").alias("dias_entrega_total"),
-        F.count("_dias").alias("entregas_medidas"),
+        F.count(F.lit(1)).alias("n_pedidos"),
+        F.sum("_itens").alias("n_itens"),
+        F.sum(F.when(F.col("_entregue"), F.col("_itens")).otherwise(0)).alias("itens_entregues"),
+        F.sum(F.col("_atraso") * F.col("_itens")).cast("long").alias("itens_atrasados"),
+        F.coalesce(F.sum(F.col("_dias") * F.col("_itens")), F.lit(0)).cast("long").alias("dias_entrega_total"),
+        F.sum(F.when(F.col("_dias").isNotNull(), F.col("_itens")).otherwise(0)).alias("entregas_medidas"),
     )
     return per_seller.join(sellers_dim.select("id_vendedor", "regiao_vendedor"), "id_vendedor", "left").select(
         "id_vendedor",
@@ -106,28 +90,6 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame, sellers_dim
     )
 
 
-SELLER_DELIVERY_PERFORMANCE_SQL = with_clean_tables("pedidos_itens", "pedidos", "vendedores") + f"""
-, s AS ({gold.DIM_SELLERS_ROWS_SQL}),
-rows AS (
-    SELECT i.id_pedido, i.id_vendedor, o.data_hora_entrega IS NOT NULL AS entregue,
-           CASE WHEN o.data_hora_entrega > CAST(o.previsao_entrega AS TIMESTAMP) THEN 1 ELSE 0 END AS atraso,
-           CAST(CAST(o.data_hora_entrega AS DATE) - CAST(o.data_hora_envio AS DATE) AS INTEGER) AS dias
-    FROM pedidos_itens i JOIN pedidos o ON i.id_pedido = o.id_pedido),
-per_seller AS (
-    SELECT id_vendedor, count(DISTINCT id_pedido) AS n_pedidos, count(*) AS n_itens,
-           count(*) FILTER (WHERE entregue) AS itens_entregues, sum(atraso) AS itens_atrasados,
-           coalesce(sum(dias), 0) AS dias_entrega_total, count(dias) AS entregas_medidas
-    FROM rows GROUP BY id_vendedor)
-SELECT p.id_vendedor, s.regiao_vendedor, CAST(p.n_pedidos AS BIGINT) AS n_pedidos, CAST(p.n_itens AS BIGINT) AS n_itens,
-       CAST(p.itens_entregues AS BIGINT) AS itens_entregues, CAST(p.itens_atrasados AS BIGINT) AS itens_atrasados,
-       CAST(CASE WHEN p.itens_entregues <> 0
-                 THEN (p.itens_atrasados * 20000 + p.itens_entregues) // (2 * p.itens_entregues) * 0.01 END
-            AS DECIMAL(5,2)) AS percentual_atraso,
-       CAST(p.dias_entrega_total AS BIGINT) AS dias_entrega_total, CAST(p.entregas_medidas AS BIGINT) AS entregas_medidas
-FROM per_seller p LEFT JOIN s ON p.id_vendedor = s.id_vendedor
-"""
-
-
 def customer_repeat_purchases(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """Repeat-buyer profile per person (``id_unico_cliente``).
 
@@ -136,11 +98,12 @@ def customer_repeat_purchases(orders: DataFrame, customers: DataFrame, payments:
     customer: ``n_pedidos`` distinct orders, ``primeira_compra`` and
     ``ultima_compra`` purchase times, ``total_pago`` the sum of those orders'
     payment totals (NULL when none was paid) and ``comprador_recorrente`` 1
-    for more than one order. Payments are totalled per order first and every
+    for more than one order. Orders of customers whose person is unknown belong
+    to nobody and are left out. Payments are totalled per order first and every
     figure is a partial aggregate, so a person with a large share of the
     orders costs one row per task.
     """
-    people = customers.select("id_cliente", "id_unico_cliente")
+    people = customers.select("id_cliente", "id_unico_cliente").where(F.col("id_unico_cliente").isNotNull())
     per_order = orders.select("id_pedido", "id_cliente", "data_hora_compra").join(people, "id_cliente", "inner").join(
         gold.payment_totals(payments).select("id_pedido", "total_pago"), "id_pedido", "left"
     )
@@ -157,7 +120,7 @@ CUSTOMER_REPEAT_PURCHASES_SQL = with_clean_tables("pedidos", "clientes", "pedido
 , totals AS ({gold.PAYMENT_TOTALS_ROWS_SQL}),
 per_order AS (
     SELECT o.id_pedido, o.data_hora_compra, c.id_unico_cliente, t.total_pago
-    FROM pedidos o JOIN clientes c ON o.id_cliente = c.id_cliente
+    FROM pedidos o JOIN clientes c ON o.id_cliente = c.id_cliente AND c.id_unico_cliente IS NOT NULL
     LEFT JOIN totals t ON o.id_pedido = t.id_pedido)
 SELECT id_unico_cliente, CAST(count(DISTINCT id_pedido) AS BIGINT) AS n_pedidos,
        min(data_hora_compra) AS primeira_compra, max(data_hora_compra) AS ultima_compra,

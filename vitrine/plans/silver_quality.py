@@ -145,6 +145,9 @@ def layer_row_counts(raw: Mapping[str, DataFrame], silver: Silver) -> DataFrame:
 
 
 _VALUE_CHECKS: dict[str, tuple[Callable[[Silver], DataFrame], str]] = {
+    "silver_duplicate_reviews": (
+        lambda silver: quality.duplicate_row_count(silver["pedidos_avaliacoes"], "id_avaliacao"), "count",
+    ),
     "silver_customer_id_duplicates": (silver_customer_id_duplicates, "diferenca"),
     "silver_orders_out_of_sequence_rate": (silver_orders_out_of_sequence_rate, "total_datas_inconsistentes"),
     "silver_orders_without_customer_count": (silver_orders_without_customer_count, "count"),
@@ -154,7 +157,6 @@ _VALUE_CHECKS: dict[str, tuple[Callable[[Silver], DataFrame], str]] = {
 
 _LISTING_CHECKS: dict[str, Callable[[Silver], DataFrame]] = {
     "silver_unpaid_delivered_orders": silver_unpaid_delivered_orders,
-    "silver_duplicate_reviews": silver_duplicate_reviews,
 }
 
 SUITE_CHECKS = (
