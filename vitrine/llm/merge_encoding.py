@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from vitrine.llm.recent import Recent
 
 SPACE = "▁"  # how a piece writes a space
-KEPT_WORDS = 300_000
+KEPT_WORDS = 400_000
 KEPT_PAIRS = 200_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
