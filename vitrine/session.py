@@ -7,6 +7,7 @@ goes below ``spark.checkpoint.dir``, the shared folder the cluster names.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -67,6 +68,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/vitrine/{purpose}/{uuid.uuid4().hex}"
 
 
+def show_package_to_workers(spark: SparkSession) -> None:
+    """Let Python workers on this machine import this package from where the session has it.
+
+    On a cluster the package is installed or sent with ``--py-files``; there the added path is simply not found.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
 
