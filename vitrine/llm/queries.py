@@ -18,11 +18,13 @@ from vitrine.llm.sharding import shuffled_shards
 from vitrine.llm.token_counts import token_counts
 from vitrine.llm.toxicity import fitted, scored
 from vitrine.llm.url_filters import Rule, judged_urls
+from vitrine.session import show_package_to_workers
 
 URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"), Rule("allow", "org/fr/")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    show_package_to_workers(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
