@@ -23,7 +23,7 @@ from vitrine.llm.merge_encoding import encoded
 from vitrine.llm.near_copies import near_copies
 from vitrine.llm.secret_scans import redacted
 from vitrine.llm.toxicity import fitted, without_toxic
-from vitrine.session import stored
+from vitrine.session import show_package_to_workers, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +61,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the folder's documents; each result is written before the next stage reads it."""
+    show_package_to_workers(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"pipeline_{name}")
