@@ -27,7 +27,7 @@ def job_names() -> list[str]:
     )
 
 
-def _session() -> SparkSession:
+def configured_session() -> SparkSession:
     """spark-submit's session when a master is configured, else a local one."""
     if SparkConf().contains("spark.master"):
         builder = SparkSession.builder.appName("vitrine")
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
-    spark = _session()
+    spark = configured_session()
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

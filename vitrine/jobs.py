@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import bronze_quality as bq
-from vitrine.plans import gold, loads, reports, silver, validation
+from vitrine.plans import cities, delivery_risk, gold, loads, reports, shopping, silver, validation
 from vitrine.plans import silver_quality as sq
-from vitrine.session import new_work_dir
+from vitrine.session import new_work_dir, show_package_to_workers
 from vitrine.sources.schemas import RAW_TABLES
 from vitrine.sources.tables import raw_table_path, read_raw_source, read_raw_table, read_raw_tables
 from vitrine.streaming.ingest import ingest_files, read_ingested
@@ -173,6 +173,39 @@ def customer_repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_repeat_purchases(s["pedidos"], s["clientes"], s["pedidos_pagamentos"])
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that orders contain together, with confidence and lift."""
+    return shopping.products_bought_together(clean_items(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """People ordering again per month of first purchase and later month."""
+    return shopping.customer_cohort_retention(clean_orders(spark, folder), clean_customers(spark, folder))
+
+
+def freight_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight and transit days per 100 km between seller and buyer."""
+    return shopping.freight_by_distance(
+        clean_items(spark, folder), clean_orders(spark, folder), dim_customers(spark, folder), dim_sellers(spark, folder),
+        dim_geolocation(spark, folder),
+    )
+
+
+def city_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a city with the city's standard name."""
+    show_package_to_workers(spark)
+    return cities.city_name_reconciliation(
+        clean_customers(spark, folder), clean_sellers(spark, folder), clean_geolocation(spark, folder)
+    )
+
+
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of late delivery of every order since July 2019, learned from earlier ones."""
+    return delivery_risk.late_delivery_risk(
+        clean_orders(spark, folder), clean_items(spark, folder), clean_customers(spark, folder), clean_sellers(spark, folder)
+    )
+
+
 # Raw-layer quality checks.
 def _bronze_check(check):
     def job(spark: SparkSession, folder: str) -> DataFrame:

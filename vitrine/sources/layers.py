@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from vitrine.sources.files import write_table
 
 _MANIFEST = "_published"
+# ``parts`` names the runs whose files make up a table, where that isn't the run alone; ``arrival`` what a run added.
+_ENTRY = "run_id string, tables array<string>, parts map<string,array<string>>, arrival string"
 
 
 def new_run(layer_root: str) -> tuple[str, str]:
@@ -49,18 +51,23 @@ def write_tables(tables: Mapping[str, DataFrame], run_dir: str, parallel_jobs: i
             future.result()
 
 
-def publish(spark: SparkSession, layer_root: str, run_id: str, tables: Iterable[str]) -> None:
-    """Record a fully written run as the layer's current one."""
-    entry = spark.createDataFrame(
-        [(run_id, sorted(tables))], "run_id string, tables array<string>"
-    )
+def publish(
+    spark: SparkSession, layer_root: str, run_id: str, tables: Iterable[str],
+    parts: Mapping[str, list[str]] | None = None, arrival: str | None = None,
+) -> None:
+    """Record a fully written run as the layer's current one.
+
+    A run that adds to earlier ones names in ``parts`` the runs that hold each table's files, and may name its
+    ``arrival``, by which :func:`run_of_arrival` finds it.
+    """
+    entry = spark.createDataFrame([(run_id, sorted(tables), dict(parts or {}), arrival)], _ENTRY)
     entry.coalesce(1).write.mode("errorifexists").json(f"{layer_root}/{_MANIFEST}/{run_id}")
 
 
 def _manifest(spark: SparkSession, layer_root: str) -> DataFrame | None:
     """The layer's manifest entries, or None before the first publish."""
     try:
-        return spark.read.schema("run_id string, tables array<string>").json(f"{layer_root}/{_MANIFEST}/*")
+        return spark.read.schema(_ENTRY).json(f"{layer_root}/{_MANIFEST}/*")
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -87,13 +94,37 @@ def current_run(spark: SparkSession, layer_root: str) -> str | None:
     return row["run_id"] if row else None
 
 
+def run_of_arrival(spark: SparkSession, layer_root: str, arrival: str) -> str | None:
+    """The run that added the named arrival, or None."""
+    manifest = _manifest(spark, layer_root)
+    return manifest and manifest.where(F.col("arrival") == arrival).agg(F.min("run_id")).first()[0]
+
+
+def run_before(spark: SparkSession, layer_root: str, run_id: str) -> str:
+    """The run that was current when ``run_id`` was published."""
+    return _manifest(spark, layer_root).where(F.col("run_id") < run_id).agg(F.max("run_id")).first()[0]
+
+
+def run_parts(spark: SparkSession, layer_root: str, run_id: str, tables: Iterable[str]) -> dict[str, list[str]]:
+    """Per table, the runs that hold its files."""
+    parts = _manifest(spark, layer_root).where(F.col("run_id") == run_id).first()["parts"] or {}
+    return {name: parts.get(name, [run_id]) for name in tables}
+
+
+def read_parts(spark: SparkSession, layer_root: str, parts: Mapping[str, list[str]]) -> dict[str, DataFrame]:
+    """The tables whose files the named runs hold."""
+    return {
+        name: spark.read.parquet(*[table_path(f"{layer_root}/runs/{run}", name) for run in runs])
+        for name, runs in parts.items()
+    }
+
+
 def read_current(spark: SparkSession, layer_root: str, tables: Iterable[str]) -> dict[str, DataFrame]:
     """The tables of the newest published run."""
     run_id = current_run(spark, layer_root)
     if run_id is None:
         raise FileNotFoundError(f"no published run under {layer_root}")
-    run_dir = f"{layer_root}/runs/{run_id}"
-    return {name: spark.read.parquet(table_path(run_dir, name)) for name in tables}
+    return read_parts(spark, layer_root, run_parts(spark, layer_root, run_id, tables))
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str = "table_name") -> DataFrame:
