@@ -96,11 +96,12 @@ def _links(source: DataFrame, marks: DataFrame) -> DataFrame:
     dealt = source.select("text").mapInArrow(
         _dealer(buckets, common), "bucket int, signatures binary, sizes binary, counts binary, shingles binary"
     )
-    shared = dealt.groupBy("bucket").applyInArrow(_shared, "signature long, size int, shingles binary, counts binary")
-    gathered = shared.groupBy("signature", "size").agg(F.collect_set(F.struct("shingles", "counts")).alias("parts"))
-    prefixed = stored(
-        gathered.mapInArrow(_prefixes, "signature long, size int, shared binary, prefix array<long>"), "near_copies"
+    # Each bucket sends one row to each home of texts, whatever the number of texts in it.
+    shared = dealt.groupBy("bucket").applyInArrow(
+        _sharer(buckets), "home int, signatures binary, sizes binary, counts binary, shingles binary, holders binary"
     )
+    prefixed = shared.groupBy("home").applyInArrow(_prefixes, "signature long, size int, shared binary, prefix array<long>")
+    prefixed = stored(prefixed, "near_copies")
 
     # One group for all texts with the same prefix and size; it has the signature of one of them.
     grouped = prefixed.groupBy("size", F.xxhash64("prefix").alias("_prefix")).agg(
@@ -173,21 +174,32 @@ def _packed(waiting: list[tuple[np.ndarray, ...]], buckets: int, common: np.ndar
         # Common ones only pass through; a number below 0 spreads them by text.
         bucket = np.where(common[at] == found, -1 - signature % buckets, bucket)
     order = np.lexsort((signature, bucket))
-    found, signature, size, bucket = found[order], signature[order], size[order], bucket[order]
-    text = np.flatnonzero(_changes(bucket) | _changes(signature))
-    per_text = np.diff(np.append(text, len(found))).astype(np.int32)
-    first = np.flatnonzero(_changes(bucket))
-    ends = np.append(first, len(found))
+    return pa.RecordBatch.from_pydict(_rows("bucket", bucket[order], signature[order], size[order], shingles=found[order]))
+
+
+def _rows(place_name: str, place: np.ndarray, signature: np.ndarray, size: np.ndarray, **values: np.ndarray) -> dict:
+    """One row per place from sorted values: its texts, how many values each has, and the values."""
+    text = np.flatnonzero(_changes(place) | _changes(signature))
+    per_text = np.diff(np.append(text, len(place))).astype(np.int32)
+    first = np.flatnonzero(_changes(place))
+    ends = np.append(first, len(place))
     texts = np.searchsorted(text, ends)
 
     def parts(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
         return pa.array([values[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
 
-    columns = [
-        pa.array(bucket[first].astype(np.int32)), parts(signature[text], texts), parts(size[text], texts),
-        parts(per_text, texts), parts(found, ends),
-    ]
-    return pa.RecordBatch.from_arrays(columns, names=["bucket", "signatures", "sizes", "counts", "shingles"])
+    return {
+        place_name: pa.array(place[first].astype(np.int32)), "signatures": parts(signature[text], texts),
+        "sizes": parts(size[text], texts), "counts": parts(per_text, texts),
+        **{name: parts(each, ends) for name, each in values.items()},
+    }
+
+
+def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles with the signature and size of their texts."""
+    per_text = _joined(group["counts"], np.int32)
+    signature = np.repeat(_joined(group["signatures"], np.int64), per_text)
+    return _joined(group["shingles"], np.uint64), signature, np.repeat(_joined(group["sizes"], np.int32), per_text)
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -200,53 +212,51 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _shared(group: pa.Table) -> pa.Table:
-    """The shingles of a bucket that several texts have, by text, with the number of texts."""
-    per_text = _joined(group["counts"], np.int32)
-    found = _joined(group["shingles"], np.uint64)
-    signature = np.repeat(_joined(group["signatures"], np.int64), per_text)
-    size = np.repeat(_joined(group["sizes"], np.int32), per_text)
-    if len(found) and group["bucket"][0].as_py() < 0:
-        counts = np.full(len(found), MANY, np.int32)
-    else:
-        order = np.lexsort((signature, found))
-        found, signature, size = found[order], signature[order], size[order]
-        once = _changes(found) | _changes(signature)  # several tasks may have sent equal texts
-        found, signature, size = found[once], signature[once], size[once]
-        first = np.flatnonzero(_changes(found))
-        counts = np.diff(np.append(first, len(found)))
-        counts = np.repeat(counts, counts).astype(np.int32)
-        found, signature, size, counts = (x[counts > 1] for x in (found, signature, size, counts))
-    order = np.lexsort((found, signature))
-    found, signature, size, counts = found[order], signature[order], size[order], counts[order]
-    first = np.flatnonzero(_changes(signature)) if len(found) else np.zeros(0, np.int64)
-    ends = np.append(first, len(found))
-    spans = list(zip(ends[:-1], ends[1:], strict=True))
-    return pa.table({
-        "signature": pa.array(signature[first]), "size": pa.array(size[first]),
-        "shingles": pa.array([found[i:j].tobytes() for i, j in spans], pa.binary()),
-        "counts": pa.array([counts[i:j].tobytes() for i, j in spans], pa.binary()),
-    })
+def _sharer(homes: int):
+    """Finds the shingles of a bucket that several texts have, and sends them home with the number of texts."""
+
+    def shared(group: pa.Table) -> pa.Table:
+        found, signature, size = _unpacked(group)
+        if len(found) and group["bucket"][0].as_py() < 0:
+            holders = np.full(len(found), MANY, np.int32)
+        else:
+            order = np.lexsort((signature, found))
+            found, signature, size = found[order], signature[order], size[order]
+            once = _changes(found) | _changes(signature)  # several tasks may have sent equal texts
+            found, signature, size = found[once], signature[once], size[once]
+            holders = np.diff(np.append(np.flatnonzero(_changes(found)), len(found)))
+            holders = np.repeat(holders, holders).astype(np.int32)
+            found, signature, size, holders = (x[holders > 1] for x in (found, signature, size, holders))
+        home = signature % homes
+        order = np.lexsort((signature, home))
+        return pa.table(
+            _rows("home", home[order], signature[order], size[order], shingles=found[order], holders=holders[order])
+        )
 
+    return shared
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _prefixes(group: pa.Table) -> pa.Table:
     """Texts whose prefix has shared shingles, with that part of it; unshared ones come first in the order."""
-    for batch in batches:
-        rows = []
-        for signature, size, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            shared = np.frombuffer(b"".join(p["shingles"] for p in parts), np.uint64)
-            counts = np.frombuffer(b"".join(p["counts"] for p in parts), np.int32)
-            # Equal texts of several tasks may have sent their common shingles twice.
-            shared, at = np.unique(shared, return_index=True)
-            length = size - -(-size * PERCENT // 100) + 1 - (size - len(shared))
-            if length > 0:
-                prefix = shared[np.lexsort((shared, counts[at]))[:length]]
-                rows.append((signature, size, shared.tobytes(), prefix.view(np.int64)))
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["signature", "size", "shared", "prefix"]
-        )
+    found, signature, size = _unpacked(group)
+    holders = _joined(group["holders"], np.int32)
+    order = np.lexsort((found, signature))
+    found, signature, size, holders = found[order], signature[order], size[order], holders[order]
+    once = _changes(found) | _changes(signature)  # several tasks may have sent a text's common shingles
+    found, signature, size, holders = found[once], signature[once], size[once], holders[once]
+    first = np.flatnonzero(_changes(signature))
+    rows = []
+    for i, j in zip(first, np.append(first[1:], len(found)), strict=True):
+        whole = int(size[i])
+        length = whole - -(-whole * PERCENT // 100) + 1 - (whole - int(j - i))
+        if length > 0:
+            prefix = found[i:j][np.lexsort((found[i:j], holders[i:j]))[:length]]
+            rows.append((int(signature[i]), whole, found[i:j].tobytes(), prefix.view(np.int64)))
+    columns = list(zip(*rows, strict=True)) or [()] * 4
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+    return pa.table({
+        name: pa.array(c, t) for name, c, t in zip(("signature", "size", "shared", "prefix"), columns, kinds, strict=True)
+    })
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
