@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-_BLANKS = re.compile(r"[\t-\r  ]+")
-_ACCENTS = re.compile(r"[̀-ͯ]")
+BLANKS = r"[\t-\r \u00a0]+"
+MARKS = r"[\u0300-\u036f]"  # accents as characters of their own
+CLUSTERS = rf"(?s)[^\u0300-\u036f]{MARKS}*|^{MARKS}+"  # a letter with its accents
 
 
-def tidy_city(city: str, state: str | None) -> str:
-    """Composed characters, single spaces, and no state behind the name (``CAMPINAS - SP``)."""
-    city = _BLANKS.sub(" ", unicodedata.normalize("NFC", city)).strip(" ")
-    return city.removesuffix(f" - {state}").strip(" ") if state else city
+def _accented() -> dict[str, str]:
+    """Latin, Greek and Cyrillic letters with accents, by the letter and accents they consist of."""
+    letters = {unicodedata.normalize("NFD", chr(n)): chr(n) for n in range(0xC0, 0x2000) if unicodedata.is_normalized("NFC", chr(n))}
+    return {parts: letter for parts, letter in letters.items() if re.fullmatch(f".{MARKS}+", parts)}
 
 
-def without_accents(text: str) -> str:
-    return _ACCENTS.sub("", unicodedata.normalize("NFD", text))
+def tidy_city(city: Column, state: Column) -> Column:
+    """Accents joined to their letters, single spaces, and no state behind the name (``CAMPINAS - SP``).
+
+    A letter that already has an accent isn't joined with a further one.
+    """
+    letters = F.from_json(F.lit(json.dumps(_accented())), "map<string,string>")
+    clusters = F.transform(F.regexp_extract_all(city, F.lit(CLUSTERS), F.lit(0)), lambda c: F.coalesce(letters[c], c))
+    joined = F.when(city.rlike(MARKS), F.array_join(clusters, "")).otherwise(city)
+    name = F.btrim(F.regexp_replace(joined, BLANKS, " "))
+    ending = F.concat(F.lit(" - "), state)
+    return F.when(name.endswith(ending), F.btrim(F.substring(name, F.lit(1), F.length(name) - F.length(ending)))).otherwise(name)
 
 
-@F.pandas_udf(StructType([StructField("tidy", StringType()), StructField("plain", StringType())]))
-def _forms(city: pd.Series, state: pd.Series) -> pd.DataFrame:
-    tidy = [tidy_city(c, s) for c, s in zip(city, state, strict=True)]
-    return pd.DataFrame({"tidy": tidy, "plain": [without_accents(t) for t in tidy]})
+def without_accents(text: Column) -> Column:
+    letters = _accented()
+    plain = F.translate(text, "".join(letters.values()), "".join(parts[0] for parts in letters))
+    return F.regexp_replace(plain, MARKS, "")
 
 
 def city_name_reconciliation(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
@@ -35,7 +44,7 @@ def city_name_reconciliation(customers: DataFrame, sellers: DataFrame, geolocati
 
     Spellings belong together if state and tidy form agree but for accents. The tidy form with most rows is the
     standard; of equals, the first by code point. Rows without a city are left out and a missing state is a state of
-    its own. Spark has no function for composed characters, so Python sees each distinct spelling, not each row.
+    its own. Rows are counted per spelling first, so the rest works on few rows.
     """
     named = [
         table.select(F.col(state).alias("state"), F.col(city).alias("city"))
@@ -46,7 +55,8 @@ def city_name_reconciliation(customers: DataFrame, sellers: DataFrame, geolocati
     ]
     rows = named[0].unionByName(named[1]).unionByName(named[2]).where(F.col("city").isNotNull())
     spellings = rows.groupBy("state", "city").agg(F.count(F.lit(1)).alias("row_count"))
-    spellings = spellings.withColumn("form", _forms("city", "state")).select("*", "form.*")
+    spellings = spellings.withColumn("tidy", tidy_city(F.col("city"), F.col("state")))
+    spellings = spellings.withColumn("plain", without_accents(F.col("tidy")))
     total = F.sum("row_count").over(Window.partitionBy("state", "plain", "tidy"))
     best = F.min(F.struct(-F.col("total"), "tidy")).over(Window.partitionBy("state", "plain"))
     return spellings.withColumn("total", total).select("state", "city", "row_count", best["tidy"].alias("standard_city"))
