@@ -27,6 +27,7 @@ OWN_SYMBOLS = 16_384  # most frequent words with a probability in each state
 CLASSES = 256
 KEPT_WORDS = 400_000  # most frequent words whose counts travel to the tasks; the others are looked up by a join
 SAMPLE, SAMPLE_ROUNDS = 3000, 15
+HASHES = 2**62  # different hashes that pick the sample; far more than any corpus has texts
 SEGMENT = 128  # training reads texts in pieces of so many tokens
 ADDED = 0.1  # added to every count
 PRIOR = 50.0  # tokens that each state borrows from the corpus as a whole
@@ -132,10 +133,7 @@ def _threshold(counts: DataFrame, most: int) -> int:
 
 def trained(texts: DataFrame, vocabulary: Vocabulary, seed: int = 7) -> Model:
     """The model for ``texts``, one text column."""
-    # Enough partitions keep the sample's work spread; its size is bounded.
-    share = min(1.0, SAMPLE / max(1, vocabulary.counts[vocabulary.words == END][0]))
-    limit = int(share * 1_000_000)
-    sample = stored(texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(1_000_000)) < limit), "language_model")
+    sample = stored(_sampled(texts, int(vocabulary.counts[vocabulary.words == END][0])), "language_model")
     random = np.random.default_rng(seed)
     whole = vocabulary.symbol_tokens + 1.0
     emits = whole[:, None] * random.uniform(0.5, 1.5, (len(whole), STATES))
@@ -146,6 +144,12 @@ def trained(texts: DataFrame, vocabulary: Vocabulary, seed: int = 7) -> Model:
     return _next(model, texts)
 
 
+def _sampled(texts: DataFrame, total: int) -> DataFrame:
+    """About SAMPLE of ``total`` texts, picked by their hash."""
+    limit = min(HASHES, HASHES * SAMPLE // max(1, total))
+    return texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(HASHES)) < limit)
+
+
 def _next(model: Model, texts: DataFrame) -> Model:
     """One round of Baum-Welch over all ``texts``."""
     symbols = len(model.emits)
