@@ -5,8 +5,8 @@ probabilities. Frequent words have a probability of their own in each state. All
 two letters; the state gives the class, and the class gives the word by its count in the corpus.
 
 Baum-Welch trains the states: tasks compute expected counts over their texts, Spark adds them up, and the sums are the
-next model. The first rounds use a bounded sample to find the states, the last one all texts. A text's likelihood is
-exact: the forward recursion runs over the whole sequence, scaled at every step so that it never underflows.
+next model. Every round reads all texts, so that rare languages get their share too. A text's likelihood is exact: the
+forward recursion runs over the whole sequence, scaled at every step so that it never underflows.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ STATES = 8
 OWN_SYMBOLS = 16_384  # most frequent words with a probability in each state
 CLASSES = 256
 KEPT_WORDS = 400_000  # most frequent words whose counts travel to the tasks; the others are looked up by a join
-SAMPLE, SAMPLE_ROUNDS = 3000, 15
-HASHES = 2**62  # different hashes that pick the sample; far more than any corpus has texts
+ROUNDS = 16
 SEGMENT = 128  # training reads texts in pieces of so many tokens
 ADDED = 0.1  # added to every count
 PRIOR = 50.0  # tokens that each state borrows from the corpus as a whole
@@ -133,21 +132,14 @@ def _threshold(counts: DataFrame, most: int) -> int:
 
 def trained(texts: DataFrame, vocabulary: Vocabulary, seed: int = 7) -> Model:
     """The model for ``texts``, one text column."""
-    sample = stored(_sampled(texts, int(vocabulary.counts[vocabulary.words == END][0])), "language_model")
     random = np.random.default_rng(seed)
     whole = vocabulary.symbol_tokens + 1.0
     emits = whole[:, None] * random.uniform(0.5, 1.5, (len(whole), STATES))
     steps = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
     model = Model(vocabulary, np.full(STATES, 1 / STATES), steps, emits / emits.sum(axis=0))
-    for _ in range(SAMPLE_ROUNDS):
-        model = _next(model, sample)
-    return _next(model, texts)
-
-
-def _sampled(texts: DataFrame, total: int) -> DataFrame:
-    """About SAMPLE of ``total`` texts, picked by their hash."""
-    limit = min(HASHES, HASHES * SAMPLE // max(1, total))
-    return texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(HASHES)) < limit)
+    for _ in range(ROUNDS):
+        model = _next(model, texts)
+    return model
 
 
 def _next(model: Model, texts: DataFrame) -> Model:
