@@ -1,8 +1,9 @@
 """A hidden Markov language model: how likely is a text, given the corpus?
 
 Each word comes from one of a few hidden states, such as languages or registers, that follow each other with fixed
-probabilities. Frequent words have a probability of their own in each state. All others belong to a class by their last
-two letters; the state gives the class, and the class gives the word by its count in the corpus.
+probabilities. Words that occur often enough have a probability of their own in each state, so their number grows with
+the corpus. All others belong to a class by their last two letters; the state gives the class, and the class gives the
+word by its count in the corpus.
 
 Baum-Welch trains the states: tasks compute expected counts over their texts, Spark adds them up, and the sums are the
 next model. Every round reads all texts, so that rare languages get their share too. A text's likelihood is exact: the
@@ -12,7 +13,7 @@ forward recursion runs over the whole sequence, scaled at every step so that it
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,58 +24,68 @@ from vitrine.llm.words import Words, word_blocks
 from vitrine.session import stored
 
 STATES = 8
-OWN_SYMBOLS = 16_384  # most frequent words with a probability in each state
+OWN_COUNT = 8  # words that occur so often have a probability of their own in each state, once per state on average
+OWN_WORDS = 16_384  # at least so many words have one, whatever their counts
 CLASSES = 256
-KEPT_WORDS = 400_000  # most frequent words whose counts travel to the tasks; the others are looked up by a join
+SENT_WORDS = 600_000  # most frequent words, which travel to the tasks; what is known of the others is joined
 ROUNDS = 16
 SEGMENT = 128  # training reads texts in pieces of so many tokens
 ADDED = 0.1  # added to every count
 PRIOR = 50.0  # tokens that each state borrows from the corpus as a whole
-END = 0  # the token behind the last word, as a word's hash and in place 0 of the symbols
+END = 0  # the token behind the last word, as a word's hash
 
-_SUMS = ", ".join(f"s{k} double" for k in range(STATES))
+_STATES = [f"s{k}" for k in range(STATES)]
+_SUMS = ", ".join(f"{s} double" for s in _STATES)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Word counts. ``words`` are the sorted hashes of the frequent ones, with ``counts`` and ``symbols`` (-1: none)."""
+    """Word counts. ``words`` are the sorted hashes of the frequent ones, with ``counts`` and ``symbols``.
+
+    The first ``own`` symbols are words with a probability of their own, the next CLASSES are classes.
+    """
 
     tokens: int
     distinct: int
+    own_count: int  # words that occur so often have a probability of their own
+    sent_count: int  # words that occur so often are in ``words``
     words: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
-    class_tokens: np.ndarray
+    own: int
+    symbol_tokens: np.ndarray
     class_distinct: np.ndarray
-
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, position in ``words`` (-1: not there) and symbol of each token, with each text's end added."""
-        bounds = words.bounds[1:]
-        found = np.insert(words.hashes(), bounds, np.uint64(END))
-        place = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        place = np.where(self.words[place] == found, place, -1)
-        symbol = np.where(place >= 0, self.symbols[place], -1)
-        classes = np.insert(word_classes(words), bounds, 0)
-        return found, place, np.where(symbol >= 0, symbol, self.own + classes)
-
-    @property
-    def own(self) -> int:
-        return int(self.symbols.max()) + 1
-
-    @property
-    def symbol_tokens(self) -> np.ndarray:
-        own = self.symbols >= 0
-        return np.concatenate([self.counts[own][np.argsort(self.symbols[own])], self.class_tokens])
+    joined_tokens: int  # of the words with a probability of their own that aren't in ``words``
+    joined_distinct: int
 
 
 @dataclass(frozen=True)
 class Model:
-    """``start`` by state, ``steps`` from state to state, ``emits`` by symbol and state."""
+    """``start`` by state, ``steps`` from state to state, ``emits`` by symbol and state, ``tokens`` by state."""
 
     vocabulary: Vocabulary
     start: np.ndarray
     steps: np.ndarray
     emits: np.ndarray
+    tokens: np.ndarray
+
+
+@dataclass(frozen=True)
+class Block:
+    """Encoded texts: ``symbol`` and ``count`` of each token, and ``emits`` with the rows of ``joined`` words added."""
+
+    sizes: np.ndarray
+    symbol: np.ndarray
+    count: np.ndarray
+    emits: np.ndarray
+    joined: np.ndarray
+
+
+def emissions(vocabulary: Vocabulary, sums: np.ndarray, count: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Probabilities by state from expected counts, for words or classes that occur ``count`` times."""
+    v = vocabulary
+    weight = v.symbol_tokens.sum() + len(v.symbol_tokens) + v.joined_tokens + v.joined_distinct
+    return ((sums + PRIOR * ((count + 1) / weight)[:, None]) / (tokens + PRIOR)).astype(np.float32)
 
 
 def word_classes(words: Words) -> np.ndarray:
@@ -99,80 +110,159 @@ def counted(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     counts = texts.mapInArrow(_count_words, "word long, class long, n long").groupBy("word")
     counts = stored(counts.agg(F.first("class").alias("class"), F.sum("n").alias("n")), "language_model")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where(F.col("n") >= _threshold(counts, KEPT_WORDS)).toArrow()
+    own_count, sent_count = _thresholds(counts)
+    frequent = counts.where(F.col("n") >= sent_count).toArrow()
     words = np.append(frequent["word"].to_numpy().view(np.uint64), np.uint64(END))
     words, first = np.unique(words, return_index=True)  # the end has a place even if there are no texts
     n = np.append(frequent["n"].to_numpy(), 0)[first]
-    order = np.lexsort((words, -n, words != END))[: OWN_SYMBOLS + 1]
-    symbols = np.full(len(words), -1, np.int64)
-    symbols[order] = np.arange(len(order))
-    sums = np.zeros((2, CLASSES))
-    for place, total, kinds in counts.where("class >= 0").groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+    own = np.flatnonzero((n >= own_count) | (words == END))
+    own = own[np.argsort(-n[own], kind="stable")]  # frequent words side by side are read faster
+    symbols = len(own) + np.append(frequent["class"].to_numpy(), 0)[first]
+    symbols[own] = np.arange(len(own))
+    sums = np.zeros((2, CLASSES), np.int64)
+    classed = counts.where((F.col("class") >= 0) & (F.col("n") < own_count))
+    for place, total, kinds in classed.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
         sums[:, place] = total, kinds
-    # What the words with a symbol of their own take from their classes.
-    classes = np.append(frequent["class"].to_numpy(), -1)[first]
-    taken = (symbols >= 0) & (classes >= 0)
-    sums[0] -= np.bincount(classes[taken], n[taken], CLASSES)
-    sums[1] -= np.bincount(classes[taken], minlength=CLASSES)
-    return counts, Vocabulary(int(tokens), int(distinct), words, n, symbols, sums[0], sums[1])
+    joined = _joined(counts, own_count, sent_count).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    return counts, Vocabulary(
+        int(tokens), int(distinct), own_count, sent_count, words, n, symbols, len(own), np.append(n[own], sums[0]), sums[1], *joined
+    )
 
 
-def _threshold(counts: DataFrame, most: int) -> int:
-    """The smallest count that at most ``most`` words reach."""
+def _thresholds(counts: DataFrame) -> tuple[int, int]:
+    """The least count of words with a probability of their own, and of words that travel."""
     # Counts above 10,000 are taken together, which bounds the rows; few words have them.
     by_count = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    least, held = 10_001, 0
+    own, sent, held = 1, 10_001, 0
     for n, words in by_count:
+        if held < OWN_WORDS:
+            own = n
         held += words
-        if held > most:
-            break
-        least = n
-    return least
+        if held <= SENT_WORDS:
+            sent = n
+    return min(own, OWN_COUNT), sent
+
+
+def _joined(counts: DataFrame, own_count: int, sent_count: int) -> DataFrame:
+    """Words with a probability of their own that don't travel."""
+    return counts.where((F.col("n") >= own_count) & (F.col("n") < sent_count))
+
+
+def encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Rows of an id and a text as blocks of many texts, one row each.
+
+    A token is a place in the vocabulary's words or, counted on from there, in the block's ``others``.
+    """
+    known = vocabulary.words
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_blocks(batch.column(1)):
+                bounds = words.bounds[1:]
+                found = np.insert(words.hashes(), bounds, np.uint64(END))
+                tokens = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                away = np.flatnonzero(known[tokens] != found)
+                others, first, place = np.unique(found[away], return_index=True, return_inverse=True)
+                tokens[away] = len(known) + place
+                classes = np.insert(word_classes(words), bounds, 0)[away[first]]
+                ids = batch.column(0).slice(words.first, len(words.counts))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                        *(pa.array([a.astype(np.int32).tobytes()]) for a in (words.counts + 1, tokens, classes)),
+                        pa.ListArray.from_arrays(pa.array([0, len(others)], pa.int32()), pa.array(others.view(np.int64))),
+                    ],
+                    names=["ids", "sizes", "tokens", "classes", "others"],
+                )
+
+    id_type = texts.schema[0].dataType.simpleString()
+    schema = f"ids array<{id_type}>, sizes binary, tokens binary, classes binary, others array<long>"
+    return stored(texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()), "language_model")
+
 
+def _with_known(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    """``blocks`` with what ``known`` (``word, n`` and expected counts by state) has on their other words."""
+    others = blocks.select("block", F.posexplode("others").alias("place", "word")).join(known, "word")
+    found = others.groupBy("block").agg(F.collect_list(F.struct("place", "n", *_STATES)).alias("known"))
+    return blocks.join(found, "block", "left")
 
-def trained(texts: DataFrame, vocabulary: Vocabulary, seed: int = 7) -> Model:
-    """The model for ``texts``, one text column."""
+
+def _opened(model: Model, batch: pa.RecordBatch) -> Iterator[Block]:
+    v = model.vocabulary
+    for k in range(len(batch)):
+        sizes, tokens, classes = (np.frombuffer(batch[c][k].as_buffer(), np.int32) for c in ("sizes", "tokens", "classes"))
+        symbols, counts = np.append(v.symbols, v.own + classes), np.append(v.counts, np.zeros(len(classes), np.int64))
+        emits, joined = model.emits, np.zeros(0, np.int64)
+        if "known" in batch.schema.names and batch["known"][k].is_valid:
+            place, n, *sums = (c.to_numpy(zero_copy_only=False) for c in batch["known"][k].values.flatten())
+            counts[len(v.words) + place] = n
+            own = n >= v.own_count
+            joined = batch["others"][k].values.to_numpy()[place[own]]
+            symbols[len(v.words) + place[own]] = len(emits) + np.arange(len(joined))
+            more = emissions(v, np.stack(sums, axis=1)[own].astype(float), n[own], model.tokens)
+            emits = np.concatenate([emits, more])
+        yield Block(sizes.astype(np.int64), symbols[tokens], counts[tokens], emits, joined)
+
+
+def trained(blocks: DataFrame, counts: DataFrame, vocabulary: Vocabulary, seed: int = 7) -> tuple[Model, DataFrame | None]:
+    """The model for encoded texts, and the expected counts by state of words that don't travel, if there are any."""
+    v = vocabulary
     random = np.random.default_rng(seed)
-    whole = vocabulary.symbol_tokens + 1.0
-    emits = whole[:, None] * random.uniform(0.5, 1.5, (len(whole), STATES))
+    sums = (v.symbol_tokens + 1.0)[:, None] * random.uniform(0.5, 1.5, (len(v.symbol_tokens), STATES))
+    tokens = sums.sum(axis=0) + v.joined_tokens
     steps = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
-    model = Model(vocabulary, np.full(STATES, 1 / STATES), steps, emits / emits.sum(axis=0))
+    model = Model(v, np.full(STATES, 1 / STATES), steps, emissions(v, sums, v.symbol_tokens, tokens), tokens)
+    joined = None
+    if v.joined_distinct:
+        scattered = [F.col("n") * (0.5 + F.pmod(F.xxhash64("word", F.lit(seed + k)), F.lit(1000)) / 1000) for k in range(STATES)]
+        joined = _joined(counts, v.own_count, v.sent_count).select(
+            "word", "n", *(s.alias(name) for s, name in zip(scattered, _STATES, strict=True))
+        )
     for _ in range(ROUNDS):
-        model = _next(model, texts)
-    return model
+        model, joined = _next(model, blocks, joined)
+    return model, joined
 
 
-def _next(model: Model, texts: DataFrame) -> Model:
-    """One round of Baum-Welch over all ``texts``."""
-    symbols = len(model.emits)
+def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Model, DataFrame | None]:
+    """One round of Baum-Welch over all ``blocks``."""
+    v, symbols = model.vocabulary, len(model.emits)
+
+    def rows(words: np.ndarray, sums: np.ndarray, sent: bool) -> pa.RecordBatch:
+        columns = [pa.array(words), pa.array(np.full(len(words), sent)), *(pa.array(sums[:, k]) for k in range(STATES))]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "sent", *_STATES])
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((symbols + STATES + 1, STATES))
+        total = np.zeros((symbols + STATES + 2, STATES))
         for batch in batches:
-            for words in word_blocks(batch.column(0)):
-                _add_expected(model, words, total)
+            for block in _opened(model, batch):
+                sums = _add_expected(model, block, total)
+                if len(block.joined):
+                    yield rows(block.joined, sums, False)
         some = np.flatnonzero(total.any(axis=1))
-        columns = [pa.array(some), *(pa.array(total[some, k]) for k in range(STATES))]
-        yield pa.RecordBatch.from_arrays(columns, names=["row", *(f"s{k}" for k in range(STATES))])
-
-    sums = texts.mapInArrow(expected, f"row long, {_SUMS}").groupBy("row").agg(*[F.sum(f"s{k}") for k in range(STATES)])
-    total = np.zeros((symbols + STATES + 1, STATES))
-    found = sums.toArrow()
+        yield rows(some, total[some], True)
+
+    source = blocks.select("sizes", "tokens", "classes") if joined is None else _with_known(blocks.drop("ids"), joined)
+    sums = source.mapInArrow(expected, f"word long, sent boolean, {_SUMS}")
+    sums = sums.groupBy("sent", "word").agg(*(F.sum(s).alias(s) for s in _STATES))
+    if joined is not None:
+        sums = stored(sums, "language_model")
+        # A word's expected counts add up to its count.
+        joined = sums.where("!sent").select("word", F.round(sum(F.col(s) for s in _STATES)).cast("long").alias("n"), *_STATES)
+    total = np.zeros((symbols + STATES + 2, STATES))
+    found = sums.where("sent").drop("sent").toArrow()
     if len(found):
         total[found.column(0).to_numpy()] = np.stack([c.to_numpy() for c in found.columns[1:]], axis=1)
-    whole = model.vocabulary.symbol_tokens + 1.0
-    emits = total[:symbols] + PRIOR * (whole / whole.sum())[:, None]
-    steps, start = total[symbols:-1] + 0.1, total[-1] + 0.1
-    return replace(
-        model, start=start / start.sum(), steps=steps / steps.sum(axis=1, keepdims=True), emits=emits / emits.sum(axis=0)
-    )
+    steps, start, tokens = total[symbols:-2] + 0.1, total[-2] + 0.1, total[-1]
+    emits = emissions(v, total[:symbols], v.symbol_tokens, tokens)
+    return Model(v, start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emits, tokens), joined
+
 
+def _add_expected(model: Model, block: Block, total: np.ndarray) -> np.ndarray:
+    """Add a block's expected counts to ``total`` and return those of its joined words.
 
-def _add_expected(model: Model, words: Words, total: np.ndarray) -> None:
-    """Forward-backward over all segments of a block side by side; the longest come first, so that those still
-    running are always the first ones."""
-    _, _, symbol = model.vocabulary.look_up(words)
-    sizes = words.counts + 1
+    Forward-backward runs over all segments side by side; the longest come first, so that those still running are
+    always the first ones."""
+    symbol, sizes, emits = block.symbol, block.sizes, block.emits
     begin = np.cumsum(sizes) - sizes
     pieces = -(-sizes // SEGMENT)
     owner = np.repeat(np.arange(len(sizes)), pieces)
@@ -183,41 +273,51 @@ def _add_expected(model: Model, words: Words, total: np.ndarray) -> None:
     first, length, opening = first[order], length[order], number[order] == 0
     running = np.searchsorted(-length, -np.arange(length[0]), "left")  # segments longer than t
     usual = np.linalg.matrix_power(model.steps, 64)[0]
-    ahead = np.zeros((len(symbol), STATES))
-    state = np.where(opening[:, None], model.start, usual)
+    move = model.steps.astype(np.float32)
+    back_move = np.ascontiguousarray(move.T)
+    added = np.ones((STATES, STATES), np.float32)  # a product with it has the sum over all states in each column
+    # Tokens are kept in the order of the walk, so that each step reads and writes one stretch.
+    at = np.concatenate([[0], np.cumsum(running)])
+    walk = np.concatenate([first[:n] + t for t, n in enumerate(running)])
+    symbol = symbol[walk]
+    seen = emits[symbol]
+    ahead = np.empty_like(seen)
+    state = np.where(opening[:, None], model.start, usual).astype(np.float32)
     for t, n in enumerate(running):
-        state = (state if t == 0 else state[:n] @ model.steps) * model.emits[symbol[first[:n] + t]]
-        state /= state.sum(axis=1, keepdims=True)
-        ahead[first[:n] + t] = state
-    back = np.ones((len(first), STATES))
+        state = (state if t == 0 else state[:n] @ move) * seen[at[t]:at[t + 1]]
+        state /= state @ added
+        ahead[at[t]:at[t + 1]] = state
+    back = np.ones((len(first), STATES), np.float32)
     steps = np.zeros((STATES, STATES))
-    for t in range(len(running) - 1, -1, -1):
-        n = running[t]
-        here = first[:n] + t
-        if t + 1 < len(running):
-            m = running[t + 1]
-            coming = model.emits[symbol[first[:m] + t + 1]] * back[:m]
-            now = ahead[here[:m]]
-            back[:m] = coming @ model.steps.T
-            scale = (now * back[:m]).sum(axis=1, keepdims=True)
-            steps += (now / scale).T @ coming
-            back[:m] /= scale
-        ahead[here] *= back[:n]
-    for k in range(STATES):
-        total[: len(model.emits), k] += np.bincount(symbol, ahead[:, k], len(model.emits))
-    total[len(model.emits):-1] += steps * model.steps
-    total[-1] += ahead[first[opening]].sum(axis=0)
-
-
-def sequence_scores(model: Model, symbol: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """log10 of the exact likelihood of each sequence of symbols; ``sizes`` cut them from ``symbol``."""
+    for t in range(len(running) - 2, -1, -1):
+        m = running[t + 1]
+        coming = seen[at[t + 1]:at[t + 2]] * back[:m]
+        now = ahead[at[t]:at[t] + m]
+        new = coming @ back_move
+        scale = (now * new) @ added
+        new /= scale
+        steps += (now / scale).T @ coming
+        back[:m] = new
+        now *= new
+    symbols = len(model.emits)
+    sums = np.stack([np.bincount(symbol, ahead[:, k], len(emits)) for k in range(STATES)], axis=1)
+    total[:symbols] += sums[:symbols]
+    total[symbols:-2] += steps * model.steps
+    total[-2] += ahead[:len(first)][opening].sum(axis=0)
+    total[-1] += sums.sum(axis=0)
+    return sums[symbols:]
+
+
+def sequence_scores(model: Model, block: Block) -> np.ndarray:
+    """log10 of the exact likelihood of each text's sequence of symbols."""
+    sizes, symbol = block.sizes, block.symbol
     order = np.argsort(-sizes, kind="stable")
     first, length = (np.cumsum(sizes) - sizes)[order], sizes[order]
     running = np.searchsorted(-length, -np.arange(length[0]), "left")
     logs = np.zeros(len(sizes))
     state = np.tile(model.start, (len(sizes), 1))
     for t, n in enumerate(running):
-        state = (state if t == 0 else state[:n] @ model.steps) * model.emits[symbol[first[:n] + t]]
+        state = (state if t == 0 else state[:n] @ model.steps) * block.emits[symbol[first[:n] + t]]
         scale = state.sum(axis=1)
         logs[:n] += np.log10(scale)
         state /= scale[:, None]
@@ -237,53 +337,45 @@ def likelihoods(documents: DataFrame, training: DataFrame, text: str = "text", i
     """
     learned = training.select(text)
     counts, vocabulary = counted(learned)
-    model = trained(learned, vocabulary)
+    model, joined = trained(encoded(learned.select(F.lit(0), text), vocabulary), counts, vocabulary)
+    # Words that didn't travel are looked up by a join. None of them is frequent.
+    known = counts.where(F.col("n") < vocabulary.sent_count).select("word", "n")
+    if joined is None:
+        known = known.select("*", *(F.lit(0.0).alias(s) for s in _STATES))
+    else:
+        known = known.join(joined.drop("n"), "word", "left").fillna(0.0, _STATES)
     source = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    scores = source.mapInArrow(
-        _scorer(model), f"id {id_type}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    scores = _with_known(encoded(source, vocabulary), known).mapInArrow(
+        _scorer(model), f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
     )
-    scores = stored(scores.withColumn("row", F.monotonically_increasing_id()), "language_model")
-    # Words that didn't travel: their counts are added by a join. None of them is frequent.
-    rare = scores.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    rare = rare.groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more"), F.count("n").alias("known")
-    )
-    more, known = F.coalesce("more", F.lit(0.0)), F.coalesce("known", F.lit(0))
-    return scores.join(rare, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + known).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+    return scores.select(
+        F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
     )
 
 
 def _scorer(model: Model):
-    """Scores without the counts of rare words, whose hashes are returned."""
     v = model.vocabulary
     base = np.log10(v.tokens + ADDED * (v.distinct + 1))
-    within = np.log10(v.class_tokens + ADDED * (v.class_distinct + 1))
+    within = np.log10(v.symbol_tokens[v.own:] + ADDED * (v.class_distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(v.counts + ADDED)
         for batch in batches:
-            for words in word_blocks(batch.column(1)):
-                found, place, symbol = v.look_up(words)
-                sizes = words.counts + 1
-                begin = np.cumsum(sizes) - sizes
-                known = (place >= 0) & (v.counts[place] > 0)
-                count = np.where(place >= 0, logs[place], 0.0)
-                classed = symbol >= v.own
-                inside = np.where(classed, count - within[np.where(classed, symbol - v.own, 0)], 0.0)
-                rare = place < 0
-                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, begin, dtype=np.int64))]).astype(np.int32)
+            for k, block in enumerate(_opened(model, batch)):
+                begin = np.cumsum(block.sizes) - block.sizes
+                count = np.log10(block.count + ADDED)
+                place = block.symbol - v.own
+                classed = (place >= 0) & (place < CLASSES)
+                inside = np.where(classed, count - within[np.where(classed, place, 0)], 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(words.first, len(sizes)), pa.array(sizes),
-                        pa.array(np.add.reduceat(known, begin, dtype=np.int64)), pa.array(np.add.reduceat(count - base, begin)),
-                        pa.array(np.add.reduceat(inside, begin) + sequence_scores(model, symbol, sizes)),
-                        pa.ListArray.from_arrays(ends, pa.array(found[rare].view(np.int64))),
+                        batch["ids"][k].values, pa.array(block.sizes),
+                        pa.array(np.add.reduceat(block.count > 0, begin, dtype=np.int64)),
+                        pa.array(np.add.reduceat(count - base, begin)),
+                        pa.array(np.add.reduceat(inside, begin) + sequence_scores(model, block)),
                     ],
-                    names=["id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    names=["id", "n_tokens", "n_known", "base_score", "score"],
                 )
 
     return score
