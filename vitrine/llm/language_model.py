@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import Words, word_blocks
-from vitrine.session import stored
+from vitrine.session import brief_shuffles, stored
 
 STATES = 8
 OWN_COUNT = 8  # words that occur so often have a probability of their own in each state, once per state on average
@@ -226,6 +226,7 @@ def trained(blocks: DataFrame, counts: DataFrame, vocabulary: Vocabulary, seed:
 def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Model, DataFrame | None]:
     """One round of Baum-Welch over all ``blocks``."""
     v, symbols = model.vocabulary, len(model.emits)
+    sent = blocks.sparkSession.sparkContext.broadcast(model)  # so that its copies can be dropped after the round
 
     def rows(words: np.ndarray, sums: np.ndarray, sent: bool) -> pa.RecordBatch:
         columns = [pa.array(words), pa.array(np.full(len(words), sent)), *(pa.array(sums[:, k]) for k in range(STATES))]
@@ -234,8 +235,8 @@ def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Mo
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((symbols + STATES + 2, STATES))
         for batch in batches:
-            for block in _opened(model, batch):
-                sums = _add_expected(model, block, total)
+            for block in _opened(sent.value, batch):
+                sums = _add_expected(sent.value, block, total)
                 if len(block.joined):
                     yield rows(block.joined, sums, False)
         some = np.flatnonzero(total.any(axis=1))
@@ -250,6 +251,7 @@ def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Mo
         joined = sums.where("!sent").select("word", F.round(sum(F.col(s) for s in _STATES)).cast("long").alias("n"), *_STATES)
     total = np.zeros((symbols + STATES + 2, STATES))
     found = sums.where("sent").drop("sent").toArrow()
+    sent.destroy()
     if len(found):
         total[found.column(0).to_numpy()] = np.stack([c.to_numpy() for c in found.columns[1:]], axis=1)
     steps, start, tokens = total[symbols:-2] + 0.1, total[-2] + 0.1, total[-1]
@@ -336,8 +338,9 @@ def likelihoods(documents: DataFrame, training: DataFrame, text: str = "text", i
     Columns other than the id and the text aren't read.
     """
     learned = training.select(text)
-    counts, vocabulary = counted(learned)
-    model, joined = trained(encoded(learned.select(F.lit(0), text), vocabulary), counts, vocabulary)
+    with brief_shuffles(documents.sparkSession):
+        counts, vocabulary = counted(learned)
+        model, joined = trained(encoded(learned.select(F.lit(0), text), vocabulary), counts, vocabulary)
     # Words that didn't travel are looked up by a join. None of them is frequent.
     known = counts.where(F.col("n") < vocabulary.sent_count).select("word", "n")
     if joined is None:
