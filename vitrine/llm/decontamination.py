@@ -1,13 +1,11 @@
 """Finding benchmark items in documents, whole or slightly changed.
 
-Each item has a SimHash of its shingles (runs of five words). A document is covered by windows as long as the item, and
-windows whose SimHash differs from the item's in at most RADIUS bits are candidates. To find them without comparing
-all, the 64 bits are cut into eight blocks: within RADIUS, at least one block differs in one bit at most, and an index
-by block holds each item under its own value and all values one bit away. Candidates are then compared exactly, by the
-weighted Jaccard similarity of their shingles (each counts as often as it occurs).
-
-A window that shares no shingle with any item can't be similar to one, so only the surroundings of shared shingles are
-covered by windows. Nothing is shuffled: the items travel to the documents, in blocks of bounded size.
+Texts are compared by the weighted Jaccard similarity of their shingles (runs of five words; each counts as often as it
+occurs). A document is covered by windows as long as the item. A similar window shares so many of the item's shingles that
+at least one of the item's rarest is among them, so an index of these finds all candidates. Only where enough of a
+candidate's shingles lie close together does an exact comparison slide over the document.
+
+Nothing is shuffled: the items travel to the documents, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -26,44 +24,34 @@ from vitrine.llm.words import PLAIN, shingles, word_blocks
 
 SIMILARITY = 0.8
 SHINGLE = 5
-BLOCKS, BLOCK_BITS = 8, 8
-RADIUS = 2 * BLOCKS - 1  # the most that leaves one block with one differing bit
 ITEMS_AT_ONCE = 20_000  # items that travel together; more are searched in turn
-WINDOWS_AT_ONCE = 4096
-
-_BITS = np.arange(64, dtype=np.uint64)
 
 
 @dataclass
 class Items:
-    """Benchmark items ready for search; sizes are in shingles."""
+    """Benchmark items ready for search."""
 
     ids: list
     bags: list[Counter]
-    prints: np.ndarray
-    known: np.ndarray  # every shingle of an item, sorted
-    index: dict[int, tuple[np.ndarray, np.ndarray]]  # by size: sorted block values and the items they belong to
+    rare: np.ndarray  # the rarest shingles of all items, sorted
+    owners: np.ndarray  # the item that each of them belongs to
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Items:
-        kept, bags, prints = [], [], []
+        kept, bags = [], []
         for words in word_blocks(pa.array(texts, pa.string()), PLAIN):
             found, owner = shingles(words, SHINGLE)
             for k in np.flatnonzero(words.counts >= SHINGLE):
-                own = found[owner == k]
                 kept.append(ids[words.first + k])
-                bags.append(Counter(own.tolist()))
-                prints.append(simhashes(own, len(own))[0])
-        sizes = np.array([bag.total() for bag in bags], dtype=np.int64)
-        index = {}
-        for size in np.unique(sizes).tolist():
-            there = np.flatnonzero(sizes == size)
-            values = block_values(np.array(prints, np.uint64)[there])
-            near = np.stack([values, *(values ^ np.uint64(1 << b) for b in range(BLOCK_BITS))], axis=-1).ravel()
-            order = np.argsort(near, kind="stable")
-            index[size] = near[order], np.repeat(there, BLOCKS * (BLOCK_BITS + 1))[order]
-        known = np.unique(np.array([s for bag in bags for s in bag], dtype=np.uint64))
-        return cls(kept, bags, np.array(prints, np.uint64), known, index)
+                bags.append(Counter(found[slice(*np.searchsorted(owner, [k, k + 1]))].tolist()))
+        everywhere = Counter(shingle for bag in bags for shingle in bag)
+        pairs = []
+        for item, bag in enumerate(bags):
+            # A similar window lacks fewer of the item's shingles than these.
+            most = bag.total() - _least_shared(bag.total(), 0) + 1
+            pairs += [(s, item) for s in set(sorted(bag.elements(), key=lambda s: (everywhere[s], s))[:most])]
+        pairs.sort()
+        return cls(kept, bags, np.array([s for s, _ in pairs], np.uint64), np.array([k for _, k in pairs], np.int64))
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """``row, item, similarity, first word`` of the best window for each text and item that are similar."""
@@ -71,63 +59,49 @@ class Items:
             return
         for words in word_blocks(texts, PLAIN):
             found, owner = shingles(words, SHINGLE)
-            at = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
-            shared = np.flatnonzero(self.known[at] == found)
+            at = np.minimum(np.searchsorted(self.rare, found), len(self.rare) - 1)
+            shared = np.flatnonzero(self.rare[at] == found)
             for row in np.unique(owner[shared]).tolist():
                 if words.counts[row] >= SHINGLE:
-                    first, last = np.searchsorted(owner, [row, row + 1])
-                    own = shared[(shared >= first) & (shared < last)] - first
-                    for item, (similarity, start) in sorted(self._search(found[first:last], own).items()):
-                        yield words.first + row, item, similarity, start
-
-    def _search(self, found: np.ndarray, shared: np.ndarray) -> dict[int, tuple[float, int]]:
-        best: dict[int, tuple[float, int]] = {}
-        for size, (values, owners) in self.index.items():
-            if size > len(found) / SIMILARITY:
-                continue
-            length = min(size, len(found))
-            for begin, end in _surroundings(shared, length, len(found)):
-                for first in range(begin, end - length + 1, WINDOWS_AT_ONCE):
-                    part = found[first:min(end, first + WINDOWS_AT_ONCE + length - 1)]
-                    for window, item in self._candidates(simhashes(part, length), values, owners):
-                        start = first + window
-                        similarity = weighted_jaccard(Counter(found[start:start + length].tolist()), self.bags[item])
-                        if similarity >= SIMILARITY and similarity > best.get(item, (0.0, 0))[0]:
-                            best[item] = similarity, start
-        return best
-
-    def _candidates(self, prints: np.ndarray, values: np.ndarray, owners: np.ndarray) -> list[tuple[int, int]]:
-        """Windows and items whose SimHashes differ in at most RADIUS bits."""
-        wanted = block_values(prints).ravel()
-        low, high = np.searchsorted(values, wanted), np.searchsorted(values, wanted, "right")
-        counts = high - low
-        at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
-        pairs = np.unique(np.stack([np.repeat(np.arange(len(wanted)) // BLOCKS, counts), owners[at]], axis=1), axis=0)
-        distance = np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[pairs[:, 1]])
-        return list(map(tuple, pairs[distance <= RADIUS].tolist()))
-
-
-def simhashes(found: np.ndarray, length: int) -> np.ndarray:
-    """The SimHash of every window of ``length`` shingles."""
-    votes = ((found[:, None] >> _BITS) & np.uint64(1)).astype(np.int32) * 2 - 1
-    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes, axis=0, dtype=np.int32)])
-    return ((sums[length:] - sums[:-length] > 0).astype(np.uint64) << _BITS).sum(axis=1, dtype=np.uint64)
-
-
-def block_values(prints: np.ndarray) -> np.ndarray:
-    """Each print's blocks, made distinct by the block's number: one row per print."""
-    blocks = np.arange(BLOCKS, dtype=np.uint64)
-    return (prints[:, None] >> (blocks * np.uint64(BLOCK_BITS)) & np.uint64(255)) | blocks << np.uint64(BLOCK_BITS)
-
-
-def weighted_jaccard(left: Counter, right: Counter) -> float:
-    both = sum(min(n, right[shingle]) for shingle, n in left.items() if shingle in right)
-    return both / (left.total() + right.total() - both)
-
-
-def _surroundings(shared: np.ndarray, length: int, total: int) -> list[tuple[int, int]]:
-    """Stretches of shingles whose windows hold enough shared ones to be similar."""
-    least = max(1, int(np.ceil(SIMILARITY * length - 1e-9)))  # so many of a window's shingles must be an item's
+                    own = found[slice(*np.searchsorted(owner, [row, row + 1]))]
+                    some = np.unique(found[shared[slice(*np.searchsorted(owner[shared], [row, row + 1]))]])
+                    low, high = np.searchsorted(self.rare, some), np.searchsorted(self.rare, some, "right")
+                    for item in sorted({k for a, b in zip(low, high, strict=True) for k in self.owners[a:b].tolist()}):
+                        best = best_window(own, self.bags[item])
+                        if best:
+                            yield words.first + row, item, *best
+
+
+def _least_shared(size: int, length: int) -> int:
+    """So many shingles a similar window of ``length`` shares with an item of ``size``; 0 for any length."""
+    # A window shorter than SIMILARITY times the item is never similar.
+    return int(np.ceil(SIMILARITY * (size + max(length, SIMILARITY * size)) / (1 + SIMILARITY) - 1e-9))
+
+
+def best_window(found: np.ndarray, bag: Counter) -> tuple[float, int] | None:
+    """Similarity and start of the window most similar to an item, the first of equals, if it is similar enough."""
+    size = bag.total()
+    length = min(size, len(found))
+    shared = np.flatnonzero(np.isin(found, np.fromiter(bag, np.uint64, len(bag))))
+    best = 0, 0
+    for begin, end in _surroundings(shared, length, len(found), _least_shared(size, length)):
+        part = found[begin:end].tolist()
+        held: Counter = Counter()
+        both = 0
+        for k, shingle in enumerate(part):
+            if k >= length:
+                held[part[k - length]] -= 1
+                both -= held[part[k - length]] < bag[part[k - length]]
+            both += held[shingle] < bag[shingle]
+            held[shingle] += 1
+            if k >= length - 1 and both > best[0]:
+                best = both, begin + k - length + 1
+    similarity = best[0] / (size + length - best[0])
+    return (similarity, best[1]) if similarity >= SIMILARITY else None
+
+
+def _surroundings(shared: np.ndarray, length: int, total: int, least: int) -> list[tuple[int, int]]:
+    """Stretches of shingles whose windows hold at least ``least`` shared ones."""
     if len(shared) < least:
         return []
     near = shared[least - 1:] - shared[:len(shared) - least + 1] < length
