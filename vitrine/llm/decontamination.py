@@ -3,7 +3,8 @@
 Texts are compared by the weighted Jaccard similarity of their shingles (runs of five words; each counts as often as it
 occurs). A document is covered by windows as long as the item. A similar window shares so many of the item's shingles that
 at least one of the item's rarest is among them, so an index of these finds all candidates. Only where enough of a
-candidate's shingles lie close together does an exact comparison slide over the document.
+candidate's shingles lie close together does an exact comparison slide over the document. Items of fewer than five words
+must occur exactly.
 
 Nothing is shuffled: the items travel to the documents, in blocks of bounded size.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.llm.words import PLAIN, shingles, word_blocks
+from vitrine.llm.words import PLAIN, Words, shingles, word_blocks
 
 SIMILARITY = 0.8
 SHINGLE = 5
@@ -35,15 +36,20 @@ class Items:
     bags: list[Counter]
     rare: np.ndarray  # the rarest shingles of all items, sorted
     owners: np.ndarray  # the item that each of them belongs to
+    short: dict[int, dict[int, list[int]]]  # items of fewer than SHINGLE words, by their length and hash
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Items:
         kept, bags = [], []
+        short: dict[int, dict[int, list[int]]] = {}
         for words in word_blocks(pa.array(texts, pa.string()), PLAIN):
             found, owner = shingles(words, SHINGLE)
-            for k in np.flatnonzero(words.counts >= SHINGLE):
+            for k in np.flatnonzero(words.counts):
+                own = found[slice(*np.searchsorted(owner, [k, k + 1]))].tolist()
+                if words.counts[k] < SHINGLE:
+                    short.setdefault(int(words.counts[k]), {}).setdefault(own[0], []).append(len(kept))
                 kept.append(ids[words.first + k])
-                bags.append(Counter(found[slice(*np.searchsorted(owner, [k, k + 1]))].tolist()))
+                bags.append(Counter(own if words.counts[k] >= SHINGLE else []))
         everywhere = Counter(shingle for bag in bags for shingle in bag)
         pairs = []
         for item, bag in enumerate(bags):
@@ -51,13 +57,14 @@ class Items:
             most = bag.total() - _least_shared(bag.total(), 0) + 1
             pairs += [(s, item) for s in set(sorted(bag.elements(), key=lambda s: (everywhere[s], s))[:most])]
         pairs.sort()
-        return cls(kept, bags, np.array([s for s, _ in pairs], np.uint64), np.array([k for _, k in pairs], np.int64))
+        return cls(kept, bags, np.array([s for s, _ in pairs], np.uint64), np.array([k for _, k in pairs], np.int64), short)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """``row, item, similarity, first word`` of the best window for each text and item that are similar."""
-        if not self.ids:
-            return
-        for words in word_blocks(texts, PLAIN):
+        for words in word_blocks(texts, PLAIN) if self.ids else ():
+            yield from self._short_leaks(words)
+            if not len(self.rare):
+                continue
             found, owner = shingles(words, SHINGLE)
             at = np.minimum(np.searchsorted(self.rare, found), len(self.rare) - 1)
             shared = np.flatnonzero(self.rare[at] == found)
@@ -71,6 +78,18 @@ class Items:
                         if best:
                             yield words.first + row, item, *best
 
+    def _short_leaks(self, words: Words) -> Iterator[tuple[int, int, float, int]]:
+        """The first exact run of each short item."""
+        for length, items in self.short.items():
+            found, owner = shingles(words, length)
+            there = np.flatnonzero(np.isin(found, np.fromiter(items, np.uint64, len(items))) & (words.counts[owner] >= length))
+            seen = set()
+            for k, row, run in zip(there.tolist(), owner[there].tolist(), found[there].tolist(), strict=True):
+                if (row, run) not in seen:
+                    seen.add((row, run))
+                    start = k - int(np.searchsorted(owner, row))
+                    yield from ((words.first + row, item, 1.0, start) for item in items[run])
+
 
 def _least_shared(size: int, length: int) -> int:
     """So many shingles a similar window of ``length`` shares with an item of ``size``; 0 for any length."""
@@ -133,8 +152,8 @@ def leaks(
     """``id, item, similarity, first_word`` for each document and benchmark item that it contains.
 
     A document contains an item if a window of the item's length has a similarity of 0.8 or more; the best window
-    counts, of equals the first. Case and punctuation make no difference. Null or empty texts contain nothing, and items of
-    fewer than five words are never found, as they are too short to tell. Repeated rows and items are reported each.
+    counts, of equals the first. Case and punctuation make no difference. Null or empty texts contain nothing. Items of
+    fewer than five words are found where all their words follow each other. Repeated rows and items are reported each.
     """
     source = documents.select(F.col(id_column), F.col(text).alias("_text"))
     schema = T.StructType([
