@@ -7,8 +7,7 @@
 5. The texts are encoded.
 
 ``STAGES`` lists the stages in order. Each takes a session, the documents and the folder of the other tables. All but
-the last return the documents' own columns. Nulls, empty and repeated rows are treated as the stage's operator says;
-documents without an id are never taken for copies.
+the last return the documents' own columns. Nulls, empty and repeated rows are treated as the stage's operator says.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import without_leaks
 from vitrine.llm.merge_encoding import encoded
@@ -32,8 +32,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    copies = near_copies(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group stays, the one with the smallest id; ids may be missing or repeated."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline_rows")
+    groups = near_copies(rows, id_column="_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
