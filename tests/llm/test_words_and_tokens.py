@@ -26,6 +26,11 @@ def test_words_are_those_of_a_plain_split(texts):
     assert found == [(text or "").encode().lower().split() for text in texts]
 
 
+def test_only_white_space_ends_a_word():
+    words = next(word_blocks(pa.array(["a\0b c", "\0", "a", "a\0"])))
+    assert words.counts.tolist() == [2, 1, 1, 1] and len(set(words.hashes().tolist())) == 5
+
+
 @given(TEXTS)
 @settings(max_examples=500, deadline=None)
 def test_pieces_equal_the_library(text):

@@ -21,13 +21,14 @@ _WHITE = b"\x20\x09\x0a\x0b\x0c\x0d"
 def _table(separators: bytes) -> np.ndarray:
     """Byte to lower-cased byte, A-Z only; separators become 0."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255  # no byte of UTF-8, so the character U+0000 can be part of a word
     table[ord("A"):ord("Z") + 1] += 32
     table[list(separators)] = 0
     return table
 
 
 # Words end at white space only.
-SPACED = _table(_WHITE + b"\0")
+SPACED = _table(_WHITE)
 # Words also end at ASCII punctuation, so "word," equals "word".
 PLAIN = _table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
