@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import leaks
 from vitrine.llm.fingerprints import fingerprint, likeness, written
+from vitrine.llm.hard_negatives import hard_negatives
 from vitrine.llm.language_model import likelihoods
 from vitrine.llm.merge_encoding import encoded
 from vitrine.llm.near_copies import near_copies
 from vitrine.llm.neighbours import with_next
+from vitrine.llm.repeated_lines import without_repeated_lines
 from vitrine.llm.secret_scans import BASE_KINDS, KINDS, secrets
 from vitrine.llm.sharding import shuffled_shards
 from vitrine.llm.token_counts import token_counts
@@ -132,3 +134,27 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_remainder("doc_id", 10) == 0, F.lit(False))
     found = likelihoods(documents, documents.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines of 20 characters or more that three documents or more repeat, as digests."""
+    kept = without_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", _hex(F.col("text")).alias("kept_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth vector.
+
+    One label in seven is moved on first, so that the most similar rows of other labels are like wrongly labelled data.
+    Components are compared in steps of 1/256.
+    """
+    vectors = _table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    # A component that isn't finite must stay so, and floor would give it a whole number.
+    steps = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 256).cast("double")).otherwise(x),
+    )
+    vectors = vectors.withColumn("label", moved).withColumn("embedding", steps)
+    found = hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -31,6 +31,8 @@ def _table(separators: bytes) -> np.ndarray:
 SPACED = _table(_WHITE)
 # Words also end at ASCII punctuation, so "word," equals "word".
 PLAIN = _table(bytes(b for b in range(128) if not chr(b).isalnum()))
+# Only line breaks end a word, so the words are the lines that aren't empty.
+WHOLE_LINES = _table(b"\n")
 
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
