@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.top_rows import keep_best
 from vitrine.session import stored
 
 TREE_ROWS = 16384  # vectors of one tree, the unit that tasks work on
@@ -207,23 +208,8 @@ def _best(pair: dict[str, pa.Buffer], width: int, count: int, percents: tuple[in
             own, lows, highs = scores[rows], low[searching[rows], slot, None], high[searching[rows], slot, None]
             own[(own < lows) | (own > highs)] = -np.inf
             into = searching[rows]
-            new, new_ids = _first(own, ids[inside], count)
-            both, both_ids = np.hstack([best[into, slot], new]), np.hstack([best_ids[into, slot], new_ids])
-            order = np.lexsort((both_ids, -both), axis=-1)[:, :count]
-            best[into, slot] = np.take_along_axis(both, order, 1)
-            best_ids[into, slot] = np.take_along_axis(both_ids, order, 1)
+            best[into, slot], best_ids[into, slot] = keep_best(best[into, slot], best_ids[into, slot], own, ids[inside])
 
     anchor, slot, _ = there = np.nonzero(best > -np.inf)
     columns = (anchor_ids[anchor], slots[anchor, slot], slot_scores[anchor, slot], best_ids[there], best[there])
     return pa.record_batch(list(map(pa.array, columns)), ("anchor_id", "slot", "slot_score", "id", "score"))
-
-
-def _first(scores: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` highest scores of each row, of equal ones those that come first; ``scores`` is used up."""
-    rows, found, found_ids = np.arange(len(scores)), [], []
-    for _ in range(min(count, scores.shape[1])):
-        at = scores.argmax(axis=1)
-        found.append(scores[rows, at])
-        found_ids.append(ids[at])
-        scores[rows, at] = -np.inf
-    return np.stack(found, axis=1), np.stack(found_ids, axis=1)

@@ -11,6 +11,7 @@ from vitrine.llm.decontamination import leaks
 from vitrine.llm.fingerprints import fingerprint, likeness, written
 from vitrine.llm.hard_negatives import hard_negatives
 from vitrine.llm.language_model import likelihoods
+from vitrine.llm.lexical_search import lexical_index, ranked
 from vitrine.llm.merge_encoding import encoded
 from vitrine.llm.near_copies import near_copies
 from vitrine.llm.neighbours import with_next
@@ -20,7 +21,7 @@ from vitrine.llm.sharding import shuffled_shards
 from vitrine.llm.token_counts import token_counts
 from vitrine.llm.toxicity import fitted, scored
 from vitrine.llm.url_filters import Rule, judged_urls
-from vitrine.session import show_package_to_workers
+from vitrine.session import show_package_to_workers, stored
 
 URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"), Rule("allow", "org/fr/")]
 
@@ -158,3 +159,9 @@ def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     vectors = vectors.withColumn("label", moved).withColumn("embedding", steps)
     found = hard_negatives(vectors, F.col("vec_id") % 50 == 0)
     return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by a stored index of all documents."""
+    index = stored(lexical_index(_table(spark, folder, "documents")), "lexical_index")
+    return ranked(index, _table(spark, folder, "benchmark"))
