@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,18 +79,24 @@ def show_package_to_workers(spark: SparkSession) -> None:
 
 
 @contextmanager
-def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this, Spark drops each query's shuffle files when the query ends, so that many rounds don't fill disks."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within this, queries run with ``settings``; then the session has its own again."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this, Spark drops each query's shuffle files when the query ends, so that many rounds don't fill disks."""
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
