@@ -28,8 +28,10 @@ OWN_COUNT = 8  # words that occur so often have a probability of their own in ea
 OWN_WORDS = 16_384  # at least so many words have one, whatever their counts
 CLASSES = 256
 SENT_WORDS = 600_000  # most frequent words, which travel to the tasks; what is known of the others is joined
-ROUNDS = 16
-SEGMENT = 128  # training reads texts in pieces of so many tokens
+ROUNDS = 8
+SEGMENT = 256  # training reads texts in pieces of so many tokens
+OVERLAP = 16  # tokens before and behind a piece that are read along, after which its states are those of the whole text
+TASK_TOKENS = 1 << 25  # texts that one training task reads at least, if there are enough; each sends a row per word
 ADDED = 0.1  # added to every count
 PRIOR = 50.0  # tokens that each state borrows from the corpus as a whole
 END = 0  # the token behind the last word, as a word's hash
@@ -218,6 +220,9 @@ def trained(blocks: DataFrame, counts: DataFrame, vocabulary: Vocabulary, seed:
         joined = _joined(counts, v.own_count, v.sent_count).select(
             "word", "n", *(s.alias(name) for s, name in zip(scattered, _STATES, strict=True))
         )
+    # Fewer, larger tasks send fewer partial sums.
+    tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, -(-v.tokens // TASK_TOKENS))
+    blocks = blocks.coalesce(tasks)
     for _ in range(ROUNDS):
         model, joined = _next(model, blocks, joined)
     return model, joined
@@ -262,17 +267,20 @@ def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Mo
 def _add_expected(model: Model, block: Block, total: np.ndarray) -> np.ndarray:
     """Add a block's expected counts to ``total`` and return those of its joined words.
 
-    Forward-backward runs over all segments side by side; the longest come first, so that those still running are
-    always the first ones."""
+    Forward-backward runs over all pieces side by side; the longest come first, so that those still running are
+    always the first ones. Each token, and the step to it, counts in one piece only.
+    """
     symbol, sizes, emits = block.symbol, block.sizes, block.emits
     begin = np.cumsum(sizes) - sizes
     pieces = -(-sizes // SEGMENT)
     owner = np.repeat(np.arange(len(sizes)), pieces)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first = begin[owner] + number * SEGMENT
-    length = np.minimum(SEGMENT, begin[owner] + sizes[owner] - first)
-    order = np.argsort(-length, kind="stable")
-    first, length, opening = first[order], length[order], number[order] == 0
+    first = np.maximum(begin[owner] + number * SEGMENT - OVERLAP, begin[owner])
+    end = begin[owner] + np.minimum((number + 1) * SEGMENT + OVERLAP, sizes[owner])
+    order = np.argsort(first - end, kind="stable")
+    first, length, opening = first[order], (end - first)[order], number[order] == 0
+    own_first = np.where(opening, 0, OVERLAP)
+    own_end = np.minimum(own_first + SEGMENT, length)
     running = np.searchsorted(-length, -np.arange(length[0]), "left")  # segments longer than t
     usual = np.linalg.matrix_power(model.steps, 64)[0]
     move = model.steps.astype(np.float32)
@@ -281,6 +289,7 @@ def _add_expected(model: Model, block: Block, total: np.ndarray) -> np.ndarray:
     # Tokens are kept in the order of the walk, so that each step reads and writes one stretch.
     at = np.concatenate([[0], np.cumsum(running)])
     walk = np.concatenate([first[:n] + t for t, n in enumerate(running)])
+    own = np.concatenate([(own_first[:n] <= t) & (t < own_end[:n]) for t, n in enumerate(running)]).astype(np.float32)[:, None]
     symbol = symbol[walk]
     seen = emits[symbol]
     ahead = np.empty_like(seen)
@@ -298,9 +307,10 @@ def _add_expected(model: Model, block: Block, total: np.ndarray) -> np.ndarray:
         new = coming @ back_move
         scale = (now * new) @ added
         new /= scale
-        steps += (now / scale).T @ coming
+        steps += (now / scale).T @ (coming * own[at[t + 1]:at[t + 2]])
         back[:m] = new
         now *= new
+    ahead *= own
     symbols = len(model.emits)
     sums = np.stack([np.bincount(symbol, ahead[:, k], len(emits)) for k in range(STATES)], axis=1)
     total[:symbols] += sums[:symbols]

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.top_rows import keep_best
 from vitrine.llm.words import PLAIN, Words, word_blocks
-from vitrine.session import stored
+from vitrine.session import changed_settings, stored
 
 GROUP = 256  # documents that share a signature at most
 BITS = 8  # of a signature for each term of the largest document; with two bits a term, 5 % of lookups are wrong at most
 LEVELS = (1, 2, 4)  # a signature for the terms that occur so often or more
 BLOCK_TERMS = 4096  # terms of the items that are searched together, about
 TERMS_AT_ONCE = 1 << 19  # terms that are sent to all tasks at once, in some 10 MB
+# A row of the index has up to some MB, so few of them are read together.
+FEW_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16", "spark.sql.parquet.columnarReaderBatchSize": "64"}
 
 _INDEX = "ids binary, n_terms binary, starts binary, terms binary, counts binary, signatures array<binary>, total long"
 _TERMS = "block int, wanted binary"
@@ -161,7 +163,8 @@ def _over(
         last = min(first + at_once, number) - 1
         some = F.broadcast(blocks.where(F.col("block").between(first, last)))
         pairs = index.withColumn("block", F.explode(F.sequence(F.lit(first), F.lit(last)))).join(some, "block")
-        part = pairs.mapInArrow(search, result)
+        with changed_settings(index.sparkSession, FEW_ROWS):
+            part = stored(pairs.mapInArrow(search, result), "search_results")
         found = part if found is None else found.unionByName(part)
     return found
 
