@@ -26,15 +26,17 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
 from vitrine.llm.words import Words, mix, shingles, word_blocks
-from vitrine.session import stored
+from vitrine.session import changed_settings, stored
 
 PERCENT = 80  # similarity that links two texts
 BUCKET = 1_000_000  # shingles that one task counts together
-SENT_AT_ONCE = 2_000_000  # shingles gathered before they are dealt out
+SENT_AT_ONCE = 500_000  # shingles gathered before they are dealt out
 SAMPLE = 4000  # texts in which common shingles are looked for
 COMMON = 0.01  # share of the sample that makes a shingle common: at most 100 times the mean size of a set
 MANY = np.iinfo(np.int32).max  # stands for the count of a common shingle
 TILE_SHINGLES, TILE_TEXTS = 250_000, 1000
+STRIP = 256  # texts of a tile that are compared with all others at once
+FEW_TILES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}  # a pair of tiles has some MB
 
 
 def near_copies(documents: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -121,10 +123,11 @@ def _links(source: DataFrame, marks: DataFrame) -> DataFrame:
     # Every pair of tiles meets once.
     own = F.pmod(F.xxhash64("signature"), F.col("tiles")).cast("int")
     spread = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    met = spread.groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
-        F.collect_list(F.struct("signature", "size", "shared", "own")).alias("texts")
-    )
-    return stored(met.select("texts").mapInArrow(_verified, "signature long, root long, links long"), "near_copies")
+    # A join on the family comes before. Without a shuffle of its own, each family's pairs would all stay in one task.
+    pairs = spread.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).repartition("family", "low", "high")
+    met = pairs.groupBy("family", "low", "high").agg(F.collect_list(F.struct("signature", "size", "shared", "own")).alias("texts"))
+    with changed_settings(source.sparkSession, FEW_TILES):
+        return stored(met.select("texts").mapInArrow(_verified, "signature long, root long, links long"), "near_copies")
 
 
 def _common_shingles(source: DataFrame, texts: int) -> np.ndarray:
@@ -272,14 +275,19 @@ def _tile_links(texts: pa.StructArray) -> pa.RecordBatch:
     sets = [np.frombuffer(x, np.uint64) for x in shared.to_pylist()]
     both = _intersections(sets)
     size = size.astype(np.int64)
-    fits = 100 * np.minimum.outer(size, size) >= PERCENT * np.maximum.outer(size, size)
-    linked = fits & (100 * both >= PERCENT * (np.add.outer(size, size) - both))
+    linked = np.empty(both.shape, bool)
+    for strip in _strips(len(size)):
+        shared_here = both[strip].astype(np.int64)
+        # No set can share more than the smaller one has, so this leaves out pairs of too different sizes as well.
+        linked[strip] = 100 * shared_here >= PERCENT * (size[strip, None] + size[None, :] - shared_here)
     np.fill_diagonal(linked, False)
     if own.min() != own.max():
         linked &= own[:, None] != own[None, :]
     root = np.arange(len(signature))
     while True:  # the smallest position that each text reaches
-        least = np.where(linked, root[None, :], len(root)).min(axis=1, initial=len(root))
+        least = np.concatenate([
+            np.where(linked[strip], root[None, :], len(root)).min(axis=1, initial=len(root)) for strip in _strips(len(root))
+        ])
         new = np.minimum(root, least)
         new = new[new]
         if (new == root).all():
@@ -291,6 +299,10 @@ def _tile_links(texts: pa.StructArray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["signature", "root", "links"])
 
 
+def _strips(length: int) -> list[slice]:
+    return [slice(at, at + STRIP) for at in range(0, length, STRIP)]
+
+
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two sets share."""
     found = np.concatenate(sets)
@@ -301,10 +313,10 @@ def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     shared = np.bincount(column) > 1
     column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
     total = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
+    width = 1024
     for first in range(0, int(shared.sum()), width):
         i, j = np.searchsorted(column, [first, first + width])
         part = np.zeros((len(sets), width), np.float32)
         part[row[i:j], column[i:j] - first] = 1
         total += part @ part.T
-    return total.astype(np.int64)
+    return total
