@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import bronze_quality as bq
-from vitrine.plans import cities, delivery_risk, gold, loads, reports, shopping, silver, validation
+from vitrine.plans import cities, delivery_risk, gold, histories, loads, reports, shopping, silver, validation
 from vitrine.plans import silver_quality as sq
 from vitrine.session import new_work_dir
 from vitrine.sources.schemas import RAW_TABLES
 from vitrine.sources.tables import raw_table_path, read_raw_source, read_raw_table, read_raw_tables
 from vitrine.streaming.ingest import ingest_files, read_ingested
 from vitrine.streaming.reviews import keep_reviews_current, read_current_reviews
+from vitrine.streaming.sessions import keep_sessions, read_sessions
 
 
 def _raw(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -191,6 +192,21 @@ def freight_by_distance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_before_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item sold with the product's price at its previous sale."""
+    return histories.price_before_sale(clean_items(spark, folder), clean_orders(spark, folder))
+
+
+def seller_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's open orders whenever a new one came in."""
+    return histories.seller_backlog(clean_items(spark, folder), clean_orders(spark, folder))
+
+
+def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of people per region who order again within a number of days."""
+    return histories.time_to_next_order(clean_orders(spark, folder), dim_customers(spark, folder))
+
+
 def city_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of a city with the city's standard name."""
     return cities.city_name_reconciliation(
@@ -339,3 +355,10 @@ def stream_dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream_reviews")
     keep_reviews_current(spark, _stream_path(folder, "order_reviews"), f"{work}/table", f"{work}/checkpoint")
     return read_current_reviews(spark, f"{work}/table")
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of all users from the event files in ``folder`` as a stream, those still open included."""
+    work = new_work_dir(spark, "stream_sessions")
+    keep_sessions(spark, _stream_path(folder, "events"), f"{work}/table", f"{work}/checkpoint")
+    return read_sessions(spark, f"{work}/table")

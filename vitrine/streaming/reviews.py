@@ -139,14 +139,14 @@ def keep_reviews_current(
         .foreachBatch(_merge_batch(spark, table_root, compact_every))
     )
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-    query = _start_with_state_store(spark, writer, state_store)
+    query = start_with_state_store(spark, writer, state_store)
     if until_caught_up:
         query.awaitTermination()
         return None
     return query
 
 
-def _start_with_state_store(spark: SparkSession, writer, provider: str | None):
+def start_with_state_store(spark: SparkSession, writer, provider: str | None):
     """Start the query with ``provider`` as its state store, leaving the
     session's own setting as it was. A query snapshots session settings when
     it starts, and a restarted query keeps the provider recorded in its
