@@ -21,19 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import Words, word_blocks
-from vitrine.session import brief_shuffles, stored
+from vitrine.session import brief_shuffles, changed_settings, stored
 
 STATES = 8
 OWN_COUNT = 8  # words that occur so often have a probability of their own in each state, once per state on average
 OWN_WORDS = 16_384  # at least so many words have one, whatever their counts
 CLASSES = 256
 SENT_WORDS = 600_000  # most frequent words, which travel to the tasks; what is known of the others is joined
-ROUNDS = 8
+ROUNDS = 7
 SEGMENT = 256  # training reads texts in pieces of so many tokens
 OVERLAP = 16  # tokens before and behind a piece that are read along, after which its states are those of the whole text
 TASK_TOKENS = 1 << 25  # texts that one training task reads at least, if there are enough; each sends a row per word
 ADDED = 0.1  # added to every count
 PRIOR = 50.0  # tokens that each state borrows from the corpus as a whole
+# A row of encoded texts has some MB, so few of them are read together.
+FEW_BLOCKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.parquet.columnarReaderBatchSize": "16"}
 END = 0  # the token behind the last word, as a word's hash
 
 _STATES = [f"s{k}" for k in range(STATES)]
@@ -350,7 +352,9 @@ def likelihoods(documents: DataFrame, training: DataFrame, text: str = "text", i
     learned = training.select(text)
     with brief_shuffles(documents.sparkSession):
         counts, vocabulary = counted(learned)
-        model, joined = trained(encoded(learned.select(F.lit(0), text), vocabulary), counts, vocabulary)
+        blocks = encoded(learned.select(F.lit(0), text), vocabulary)
+        with changed_settings(documents.sparkSession, FEW_BLOCKS):
+            model, joined = trained(blocks, counts, vocabulary)
     # Words that didn't travel are looked up by a join. None of them is frequent.
     known = counts.where(F.col("n") < vocabulary.sent_count).select("word", "n")
     if joined is None:
@@ -359,9 +363,11 @@ def likelihoods(documents: DataFrame, training: DataFrame, text: str = "text", i
         known = known.join(joined.drop("n"), "word", "left").fillna(0.0, _STATES)
     source = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    scores = _with_known(encoded(source, vocabulary), known).mapInArrow(
-        _scorer(model), f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
-    )
+    blocks = _with_known(encoded(source, vocabulary), known)
+    with changed_settings(documents.sparkSession, FEW_BLOCKS):
+        scores = stored(blocks.mapInArrow(
+            _scorer(model), f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
+        ), "language_model")
     return scores.select(
         F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         "base_score", "score",

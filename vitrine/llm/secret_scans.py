@@ -7,6 +7,7 @@ corpus, then tells them apart: a key from a tutorial stands in the texts of many
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,8 @@ MIXED = Kind(
 KINDS = (*BASE_KINDS, MIXED)
 
 WIDELY_COPIED = 3  # a value that this many owners have is an example
+WIDELY_SPREAD = 100  # and so is one that this many repositories have, even if they belong to one owner
+CHUNK = 512  # matches that are placed one after the other
 REDACTED = "[SECRET]"
 
 
@@ -61,19 +64,42 @@ def _matches(text: Column, number: int, kind: Kind) -> Column:
     between, whole, value = (F.regexp_extract_all(text, pattern, F.lit(k)) for k in (1, 2, 2 + kind.value))
     parts = F.arrays_zip(between.alias("between"), whole.alias("whole"), value.alias("value"))
     nothing = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    def length(chunk: Column) -> Column:
+        return F.aggregate(chunk, F.lit(0), lambda n, part: n + F.length(part["between"]) + F.length(part["whole"]))
 
-    def add(done: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(part["between"])
+    # A list that grows is copied for every match. In chunks, texts with very many matches take little longer for each.
+    def in_chunks(parts: Column) -> Column:
+        last = F.floor((F.size(parts) - 1) / CHUNK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(parts, k * CHUNK + 1, F.lit(CHUNK)))
+
+    def starts(chunks: Column) -> Column:
+        return F.aggregate(
+            chunks, F.array(F.lit(0)), lambda done, chunk: F.concat(done, F.array(F.element_at(done, -1) + length(chunk)))
+        )
+
+    def placed(chunk: Column, first: Column) -> Column:
+        return F.aggregate(chunk, nothing, lambda done, part: add(done, part, first))
+
+    def add(done: Column, part: Column, first: Column) -> Column:
+        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], first) + F.length(part["between"])
         end = start + F.length(part["whole"])
         match = F.struct(
             start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), part["value"].alias("value")
         )
         return F.concat(done, F.array(match))
 
-    found = F.filter(F.aggregate(parts, nothing, add), lambda m: F.length(m["value"]) >= kind.least)
+    matches = _with(_with(parts, in_chunks), lambda chunks: F.flatten(
+        F.zip_with(chunks, F.slice(starts(chunks), F.lit(1), F.size(chunks)), placed)
+    ))
+    found = F.filter(matches, lambda m: F.length(m["value"]) >= kind.least)
     return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where it is used inside a function over an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def secrets(
     documents: DataFrame, owner: str, repository: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
@@ -111,7 +137,9 @@ def _resolved(scanned: DataFrame) -> DataFrame:
     spread = each.groupBy("_value").agg(
         F.count_distinct("_owner").alias("owners"), F.count_distinct("_repository").alias("repositories")
     )
-    judged = each.join(spread, "_value").withColumn("live", F.col("owners") < WIDELY_COPIED)
+    judged = each.join(spread, "_value").withColumn(
+        "live", (F.col("owners") < WIDELY_COPIED) & (F.col("repositories") < WIDELY_SPREAD)
+    )
     judged = judged.where(F.col("live") | (F.col("m.kind") < len(BASE_KINDS)))
     return judged.groupBy("_row").agg(
         F.array_sort(F.collect_list(F.struct("m.*", "owners", "repositories", "live"))).alias("_found")
@@ -122,7 +150,7 @@ def redacted(documents: DataFrame, owner: str, repository: str, text: str = "tex
     """``documents`` with every live-looking secret in the text replaced; examples and all other columns stay."""
     names = documents.columns
     marked = documents.select(F.struct(*[F.col(c) for c in names]).alias("_all"), F.col(text).alias("_text"))
-    suspicious = F.coalesce(F.size(candidates(F.col("_text"))) > 0, F.lit(False))
+    suspicious = F.coalesce(F.col("_text").rlike("|".join(f"(?:{kind.pattern})" for kind in KINDS)), F.lit(False))
     held = stored(
         marked.where(suspicious).select(
             "_all", "_text", F.col(f"_all.{owner}").alias("_owner"), F.col(f"_all.{repository}").alias("_repository"),

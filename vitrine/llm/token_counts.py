@@ -72,6 +72,7 @@ class PieceCounter:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known = Recent(self._length, KEPT_PIECES)
+        self.long: dict[str, int] = {}  # lengths of the batch's pieces that are too long to be remembered
 
     def __call__(self, texts: list[str]) -> list[int]:
         counts, first, held = [], 0, 0
@@ -81,6 +82,7 @@ class PieceCounter:
                 cut = [SAFE_BOUNDARY.split(x) for x in texts[first:k + 1]]
                 self._learn(set(chain.from_iterable(cut)))
                 counts += [sum(map(self.known.__getitem__, pieces)) for pieces in cut]
+                self.long.clear()
                 first, held = k + 1, 0
         return counts
 
@@ -97,7 +99,10 @@ class PieceCounter:
 
     def _encode(self, batch: list[str]) -> None:
         for piece, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True):
-            self.known.put(piece, len(found))
+            if len(piece) <= self.known.longest:
+                self.known.put(piece, len(found))
+            else:
+                self.long[piece] = len(found)
 
     def _length(self, piece: str) -> int:
-        return len(self.tokenizer.encode(piece, add_special_tokens=False))
+        return self.long[piece] if piece in self.long else len(self.tokenizer.encode(piece, add_special_tokens=False))

@@ -26,6 +26,7 @@ LEAST_LIFT = 3.0  # a feature's documents are toxic so much more often than othe
 LEAST_GAIN = 7.0  # log likelihood ratio below which a lift may be chance
 STEPS, RATE, SHRINK = 400, 0.5, 1e-3
 MAX_BIAS = -10.0  # a sentence without telling words is hardly ever toxic, else long texts would add up to it
+LEAST_DOUBT = 0.01  # sentences less likely than this are harmless; thousands of them don't make a text toxic
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -80,10 +81,11 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
 
 
 def document_scores(model: SentenceModel, texts: pa.Array) -> np.ndarray:
-    """Noisy-or of the sentences of each text; 0 for one without words."""
+    """Noisy-or of the sentences of each text, by how far each is above LEAST_DOUBT; 0 for a text without words."""
     scores = []
     for words, raw in _blocks(texts):
         sentence, first = model.sentence_scores(words, raw)
+        sentence = np.maximum(sentence - LEAST_DOUBT, 0) / (1 - LEAST_DOUBT)
         safe = np.bincount(words.owner[first], np.log1p(-np.minimum(sentence, 1 - 1e-12)), len(words.counts))
         scores.append(-np.expm1(safe))
     return np.concatenate(scores) if scores else np.zeros(0)
