@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import customer, item, order, raw
 from oracle import diff
+from pyspark.sql import functions as F
 
 from vitrine import jobs
 from vitrine.plans import cities, delivery_risk, shopping, silver
@@ -78,3 +79,10 @@ def test_delivery_risk_without_a_past(spark):
     clean = {n: silver.CLEANERS[n](t) for n, t in rows.items()}
     found = delivery_risk.late_delivery_risk(*(clean[n] for n in ("customer_orders", "order_items", "customers", "sellers")))
     assert [tuple(r) for r in found.collect()] == [("o1", 0.5, None)]
+
+
+def test_city_names_are_in_normal_form(spark):
+    # Spellings with several accents on a letter, in an order that composing has to change, and a sign for a letter.
+    odd = ["E\u0302\u0323", "A\u0301\u0316", "\u212b", "e\u0301vora \t- SP", None]
+    table = spark.createDataFrame([("SP", x) for x in odd], "state string, city string").select(cities.tidy_city(F.col("city"), F.col("state")))
+    assert [r[0] for r in table.collect()] == ["\u1ec6", "\u00c1\u0316", "\u00c5", "\u00e9vora", None]

@@ -2,41 +2,33 @@
 
 from __future__ import annotations
 
-import json
 import re
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLANKS = r"[\t-\r \u00a0]+"
-MARKS = r"[\u0300-\u036f]"  # accents as characters of their own
-CLUSTERS = rf"(?s)[^\u0300-\u036f]{MARKS}*|^{MARKS}+"  # a letter with its accents
 
 
-def _accented() -> dict[str, str]:
-    """Latin, Greek and Cyrillic letters with accents, by the letter and accents they consist of."""
-    letters = {unicodedata.normalize("NFD", chr(n)): chr(n) for n in range(0xC0, 0x2000) if unicodedata.is_normalized("NFC", chr(n))}
-    return {parts: letter for parts, letter in letters.items() if re.fullmatch(f".{MARKS}+", parts)}
+def _normalized(text: Column, form: str, without: str = "$^") -> Column:
+    """``text`` in a Unicode normal form, without the characters that fit ``without``. Spark has no function for it."""
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: re.sub(without, "", unicodedata.normalize(form, x)), na_action="ignore")
 
+    return F.pandas_udf(normalize, "string")(text)
 
-def tidy_city(city: Column, state: Column) -> Column:
-    """Accents joined to their letters, single spaces, and no state behind the name (``CAMPINAS - SP``).
 
-    A letter that already has an accent isn't joined with a further one.
-    """
-    letters = F.from_json(F.lit(json.dumps(_accented())), "map<string,string>")
-    clusters = F.transform(F.regexp_extract_all(city, F.lit(CLUSTERS), F.lit(0)), lambda c: F.coalesce(letters[c], c))
-    joined = F.when(city.rlike(MARKS), F.array_join(clusters, "")).otherwise(city)
-    name = F.btrim(F.regexp_replace(joined, BLANKS, " "))
+def tidy_city(city: Column, state: Column) -> Column:
+    """Accents joined to their letters (NFC), single spaces, and no state behind the name (``CAMPINAS - SP``)."""
+    name = F.btrim(F.regexp_replace(_normalized(city, "NFC"), BLANKS, " "))
     ending = F.concat(F.lit(" - "), state)
     return F.when(name.endswith(ending), F.btrim(F.substring(name, F.lit(1), F.length(name) - F.length(ending)))).otherwise(name)
 
 
 def without_accents(text: Column) -> Column:
-    letters = _accented()
-    plain = F.translate(text, "".join(letters.values()), "".join(parts[0] for parts in letters))
-    return F.regexp_replace(plain, MARKS, "")
+    return _normalized(text, "NFD", r"[\u0300-\u036f]")
 
 
 def city_name_reconciliation(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
