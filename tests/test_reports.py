@@ -51,6 +51,13 @@ def test_sales_fact_with_dimensions(spark):
     assert {(r.id_item_pedido, r.valor_total_item, r.nota, r.total_pago, r.n_pagamentos) for r in facts.collect()} == {
         (n, Decimal("11.00"), 5, Decimal("22.00"), 2) for n in (1, 2)
     }
+    joined = gold.fact_sales_with_dimensions(
+        c["pedidos_itens"], c["pedidos"], c["pedidos_avaliacoes"], c["pedidos_pagamentos"], gold.dim_customers(c["clientes"]),
+        gold.dim_sellers(c["vendedores"]), gold.dim_products(c["produtos"]),
+    )
+    assert {(r.id_item_pedido, r.nota, r.regiao_cliente, r.regiao_vendedor, r.categoria, r.metadados_faltando) for r in joined.collect()} == {
+        (1, 5, "Nordeste", "Norte", "UTILIDADES", 1), (2, 5, "Nordeste", "Norte", None, None)
+    }
     assert gold.dim_customers(c["clientes"]).first().regiao_cliente == "Nordeste"
     assert gold.dim_sellers(c["vendedores"]).first().regiao_vendedor == "Norte"
     assert gold.dim_products(c["produtos"]).first().metadados_faltando == 1
@@ -67,3 +74,31 @@ def test_payments_are_reconciled_to_the_cent(spark):
     ]
     rate = bronze_quality.payment_reconciliation_rate(rows).first()
     assert tuple(rate) == (3, 1, Decimal("33.33"))
+
+
+def test_monthly_sales_by_region(spark):
+    late = {"purchase": "2018-01-31 23:59:59", "carrier": "2018-02-01 08:00:00", "delivered": "2018-02-25 09:00:00"}
+    c = clean(
+        spark, customers=[customer("c1", state="BA")], sellers=[seller("s1", "AM"), seller("s2", "RS")],
+        customer_orders=[order("o1", **late), order("o2"), order("o3", "unknown", purchase="2018-02-01 00:00:00")],
+        order_items=[item("o1"), item("o1", 2, sid="s2"), item("o2"), item("o2", 2, price=None), item("o3"), item("no order")],
+    )
+    found = reports.sales_by_region_month(
+        c["pedidos_itens"], c["pedidos"], gold.dim_customers(c["clientes"]), gold.dim_sellers(c["vendedores"])
+    )
+    assert {(r.mes.month, *r[1:]) for r in found.collect()} == {
+        (1, "Nordeste", "Norte", 2, 3, Decimal("20.00"), Decimal("3.00"), 1, Decimal("33.33")),
+        (1, "Nordeste", "Sul", 1, 1, Decimal("10.00"), Decimal("1.00"), 1, Decimal("100.00")),
+        (2, None, "Norte", 1, 1, Decimal("10.00"), Decimal("1.00"), 0, Decimal("0.00")),
+    }
+
+
+def test_customers_get_the_point_of_their_prefix(spark):
+    c = clean(
+        spark, customers=[customer("c1", state="BA"), customer("c2", "99999"), customer("c3", None)],
+        geolocation=[("01001", Decimal("-23.5"), Decimal("-46.6"), "sao paulo", "SP")],
+    )
+    found = gold.customer_geolocation_enrichment(gold.dim_customers(c["clientes"]), gold.dim_geolocation(c["geolocalizacao"]))
+    assert {(r.id_cliente, r.regiao_cliente, r.latitude, r.cidade) for r in found.collect()} == {
+        ("c1", "Nordeste", Decimal("-23.500000"), "SAO PAULO"), ("c2", "Sudeste", None, None), ("c3", "Sudeste", None, None),
+    }
