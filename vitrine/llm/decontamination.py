@@ -1,10 +1,14 @@
 """Finding benchmark items in documents, whole or slightly changed.
 
 Texts are compared by the weighted Jaccard similarity of their shingles (runs of five words; each counts as often as it
-occurs). A document is covered by windows as long as the item. A similar window shares so many of the item's shingles that
-at least one of the item's rarest is among them, so an index of these finds all candidates. Only where enough of a
-candidate's shingles lie close together does an exact comparison slide over the document. Items of fewer than five words
-must occur exactly.
+occurs). Each item has a SimHash of its shingles, and a document is covered by windows as long as the item. Windows whose
+SimHash differs from the item's in at most RADIUS bits are candidates. To find all of them without comparing every pair,
+the bits are cut into blocks: within RADIUS, at least one block differs in two bits at most. An index by block holds each
+item under its own value and all values one bit away, and windows look up theirs in the same way. Candidates are then
+compared exactly, by the item's best window in the document.
+
+A window that shares too few shingles with all items together can't be similar to one, so only the surroundings of shared
+shingles are covered by windows. Items of fewer than five words must occur exactly.
 
 Nothing is shuffled: the items travel to the documents, in blocks of bounded size.
 """
@@ -21,63 +25,96 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.llm.words import PLAIN, Words, shingles, word_blocks
+from vitrine.llm.words import PLAIN, Words, mix, shingles, word_blocks
 
 SIMILARITY = 0.8
 SHINGLE = 5
+BLOCKS, BLOCK_BITS = 10, 12
+RADIUS = 3 * BLOCKS - 1  # the most that leaves one block with two differing bits
 ITEMS_AT_ONCE = 20_000  # items that travel together; more are searched in turn
+WINDOWS_AT_ONCE = 256
+
+_HALF = BLOCKS // 2 * BLOCK_BITS  # a SimHash is kept as two numbers of so many bits
+_BITS = np.arange(_HALF, dtype=np.uint64)
+_FLIPS = np.array([0, *(1 << b for b in range(BLOCK_BITS))])
 
 
 @dataclass
 class Items:
-    """Benchmark items ready for search."""
+    """Benchmark items ready for search; sizes are in shingles."""
 
     ids: list
     bags: list[Counter]
-    rare: np.ndarray  # the rarest shingles of all items, sorted
-    owners: np.ndarray  # the item that each of them belongs to
+    prints: np.ndarray  # a SimHash for each item
+    known: np.ndarray  # every shingle of an item, sorted
+    index: dict[int, tuple[np.ndarray, np.ndarray]]  # by size: sorted block values and the items they belong to
     short: dict[int, dict[int, list[int]]]  # items of fewer than SHINGLE words, by their length and hash
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Items:
-        kept, bags = [], []
+        kept, bags, prints = [], [], []
         short: dict[int, dict[int, list[int]]] = {}
         for words in word_blocks(pa.array(texts, pa.string()), PLAIN):
             found, owner = shingles(words, SHINGLE)
             for k in np.flatnonzero(words.counts):
-                own = found[slice(*np.searchsorted(owner, [k, k + 1]))].tolist()
+                own = found[slice(*np.searchsorted(owner, [k, k + 1]))]
                 if words.counts[k] < SHINGLE:
-                    short.setdefault(int(words.counts[k]), {}).setdefault(own[0], []).append(len(kept))
+                    short.setdefault(int(words.counts[k]), {}).setdefault(int(own[0]), []).append(len(kept))
+                    own = own[:0]
                 kept.append(ids[words.first + k])
-                bags.append(Counter(own if words.counts[k] >= SHINGLE else []))
-        everywhere = Counter(shingle for bag in bags for shingle in bag)
-        pairs = []
-        for item, bag in enumerate(bags):
-            # A similar window lacks fewer of the item's shingles than these.
-            most = bag.total() - _least_shared(bag.total(), 0) + 1
-            pairs += [(s, item) for s in set(sorted(bag.elements(), key=lambda s: (everywhere[s], s))[:most])]
-        pairs.sort()
-        return cls(kept, bags, np.array([s for s, _ in pairs], np.uint64), np.array([k for _, k in pairs], np.int64), short)
+                bags.append(Counter(own.tolist()))
+                prints.append(simhashes(own, len(own))[0])
+        sizes = np.array([bag.total() for bag in bags], np.int64)
+        all_prints = np.array(prints, np.uint64).reshape(-1, 2)
+        index = {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            there = np.flatnonzero(sizes == size)
+            values = near_blocks(all_prints[there])
+            order = np.argsort(values, axis=None, kind="stable")
+            index[size] = values.ravel()[order], np.repeat(there, values.shape[1])[order]
+        known = np.unique(np.array([s for bag in bags for s in bag], np.uint64))
+        return cls(kept, bags, all_prints, known, index, short)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """``row, item, similarity, first word`` of the best window for each text and item that are similar."""
         for words in word_blocks(texts, PLAIN) if self.ids else ():
             yield from self._short_leaks(words)
-            if not len(self.rare):
+            if not len(self.known):
                 continue
             found, owner = shingles(words, SHINGLE)
-            at = np.minimum(np.searchsorted(self.rare, found), len(self.rare) - 1)
-            shared = np.flatnonzero(self.rare[at] == found)
+            at = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
+            shared = np.flatnonzero(self.known[at] == found)
             for row in np.unique(owner[shared]).tolist():
                 if words.counts[row] >= SHINGLE:
-                    own = found[slice(*np.searchsorted(owner, [row, row + 1]))]
-                    some = np.unique(found[shared[slice(*np.searchsorted(owner[shared], [row, row + 1]))]])
-                    low, high = np.searchsorted(self.rare, some), np.searchsorted(self.rare, some, "right")
-                    for item in sorted({k for a, b in zip(low, high, strict=True) for k in self.owners[a:b].tolist()}):
-                        best = best_window(own, self.bags[item])
+                    first, last = np.searchsorted(owner, [row, row + 1])
+                    there = shared[slice(*np.searchsorted(shared, [first, last]))] - first
+                    for item in sorted(self._candidates(found[first:last], there)):
+                        best = best_window(found[first:last], self.bags[item])
                         if best:
                             yield words.first + row, item, *best
 
+    def _candidates(self, found: np.ndarray, shared: np.ndarray) -> set[int]:
+        """Items whose SimHash is within RADIUS of a window's."""
+        near: set[int] = set()
+        for size, (values, owners) in self.index.items():
+            length = min(size, len(found))
+            least = _least_shared(size, length)
+            if least > min(length, len(shared)):
+                continue
+            for begin, end in _surroundings(shared, length, len(found), least):
+                for first in range(begin, end - length + 1, WINDOWS_AT_ONCE):
+                    prints = simhashes(found[first:min(end, first + WINDOWS_AT_ONCE + length - 1)], length)
+                    wanted = near_blocks(prints)
+                    low, high = np.searchsorted(values, wanted.ravel()), np.searchsorted(values, wanted.ravel(), "right")
+                    counts = high - low
+                    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - low, counts)
+                    window = np.repeat(np.arange(wanted.size) // wanted.shape[1], counts)
+                    pairs = np.unique(window * len(self.ids) + owners[at])
+                    window, item = np.divmod(pairs, len(self.ids))
+                    distance = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1)
+                    near.update(item[distance <= RADIUS].tolist())
+        return near
+
     def _short_leaks(self, words: Words) -> Iterator[tuple[int, int, float, int]]:
         """The first exact run of each short item."""
         for length, items in self.short.items():
@@ -91,6 +128,39 @@ class Items:
                     yield from ((words.first + row, item, 1.0, start) for item in items[run])
 
 
+def simhashes(found: np.ndarray, length: int) -> np.ndarray:
+    """The SimHash of every window of ``length`` shingles, as two numbers each.
+
+    Each occurrence of a shingle within a window votes as an element of its own. So the distance of two SimHashes follows
+    the weighted similarity also where shingles repeat.
+    """
+    n = len(found)
+    order = np.argsort(found, kind="stable")
+    group = np.cumsum(np.concatenate([[0], np.diff(found[order]) != 0]))[:n]
+    place = group * (n + 1) + order  # sorted by shingle and position
+    up_to = np.searchsorted(place, group * (n + 1) + np.minimum(order + length, n))
+    since = np.searchsorted(place, group * (n + 1) + np.maximum(order - length + 1, 0))
+    entering, leaving = np.empty(n, np.uint64), np.empty(n, np.uint64)
+    entering[order] = np.arange(n) - since + 1  # the occurrence that a shingle is to the window it ends
+    leaving[order] = up_to - np.arange(n)  # and how many of it the window has that it begins
+    prints = np.empty((n - length + 1, 2), np.uint64)
+    for half in range(2):
+        sums = []
+        for occurrence in entering, leaving:
+            hashes = mix(found + mix(occurrence * np.uint64(2) + np.uint64(half)))
+            votes = (hashes[:, None] >> _BITS & np.uint64(1)).astype(np.int32) * 2 - 1
+            sums.append(np.concatenate([np.zeros((1, _HALF), np.int32), np.cumsum(votes, axis=0, dtype=np.int32)]))
+        prints[:, half] = ((sums[0][length:] - sums[1][:n - length + 1] > 0).astype(np.uint64) << _BITS).sum(axis=1)
+    return prints
+
+
+def near_blocks(prints: np.ndarray) -> np.ndarray:
+    """All values at most one bit away from each block of each print, told apart by the block's number; a row per print."""
+    shifts = np.arange(BLOCKS // 2, dtype=np.uint64) * np.uint64(BLOCK_BITS)
+    blocks = (prints[:, :, None] >> shifts & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64).reshape(-1, BLOCKS)
+    return ((blocks[:, :, None] ^ _FLIPS) | (np.arange(BLOCKS) << BLOCK_BITS)[:, None]).reshape(len(prints), -1)
+
+
 def _least_shared(size: int, length: int) -> int:
     """So many shingles a similar window of ``length`` shares with an item of ``size``; 0 for any length."""
     # A window shorter than SIMILARITY times the item is never similar.

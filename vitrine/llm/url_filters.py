@@ -29,7 +29,7 @@ class Rule:
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
-MIN_SUPPORT = 0.01  # of the labelled URLs; at most 1 / MIN_SUPPORT parts per URL position can be frequent
+MIN_SUPPORT = 0.01  # of the labelled URLs
 MIN_CONFIDENCE = 0.9
 
 
@@ -51,8 +51,9 @@ def judged_urls(pages: DataFrame, rules: list[Rule], url: str = "url", id_column
         fits = r.fits(F.col("host"), F.col("path"))
         rule, listed = F.when(fits, r.place).otherwise(rule), F.when(fits, r.verdict).otherwise(listed)
     split = split.withColumns({"rule": rule, "_listed": listed, "_parts": url_parts(F.col("host"), F.col("path"))})
-    index = rule_index(split.where(F.col("_listed").isNotNull()))
-    best = F.array_max(_matching(F.col("_parts"), index))
+    index, names = rule_index(split.where(F.col("_listed").isNotNull()))
+    named = F.array_distinct(F.filter(F.transform("_parts", lambda x: names[x]), lambda x: x.isNotNull()))
+    best = F.array_max(_matching(named, index))
     return split.withColumn("_best", F.when(F.col("_listed").isNull(), best)).select(
         id_column, "host", "path", "rule",
         F.coalesce("_listed", "_best.verdict", F.lit("allow")).alias("verdict"), F.col("_best.confidence"),
@@ -66,9 +67,34 @@ def url_parts(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda x: ~x.endswith(":")))
 
 
-def mined_rules(labelled: DataFrame) -> DataFrame:
-    """``parts, verdict, confidence, support`` from ``_parts, _listed``: the parts that tell a verdict."""
-    baskets = labelled.select(F.concat("_parts", F.array(F.concat(F.lit("="), "_listed"))).alias("items"))
+def part_groups(labelled: DataFrame) -> DataFrame:
+    """``parts, verdict, confidence, support`` from ``_parts, _listed``: frequent parts that always occur together.
+
+    ``verdict`` is the more frequent one of the URLs that have the parts.
+    """
+    row = F.xxhash64(F.monotonically_increasing_id())
+    urls = labelled.select("_parts", "_listed", (row % (1 << 30)).alias("_a"), (F.xxhash64(row) % (1 << 30)).alias("_b"))
+    counted = urls.select(F.explode("_parts").alias("part"), "_listed", "_a", "_b").groupBy("part").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_listed") == "block").alias("blocked"),
+        F.sum("_a").alias("_a"), F.sum("_b").alias("_b"),
+    )
+    total = labelled.select(F.count(F.lit(1))).scalar()
+    # The same number of URLs with the same sums of hashes are the same URLs.
+    together = counted.where(F.col("n") >= MIN_SUPPORT * total).groupBy("n", "blocked", "_a", "_b").agg(
+        F.array_sort(F.collect_list("part")).alias("parts")
+    )
+    blocks = 2 * F.col("blocked") >= F.col("n")
+    return together.select(
+        "parts", F.when(blocks, "block").otherwise("allow").alias("verdict"),
+        (F.when(blocks, F.col("blocked")).otherwise(F.col("n") - F.col("blocked")) / F.col("n")).alias("confidence"),
+        (F.col("n") / total).alias("support"),
+    )
+
+
+def mined_rules(labelled: DataFrame, undecided: Column) -> DataFrame:
+    """``parts, verdict, confidence, support`` from ``_parts, _listed``: the ``undecided`` parts that tell a verdict."""
+    known = F.array_intersect("_parts", undecided)
+    baskets = labelled.select(F.concat(known, F.array(F.concat(F.lit("="), "_listed"))).alias("items"))
     found = FPGrowth(minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
     verdict = F.col("consequent")[0]
     return found.where(verdict.startswith("=") & ~F.exists("antecedent", lambda x: x.startswith("="))).select(
@@ -76,15 +102,25 @@ def mined_rules(labelled: DataFrame) -> DataFrame:
     )
 
 
-def rule_index(labelled: DataFrame) -> Column:
-    """The mined rules as an inverted index: a map from one part of each rule to the rules listed there.
+def rule_index(labelled: DataFrame) -> tuple[Column, Column]:
+    """The mined rules as an inverted index, and the map from parts to the names under which rules list them.
 
-    A rule needs MIN_SUPPORT of the labelled URLs, which bounds their number whatever the size of the table. Of rules
-    with the same verdict and confidence, those that only add parts to another one are left out.
+    The index maps one part of each rule to the rules listed there. Frequent parts that always occur together go by the
+    name of the first of them, since every combination of them would make the same rule. A part whose URLs all have one
+    verdict is a rule by itself and isn't combined with others, as that can't make it surer. So long paths that many URLs
+    share don't multiply the combinations. Of rules with the same verdict, those that only add parts to another one
+    without being more confident are left out. A part needs MIN_SUPPORT of the labelled URLs, so there are at most
+    1 / MIN_SUPPORT times as many as a URL has on average.
     """
     if labelled.isEmpty():
-        return F.lit(None).cast(_INDEX_TYPE)
-    rules = [r.asDict() for r in mined_rules(labelled).collect()]
+        return F.lit(None).cast(_INDEX_TYPE), F.lit(None).cast("map<string,string>")
+    groups = part_groups(labelled).collect()
+    names = {part: g["parts"][0] for g in groups for part in g["parts"]}
+    rules = [g.asDict() | {"parts": g["parts"][:1]} for g in groups if g["confidence"] == 1]
+    undecided = [g["parts"][0] for g in groups if g["confidence"] < 1]
+    if undecided:
+        listed = F.from_json(F.lit(json.dumps(undecided)), "array<string>")
+        rules += [r.asDict() for r in mined_rules(labelled, listed).collect()]
     rules.sort(key=lambda r: (len(r["parts"]), sorted(r["parts"])))
     kept: list[dict] = []
     for r in rules:
@@ -96,7 +132,7 @@ def rule_index(labelled: DataFrame) -> Column:
     by_part: dict[str, list[dict]] = {}
     for r in kept:
         by_part.setdefault(min(r["parts"]), []).append(r)
-    return F.from_json(F.lit(json.dumps(by_part)), _INDEX_TYPE)
+    return F.from_json(F.lit(json.dumps(by_part)), _INDEX_TYPE), F.from_json(F.lit(json.dumps(names)), "map<string,string>")
 
 
 _RULES_TYPE = "array<struct<confidence:double,support:double,verdict:string,parts:array<string>>>"
