@@ -30,6 +30,14 @@ def test_repeated_lines_count_once(spark):
     assert [tuple(r) for r in found] == [("a", "b", 1, 1, 2, 1.0, 0.5, 1.5)]
 
 
+def test_large_orders_are_paired_part_by_part(spark, monkeypatch):
+    monkeypatch.setattr(shopping, "PAIRED_AT_ONCE", 3)
+    items = [item("big", k, f"p{k:02}") for k in range(20)] + [item("o2", 1, "p01"), item("o2", 2, "p02"), item("o3", 1, "z")]
+    found = shopping.products_bought_together(silver.clean_items(raw(spark, order_items=items)["order_items"])).collect()
+    expected = {(f"p{a:02}", f"p{b:02}"): 1 for b in range(20) for a in range(b)} | {("p01", "p02"): 2}
+    assert len(found) == len(expected) and {(r.product_a, r.product_b): r.orders_together for r in found} == expected
+
+
 def test_cohorts(spark):
     rows = raw(
         spark, customers=[customer("c1", unique="u"), customer("c2", unique="u"), customer("c3"), ("c4", None, None, None, None)],

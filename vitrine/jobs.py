@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import bronze_quality as bq
-from vitrine.plans import cities, delivery_risk, gold, histories, loads, reports, shopping, silver, validation
+from vitrine.plans import buyers, cities, delivery_risk, gold, histories, loads, places, reports, shopping, silver, validation
 from vitrine.plans import silver_quality as sq
 from vitrine.session import new_work_dir
 from vitrine.sources.schemas import RAW_TABLES
@@ -207,6 +207,18 @@ def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
     return histories.time_to_next_order(clean_orders(spark, folder), dim_customers(spark, folder))
 
 
+def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five sellers nearest to every postal prefix."""
+    return places.nearest_sellers(dim_geolocation(spark, folder), dim_sellers(spark, folder))
+
+
+def distinct_buyers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and different buyers in the 7, 30 and 365 days up to each day, from stored daily summaries."""
+    root = new_work_dir(spark, "daily_buyers")
+    buyers.add_orders(spark, root, "all", clean_orders(spark, folder), clean_customers(spark, folder))
+    return buyers.distinct_buyers(buyers.read_daily_buyers(spark, root))
+
+
 def city_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of a city with the city's standard name."""
     return cities.city_name_reconciliation(

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import exact_percent
+from vitrine.operators.joins import hot_keys, key_counts
 from vitrine.plans import gold
 from vitrine.plans.silver import with_clean_tables
 
 EARTH_RADIUS_KM = 6371
 BAND_KM = 100
+PAIRED_AT_ONCE = 1000  # products of an order; larger orders are paired part by part
 
 
 def products_bought_together(items: DataFrame) -> DataFrame:
@@ -19,11 +21,17 @@ def products_bought_together(items: DataFrame) -> DataFrame:
     Repeated lines count once; items without an order or a product are left out. ``product_a`` is the smaller id.
     ``confidence_ab`` is the share of ``product_a``'s orders that also have ``product_b``. ``lift`` compares the orders
     with both to what independent purchases would give. An order's lines are counted once before pairs are made,
-    and pairs are added up in every task before they move.
+    and pairs are added up in every task before they move. A very large order is cut into parts, and every two parts are
+    paired in a place of their own.
     """
     baskets = items.select("id_pedido", "id_produto").dropna().distinct()
-    first, second = (baskets.withColumnRenamed("id_produto", name) for name in ("product_a", "product_b"))
-    pairs = first.join(second, "id_pedido").where("product_a < product_b")
+    placed = in_parts(baskets, PAIRED_AT_ONCE)
+    first, second = (
+        placed.withColumnsRenamed({"id_produto": f"product_{side}", "_part": f"_part_{side}"}) for side in ("a", "b")
+    )
+    # Products of the same part also meet beside each other part, but count only where the part is alone.
+    once = (F.col("_part_a") != F.col("_part_b")) | (F.col("_low") == F.col("_high"))
+    pairs = first.join(second, ["id_pedido", "_low", "_high"]).where((F.col("product_a") < F.col("product_b")) & once)
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     orders = baskets.groupBy("id_produto").agg(F.count(F.lit(1)).alias("_orders"))
     for side in ("a", "b"):
@@ -38,6 +46,20 @@ def products_bought_together(items: DataFrame) -> DataFrame:
     )
 
 
+def in_parts(baskets: DataFrame, size: int) -> DataFrame:
+    """Each product of an order with its ``_part`` and once for each pair of parts, ``_low`` and ``_high``, that it is in.
+
+    Orders of fewer than ``size`` products are one part. There is at most one larger order for ``size`` rows.
+    """
+    large = F.broadcast(hot_keys(key_counts(baskets, "id_pedido"), "id_pedido", size))
+    parts = F.coalesce("_salts", F.lit(1))
+    dealt = baskets.join(large, "id_pedido", "left").withColumn("_part", F.pmod(F.xxhash64("id_produto"), parts).cast("int"))
+    other = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return other.select(
+        "id_pedido", "id_produto", "_part", F.least("_part", "_other").alias("_low"), F.greatest("_part", "_other").alias("_high")
+    )
+
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = with_clean_tables("pedidos_itens") + """
 , baskets AS (SELECT DISTINCT id_pedido, id_produto FROM pedidos_itens
               WHERE id_pedido IS NOT NULL AND id_produto IS NOT NULL),
