@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import bronze_quality as bq
-from vitrine.plans import buyers, cities, delivery_risk, gold, histories, loads, places, reports, shopping, silver, validation
+from vitrine.plans import (
+    addresses, buyers, cities, delivery_risk, gold, histories, loads, places, reports, shopping, silver, validation,
+)
 from vitrine.plans import silver_quality as sq
 from vitrine.session import new_work_dir
 from vitrine.sources.schemas import RAW_TABLES
@@ -207,6 +209,13 @@ def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
     return histories.time_to_next_order(clean_orders(spark, folder), dim_customers(spark, folder))
 
 
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each person lived when, by the prefixes of their orders, from a stored history."""
+    root = new_work_dir(spark, "addresses")
+    addresses.add_orders(spark, root, clean_orders(spark, folder), clean_customers(spark, folder))
+    return addresses.read_history(spark, root)
+
+
 def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The five sellers nearest to every postal prefix."""
     return places.nearest_sellers(dim_geolocation(spark, folder), dim_sellers(spark, folder))
