@@ -49,6 +49,12 @@ def test_hard_negatives_of_nothing(spark):
     assert mining.hard_negatives(table, F.lit(True)).count() == 0
 
 
+def test_hard_negatives_send_no_anchors_to_the_driver(spark):
+    table = spark.range(200).select(F.col("id").alias("vec_id"), (F.col("id") % 3).alias("label"), F.array("id", F.lit(1)).alias("embedding"))
+    text = mining.hard_negatives(table, F.col("vec_id") % 50 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in text and "Broadcast" not in text
+
+
 def plain_lines(rows):
     def key(line):
         return line.strip(" \t\n\v\f\r").translate(LOWER)

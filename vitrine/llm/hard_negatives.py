@@ -64,7 +64,7 @@ def hard_negatives(
     number_of_trees = len(cuts) * per_cell
     any_score = F.array(F.struct(F.lit(0).cast("long").alias("id"), F.lit(0.0).alias("score")))
     similar = _searched(anchors.withColumn("slots", any_score), trees, number_of_trees, width, positives, None)
-    with_positives = anchors.join(
+    with_positives = anchors.hint("merge").join(
         similar.groupBy("anchor_id").agg(F.collect_list(F.struct("id", "score")).alias("slots")),
         F.col("id") == F.col("anchor_id"),
     ).drop("anchor_id")
@@ -168,7 +168,9 @@ def _searched(
 
     packed = anchors.groupBy("tree").applyInArrow(blocks, _ANCHORS)
     everywhere = packed.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(number_of_trees - 1))))
-    found = everywhere.join(trees, "tree").drop("tree").mapInArrow(search, _FOUND)
+    # Spark takes the anchors for a small table, as it doesn't count that each tree gets them all. A broadcast would put
+    # these copies into the driver and into every executor at once.
+    found = everywhere.hint("merge").join(trees, "tree").drop("tree").mapInArrow(search, _FOUND)
     order = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
