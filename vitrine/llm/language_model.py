@@ -252,8 +252,9 @@ def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Mo
     source = blocks.select("sizes", "tokens", "classes") if joined is None else _with_known(blocks.drop("ids"), joined)
     sums = source.mapInArrow(expected, f"word long, sent boolean, {_SUMS}")
     sums = sums.groupBy("sent", "word").agg(*(F.sum(s).alias(s) for s in _STATES))
+    with changed_settings(blocks.sparkSession, FEW_BLOCKS):
+        sums = stored(sums, "language_model")  # collected from there, where batches are large again
     if joined is not None:
-        sums = stored(sums, "language_model")
         # A word's expected counts add up to its count.
         joined = sums.where("!sent").select("word", F.round(sum(F.col(s) for s in _STATES)).cast("long").alias("n"), *_STATES)
     total = np.zeros((symbols + STATES + 2, STATES))
@@ -353,8 +354,7 @@ def likelihoods(documents: DataFrame, training: DataFrame, text: str = "text", i
     with brief_shuffles(documents.sparkSession):
         counts, vocabulary = counted(learned)
         blocks = encoded(learned.select(F.lit(0), text), vocabulary)
-        with changed_settings(documents.sparkSession, FEW_BLOCKS):
-            model, joined = trained(blocks, counts, vocabulary)
+        model, joined = trained(blocks, counts, vocabulary)
     # Words that didn't travel are looked up by a join. None of them is frequent.
     known = counts.where(F.col("n") < vocabulary.sent_count).select("word", "n")
     if joined is None:
