@@ -26,6 +26,12 @@ def test_words_are_those_of_a_plain_split(texts):
     assert found == [(text or "").encode().lower().split() for text in texts]
 
 
+def test_blocks_of_many_texts_stay_small():
+    blocks = list(word_blocks(pa.array(["word " * 20_000] * 30)))
+    assert sum(len(block.counts) for block in blocks) == 30
+    assert max(len(block.data) for block in blocks) < 1_100_000
+
+
 def test_only_white_space_ends_a_word():
     words = next(word_blocks(pa.array(["a\0b c", "\0", "a", "a\0"])))
     assert words.counts.tolist() == [2, 1, 1, 1] and len(set(words.hashes().tolist())) == 5

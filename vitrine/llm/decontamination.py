@@ -33,6 +33,7 @@ BLOCKS, BLOCK_BITS = 10, 12
 RADIUS = 3 * BLOCKS - 1  # the most that leaves one block with two differing bits
 ITEMS_AT_ONCE = 20_000  # items that travel together; more are searched in turn
 WINDOWS_AT_ONCE = 256
+ROWS_AT_ONCE = 500  # rows copied together when they are kept
 
 _HALF = BLOCKS // 2 * BLOCK_BITS  # a SimHash is kept as two numbers of so many bits
 _BITS = np.arange(_HALF, dtype=np.uint64)
@@ -263,9 +264,11 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     def clean(items: Items, rest: DataFrame) -> DataFrame:
         def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keep = np.ones(len(batch), bool)
-                keep[[row for row, *_ in items.leaks(batch.column(at))]] = False
-                yield batch.filter(pa.array(keep))
+                for first in range(0, len(batch), ROWS_AT_ONCE):
+                    part = batch.slice(first, ROWS_AT_ONCE)
+                    keep = np.ones(len(part), bool)
+                    keep[[row for row, *_ in items.leaks(part.column(at))]] = False
+                    yield part.filter(pa.array(keep))
 
         return rest.mapInArrow(kept, rest.schema)
 

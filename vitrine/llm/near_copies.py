@@ -36,6 +36,8 @@ COMMON = 0.01  # share of the sample that makes a shingle common: at most 100 ti
 MANY = np.iinfo(np.int32).max  # stands for the count of a common shingle
 TILE_SHINGLES, TILE_TEXTS = 250_000, 1000
 STRIP = 256  # texts of a tile that are compared with all others at once
+# Long texts would make batches of many MB, which Spark and the Python worker both hold.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 FEW_TILES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}  # a pair of tiles has some MB
 
 
@@ -50,8 +52,9 @@ def near_copies(documents: DataFrame, text: str = "text", id_column: str = "doc_
     """
     source = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    marks = stored(source.mapInArrow(_marks, f"id {id_type}, size long, signature long"), "near_copies")
-    links = _links(source, marks)
+    with changed_settings(source.sparkSession, SMALL_BATCHES):
+        marks = stored(source.mapInArrow(_marks, f"id {id_type}, size long, signature long"), "near_copies")
+        links = _links(source, marks)
     roots = components(links.select(F.col("signature").alias("a"), F.col("root").alias("b")))
     first = marks.where("size > 0").groupBy("signature").agg(F.min("id").alias("first"))
     rooted = first.join(roots.withColumnRenamed("node", "signature"), "signature", "left")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20  # a longer text makes a block of its own
+BLOCK_BYTES = 1 << 20  # some 30 times that is in memory at once; a longer text makes a block of its own
 
 _WHITE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
