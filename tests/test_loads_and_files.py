@@ -122,3 +122,12 @@ def test_parquet_source_missing_a_column_fails_the_load(spark, scratch):
         sources = {name: read_raw_source(spark, folder, name) for name in RAW_TABLES}
         loads.load_bronze(spark, sources, f"{scratch}/bronze")
     assert layers.current_run(spark, f"{scratch}/bronze") is None
+
+
+def test_compressed_export_keeps_every_value(spark, scratch):
+    rows = [("a", 'line "one"\nline two'), ("b", ""), ("c", None), ("d", " x ")]
+    table = spark.createDataFrame(rows, "id string, text string")
+    export_csv(table, f"{scratch}/export", compression="gzip")
+    files = [name for name in os.listdir(f"{scratch}/export") if name.startswith("part-")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert sorted(map(tuple, read_exported_csv(spark, f"{scratch}/export", table.schema).collect())) == rows

@@ -76,15 +76,15 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, in column order.
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as CSV with a header, in column order; ``compression`` can be ``gzip``.
 
     Timestamps are written as Spark's text form (``2018-01-10 10:00:00``, a
     fraction only when there is one) and decimals keep their scale, so
     :func:`read_exported_csv` gives the same rows back.
     """
     out = df.select([_to_text(df[f.name], f.dataType).alias(f.name) for f in df.schema.fields])
-    out.write.mode("errorifexists").options(**_CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**_CSV_WRITE_OPTIONS).csv(path, compression=compression)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
