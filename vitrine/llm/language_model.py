@@ -7,7 +7,7 @@ word by its count in the corpus.
 
 Baum-Welch trains the states: tasks compute expected counts over their texts, Spark adds them up, and the sums are the
 next model. Every round reads all texts, so that rare languages get their share too. A text's likelihood is exact: the
-forward recursion runs over the whole sequence, scaled at every step so that it never underflows.
+forward recursion runs over the whole sequence, scaled every few steps so that it never underflows.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ ROUNDS = 7
 SEGMENT = 256  # training reads texts in pieces of so many tokens
 OVERLAP = 16  # tokens before and behind a piece that are read along, after which its states are those of the whole text
 TASK_TOKENS = 1 << 25  # texts that one training task reads at least, if there are enough; each sends a row per word
+BLOCK_BYTES = 2 << 20  # texts that are walked side by side; every step of the walk has a cost of its own
+UNSCALED = 8  # steps between two scalings of a text's likelihood; a step takes some 20 powers of ten at most
+SENT_ROWS = 20_000  # expected counts that leave a task together
 ADDED = 0.1  # added to every count
 PRIOR = 50.0  # tokens that each state borrows from the corpus as a whole
 # A row of encoded texts has some MB, so few of them are read together.
@@ -76,12 +79,17 @@ class Model:
 
 @dataclass(frozen=True)
 class Block:
-    """Encoded texts: ``symbol`` and ``count`` of each token, and ``emits`` with the rows of ``joined`` words added."""
+    """Encoded texts. ``token`` is a place among the block's different words, which have a ``symbol``, ``count`` and ``emits``.
+
+    The words at the places ``at`` have a probability of their own but didn't travel; ``joined`` are their hashes.
+    """
 
     sizes: np.ndarray
+    token: np.ndarray
     symbol: np.ndarray
     count: np.ndarray
     emits: np.ndarray
+    at: np.ndarray
     joined: np.ndarray
 
 
@@ -155,32 +163,34 @@ def _joined(counts: DataFrame, own_count: int, sent_count: int) -> DataFrame:
 def encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Rows of an id and a text as blocks of many texts, one row each.
 
-    A token is a place in the vocabulary's words or, counted on from there, in the block's ``others``.
+    A token is a place among the block's different words. ``places`` has where these are in the vocabulary's words, or
+    -1 for ``others``, whose hashes and classes follow in the same order.
     """
     known = vocabulary.words
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_blocks(batch.column(1)):
+            for words in word_blocks(batch.column(1), block_bytes=BLOCK_BYTES):
                 bounds = words.bounds[1:]
                 found = np.insert(words.hashes(), bounds, np.uint64(END))
-                tokens = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                away = np.flatnonzero(known[tokens] != found)
-                others, first, place = np.unique(found[away], return_index=True, return_inverse=True)
-                tokens[away] = len(known) + place
-                classes = np.insert(word_classes(words), bounds, 0)[away[first]]
+                different, first, tokens = np.unique(found, return_index=True, return_inverse=True)
+                places = np.minimum(np.searchsorted(known, different), len(known) - 1)
+                away = np.flatnonzero(known[places] != different)
+                places[away] = -1
+                others = different[away]
+                classes = np.insert(word_classes(words), bounds, 0)[first[away]]
                 ids = batch.column(0).slice(words.first, len(words.counts))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                        *(pa.array([a.astype(np.int32).tobytes()]) for a in (words.counts + 1, tokens, classes)),
+                        *(pa.array([a.astype(np.int32).tobytes()]) for a in (words.counts + 1, tokens, places, classes)),
                         pa.ListArray.from_arrays(pa.array([0, len(others)], pa.int32()), pa.array(others.view(np.int64))),
                     ],
-                    names=["ids", "sizes", "tokens", "classes", "others"],
+                    names=["ids", "sizes", "tokens", "places", "classes", "others"],
                 )
 
     id_type = texts.schema[0].dataType.simpleString()
-    schema = f"ids array<{id_type}>, sizes binary, tokens binary, classes binary, others array<long>"
+    schema = f"ids array<{id_type}>, sizes binary, tokens binary, places binary, classes binary, others array<long>"
     return stored(texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()), "language_model")
 
 
@@ -194,18 +204,21 @@ def _with_known(blocks: DataFrame, known: DataFrame) -> DataFrame:
 def _opened(model: Model, batch: pa.RecordBatch) -> Iterator[Block]:
     v = model.vocabulary
     for k in range(len(batch)):
-        sizes, tokens, classes = (np.frombuffer(batch[c][k].as_buffer(), np.int32) for c in ("sizes", "tokens", "classes"))
-        symbols, counts = np.append(v.symbols, v.own + classes), np.append(v.counts, np.zeros(len(classes), np.int64))
-        emits, joined = model.emits, np.zeros(0, np.int64)
+        sizes, tokens, places, classes = (
+            np.frombuffer(batch[c][k].as_buffer(), np.int32) for c in ("sizes", "tokens", "places", "classes")
+        )
+        away = np.flatnonzero(places < 0)
+        symbols, counts = v.symbols[places], v.counts[places]
+        symbols[away], counts[away] = v.own + classes, 0
+        emits, at, joined = model.emits[symbols], away[:0], np.zeros(0, np.int64)
         if "known" in batch.schema.names and batch["known"][k].is_valid:
             place, n, *sums = (c.to_numpy(zero_copy_only=False) for c in batch["known"][k].values.flatten())
-            counts[len(v.words) + place] = n
+            counts[away[place]] = n
             own = n >= v.own_count
-            joined = batch["others"][k].values.to_numpy()[place[own]]
-            symbols[len(v.words) + place[own]] = len(emits) + np.arange(len(joined))
-            more = emissions(v, np.stack(sums, axis=1)[own].astype(float), n[own], model.tokens)
-            emits = np.concatenate([emits, more])
-        yield Block(sizes.astype(np.int64), symbols[tokens], counts[tokens], emits, joined)
+            at, joined = away[place[own]], batch["others"][k].values.to_numpy()[place[own]]
+            symbols[at] = len(model.emits)
+            emits[at] = emissions(v, np.stack(sums, axis=1)[own].astype(float), n[own], model.tokens)
+        yield Block(sizes.astype(np.int64), tokens, symbols, counts, emits, at, joined)
 
 
 def trained(blocks: DataFrame, counts: DataFrame, vocabulary: Vocabulary, seed: int = 7) -> tuple[Model, DataFrame | None]:
@@ -247,9 +260,11 @@ def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Mo
                 if len(block.joined):
                     yield rows(block.joined, sums, False)
         some = np.flatnonzero(total.any(axis=1))
-        yield rows(some, total[some], True)
+        for first in range(0, len(some), SENT_ROWS):
+            part = some[first:first + SENT_ROWS]
+            yield rows(part, total[part], True)
 
-    source = blocks.select("sizes", "tokens", "classes") if joined is None else _with_known(blocks.drop("ids"), joined)
+    source = blocks.select("sizes", "tokens", "places", "classes") if joined is None else _with_known(blocks.drop("ids"), joined)
     sums = source.mapInArrow(expected, f"word long, sent boolean, {_SUMS}")
     sums = sums.groupBy("sent", "word").agg(*(F.sum(s).alias(s) for s in _STATES))
     with changed_settings(blocks.sparkSession, FEW_BLOCKS):
@@ -273,7 +288,7 @@ def _add_expected(model: Model, block: Block, total: np.ndarray) -> np.ndarray:
     Forward-backward runs over all pieces side by side; the longest come first, so that those still running are
     always the first ones. Each token, and the step to it, counts in one piece only.
     """
-    symbol, sizes, emits = block.symbol, block.sizes, block.emits
+    token, sizes, emits = block.token, block.sizes, block.emits
     begin = np.cumsum(sizes) - sizes
     pieces = -(-sizes // SEGMENT)
     owner = np.repeat(np.arange(len(sizes)), pieces)
@@ -293,8 +308,8 @@ def _add_expected(model: Model, block: Block, total: np.ndarray) -> np.ndarray:
     at = np.concatenate([[0], np.cumsum(running)])
     walk = np.concatenate([first[:n] + t for t, n in enumerate(running)])
     own = np.concatenate([(own_first[:n] <= t) & (t < own_end[:n]) for t, n in enumerate(running)]).astype(np.float32)[:, None]
-    symbol = symbol[walk]
-    seen = emits[symbol]
+    token = token[walk].astype(np.intp)
+    seen = emits.take(token, axis=0)
     ahead = np.empty_like(seen)
     state = np.where(opening[:, None], model.start, usual).astype(np.float32)
     for t, n in enumerate(running):
@@ -314,28 +329,39 @@ def _add_expected(model: Model, block: Block, total: np.ndarray) -> np.ndarray:
         back[:m] = new
         now *= new
     ahead *= own
-    symbols = len(model.emits)
-    sums = np.stack([np.bincount(symbol, ahead[:, k], len(emits)) for k in range(STATES)], axis=1)
-    total[:symbols] += sums[:symbols]
+    symbols, own_symbols = len(model.emits), model.vocabulary.own
+    sums = np.stack([np.bincount(token, ahead[:, k], len(emits)) for k in range(STATES)], axis=1)
+    # Only the block's words are added, since the vocabulary is many times larger. Several of them can share a class.
+    owned = block.symbol < own_symbols
+    total[block.symbol[owned]] += sums[owned]
+    classed = ~owned & (block.symbol < symbols)
+    place = block.symbol[classed] - own_symbols
+    for k in range(STATES):
+        total[own_symbols:symbols, k] += np.bincount(place, sums[classed, k], CLASSES)
     total[symbols:-2] += steps * model.steps
     total[-2] += ahead[:len(first)][opening].sum(axis=0)
     total[-1] += sums.sum(axis=0)
-    return sums[symbols:]
+    return sums[block.at]
 
 
 def sequence_scores(model: Model, block: Block) -> np.ndarray:
     """log10 of the exact likelihood of each text's sequence of symbols."""
-    sizes, symbol = block.sizes, block.symbol
+    sizes, token = block.sizes, block.token
     order = np.argsort(-sizes, kind="stable")
     first, length = (np.cumsum(sizes) - sizes)[order], sizes[order]
     running = np.searchsorted(-length, -np.arange(length[0]), "left")
     logs = np.zeros(len(sizes))
     state = np.tile(model.start, (len(sizes), 1))
     for t, n in enumerate(running):
-        state = (state if t == 0 else state[:n] @ model.steps) * block.emits[symbol[first[:n] + t]]
-        scale = state.sum(axis=1)
-        logs[:n] += np.log10(scale)
-        state /= scale[:, None]
+        now = state[:n]  # those of texts that have ended stay as they are
+        if t:
+            now[:] = now @ model.steps
+        now *= block.emits.take(token[first[:n] + t], axis=0)
+        if t % UNSCALED == UNSCALED - 1:
+            scale = now.sum(axis=1)
+            logs[:n] += np.log10(scale)
+            now /= scale[:, None]
+    logs += np.log10(state.sum(axis=1))
     scores = np.empty(len(sizes))
     scores[order] = logs
     return scores
@@ -390,9 +416,9 @@ def _scorer(model: Model):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["ids"][k].values, pa.array(block.sizes),
-                        pa.array(np.add.reduceat(block.count > 0, begin, dtype=np.int64)),
-                        pa.array(np.add.reduceat(count - base, begin)),
-                        pa.array(np.add.reduceat(inside, begin) + sequence_scores(model, block)),
+                        pa.array(np.add.reduceat((block.count > 0)[block.token], begin, dtype=np.int64)),
+                        pa.array(np.add.reduceat((count - base)[block.token], begin)),
+                        pa.array(np.add.reduceat(inside[block.token], begin) + sequence_scores(model, block)),
                     ],
                     names=["id", "n_tokens", "n_known", "base_score", "score"],
                 )
