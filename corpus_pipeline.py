@@ -23,10 +23,11 @@ from vitrine.llm.merge_encoding import encoded
 from vitrine.llm.near_copies import near_copies
 from vitrine.llm.secret_scans import redacted
 from vitrine.llm.toxicity import fitted, without_toxic
-from vitrine.session import show_package_to_workers, stored
+from vitrine.session import return_freed_memory, show_package_to_workers, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return_freed_memory(spark)  # as near copies do, so that both stages share their workers
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return without_toxic(docs, fitted(docs, labels))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
 from vitrine.llm.words import Words, mix, shingles, word_blocks
-from vitrine.session import changed_settings, stored
+from vitrine.session import changed_settings, return_freed_memory, stored
 
 PERCENT = 80  # similarity that links two texts
 BUCKET = 1_000_000  # shingles that one task counts together
@@ -50,6 +50,7 @@ def near_copies(documents: DataFrame, text: str = "text", id_column: str = "doc_
     its only shingle. One without words, or null, has none and stays alone. Repeated rows are copies of each other; ids
     should be unique. Columns other than the id and the text aren't read.
     """
+    return_freed_memory(documents.sparkSession)
     source = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     with changed_settings(source.sparkSession, SMALL_BATCHES):

@@ -26,6 +26,11 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Environment of Python workers: allocations over 1 MB don't share the heap, and Arrow allocates like everything else.
+RETURN_MEMORY = {
+    "MALLOC_MMAP_THRESHOLD_": str(1 << 20), "MALLOC_TRIM_THRESHOLD_": str(4 << 20), "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "vitrine") -> SparkSession:
     """A local session for tests and single-machine runs."""
@@ -99,6 +104,16 @@ def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def return_freed_memory(spark: SparkSession) -> None:
+    """Python workers that start from now on give large arrays back to the system as soon as these are freed.
+
+    Otherwise a worker, which Spark uses again for later tasks, keeps several times what its next task needs. Settings
+    that the session has for its workers already stay.
+    """
+    for key, value in RETURN_MEMORY.items():
+        spark.sparkContext.environment.setdefault(key, value)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
 
