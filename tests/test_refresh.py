@@ -11,6 +11,7 @@ from vitrine.operators.cleaning import LOAD_TIME_COLUMN
 from vitrine.plans import loads, silver
 from vitrine.plans.arrivals import add_arrival
 from vitrine.refresh import read_exports, refresh
+from vitrine.sources import layers
 from vitrine.sources.files import export_csv
 
 FIRST, SECOND = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
@@ -73,6 +74,21 @@ def test_arrival_gives_the_layer_of_a_full_load(spark, scratch):
     assert rows(loads.read_silver(spark, scratch), "pedidos") == rows(layer, "pedidos")
 
 
+def test_arrival_leaves_files_of_unchanged_reviews(spark, scratch):
+    first = raw(spark, customers=[customer("c1")], customer_orders=[order("o1")], order_reviews=[review("r1"), review("r2")])
+    later = review("r1", answered="2018-03-01 00:00:00")
+    second = raw(spark, order_payments=[payment("o1")], order_reviews=[later, review("r3")])
+    loads.load_silver(spark, first, scratch, FIRST)
+    full = layers.current_run(spark, scratch)
+    counts = {r.table_name: tuple(r)[1:] for r in add_arrival(spark, first, second, scratch, "week 2", SECOND).collect()}
+    assert counts["pedidos_avaliacoes"] == (2, 1, 0, 3)
+    run = layers.current_run(spark, scratch)
+    assert layers.run_parts(spark, scratch, run, ["pedidos_avaliacoes"]) == {"pedidos_avaliacoes": [full, run]}
+    unknown = raw(spark, order_payments=[payment("o8"), payment("o8"), payment("o9"), payment("o1")])
+    with pytest.raises(loads.ConstraintViolation, match="'primary_key': 0, 'foreign_key': 2"):
+        add_arrival(spark, first, unknown, scratch, "week 3", SECOND)
+
+
 def _point(prefix, latitude, longitude, city, state):
     from decimal import Decimal
 

@@ -23,6 +23,16 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where((F.col("row_count") > 1) | any_null(keys))
 
 
+def suspected_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of key values that may violate the primary key; none means that it holds.
+
+    A hash takes a third of the room of a text id in a shuffle. Different values can share one, so what is found here
+    needs :func:`primary_key_violations`. NULL stands for all keys with a NULL part."""
+    hashed = F.when(~any_null(keys), F.xxhash64(*keys)).alias("key_hash")
+    counted = df.groupBy(hashed).agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.where((F.col("row_count") > 1) | F.col("key_hash").isNull())
+
+
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-NULL child references with no parent row, one row per value with
     the number of child rows carrying it. A NULL reference never violates.

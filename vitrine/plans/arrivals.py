@@ -17,7 +17,8 @@ from vitrine.functions.columns import strip_spaces
 from vitrine.operators.cleaning import LOAD_TIME_COLUMN
 from vitrine.plans.loads import ConstraintViolation
 from vitrine.plans.silver import CLEAN_NAMES, CLEANERS
-from vitrine.plans.validation import violations_and_sizes
+from vitrine.plans.validation import arrival_violations
+from vitrine.session import stored
 from vitrine.sources import layers
 
 # Raw table with one clean row per key -> that key in the raw and in the clean table.
@@ -44,18 +45,14 @@ def add_arrival(
     """
     run_id = layers.run_of_arrival(spark, root, arrival) or _added(spark, earlier, arriving, root, arrival, as_of)
     names = CLEAN_NAMES.values()
-    parts = layers.run_parts(spark, root, run_id, names)
-    before = layers.read_parts(spark, root, layers.run_parts(spark, root, layers.run_before(spark, root, run_id), names))
-    after = layers.read_parts(spark, root, parts)
-    sizes = layers.row_counts(before).withColumnRenamed("row_count", "rows_before").join(
-        layers.row_counts(after).withColumnRenamed("row_count", "rows_after"), "table_name"
+    before = layers.run_parts(spark, root, layers.run_before(spark, root, run_id), names)
+    after = layers.run_parts(spark, root, run_id, names)
+    sizes = layers.row_counts(layers.read_parts(spark, root, before)).withColumnRenamed("row_count", "rows_before").join(
+        layers.row_counts(layers.read_parts(spark, root, after)).withColumnRenamed("row_count", "rows_after"), "table_name"
     )
     replaced = F.lit(0).cast("long")
-    for raw_name, (_, _, key) in REDUCED.items():
-        name = CLEAN_NAMES[raw_name]
-        if parts[name] == [run_id]:
-            changed = _beside(after[name], before[name], key).where(F.col("_old").isNotNull() & ~_unchanged(after[name]))
-            replaced = F.when(F.col("table_name") == name, changed.select(F.count(F.lit(1))).scalar()).otherwise(replaced)
+    for name, rows in layers.replaced_rows(spark, root, run_id).items():
+        replaced = F.when(F.col("table_name") == name, F.lit(rows).cast("long")).otherwise(replaced)
     return sizes.select(
         "table_name", "rows_before", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"),
         replaced.alias("rows_replaced"), "rows_after",
@@ -66,42 +63,56 @@ def _added(spark, earlier, arriving, root: str, arrival: str, as_of: dt.datetime
     current = layers.run_parts(spark, root, layers.current_run(spark, root), CLEAN_NAMES.values())
     present = layers.read_parts(spark, root, current)
     run_id, run_dir = layers.new_run(root)
-    written, parts = {}, {}
+    written, parts, replaced = {}, {}, {}
     for raw_name, name in CLEAN_NAMES.items():
-        if raw_name in REDUCED:
+        kept = present[name]
+        if raw_name not in REDUCED:
+            written[name] = CLEANERS[raw_name](arriving[raw_name], as_of)
+        elif arriving[raw_name].isEmpty():
             parts[name] = current[name]
-            if not arriving[raw_name].isEmpty():
-                written[name] = _renewed(raw_name, earlier[raw_name], arriving[raw_name], present[name], as_of)
-                parts[name] = [run_id]
             continue
-        written[name], parts[name] = CLEANERS[raw_name](arriving[raw_name], as_of), [*current[name], run_id]
-        if len(parts[name]) > MOST_PARTS:
-            written[name], parts[name] = present[name].unionByName(written[name]), [run_id]
+        else:
+            renewed = _renewed(raw_name, earlier[raw_name], arriving[raw_name], kept, as_of)
+            written[name], changed = renewed.drop("_changed"), renewed.where("_changed")
+            replaced[name] = changed.count()
+            if replaced[name]:
+                key = REDUCED[raw_name][2]
+                kept = _with_keys(kept, key, changed.select(F.col(key).alias("_key")), "left_anti")
+        parts[name] = [*current[name], run_id]
+        if replaced.get(name) or len(parts[name]) > MOST_PARTS:
+            written[name], parts[name] = kept.unionByName(written[name]), [run_id]
     layers.write_tables(written, run_dir)
-    violations, _ = violations_and_sizes(layers.read_parts(spark, root, parts))
+    combined = layers.read_parts(spark, root, parts)
+    added = {name: layers.read_parts(spark, root, {name: [run_id]})[name] if name in written else combined[name].limit(0)
+             for name in parts}
+    violations = arrival_violations(added, combined)
     if any(violations.values()):
         raise ConstraintViolation(f"arrival {arrival} not added: violations {violations}")
-    layers.publish(spark, root, run_id, parts, parts, arrival)
+    layers.publish(spark, root, run_id, parts, parts, arrival, replaced)
     return run_id
 
 
 def _renewed(raw_name: str, earlier: DataFrame, arriving: DataFrame, present: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The clean table after reducing the keys of ``arriving`` again."""
+    """The clean rows that are new or, with ``_changed``, differ from the present ones, after reducing their keys again.
+
+    Few arriving keys are old ones as a rule. These are found by the keys alone and stored, so that Spark knows how few
+    they are and needn't shuffle whole tables to find their rows.
+    """
     read, raw_key, key = REDUCED[raw_name]
-    touched = arriving.select(read(raw_key).alias("_touched")).distinct()
-    again = earlier.join(touched, read(raw_key).eqNullSafe(F.col("_touched")), "left_semi").unionByName(arriving)
-    fresh = CLEANERS[raw_name](again, as_of)
-    stamp = F.when(_unchanged(fresh), F.col("_old")[LOAD_TIME_COLUMN]).otherwise(F.col(LOAD_TIME_COLUMN))
-    fresh = _beside(fresh, present, key).withColumn(LOAD_TIME_COLUMN, stamp).select(present.columns)
-    return present.join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_anti").unionByName(fresh)
+    touched = arriving.select(read(raw_key).alias("_key")).distinct()
+    old = stored(_with_keys(touched, "_key", present.select(F.col(key).alias("_old_key")), "left_semi"), "arrivals")
+    again = _with_keys(earlier, read(raw_key), old, "left_semi").unionByName(arriving)
+    held = _with_keys(present, key, old, "left_semi").select(F.col(key).alias("_key"), F.struct(*present.columns).alias("_old"))
+    fresh = _with_keys(CLEANERS[raw_name](again, as_of), key, stored(held, "arrivals"), "left")
+    fresh = fresh.where(F.col("_old").isNull() | ~_unchanged(present.columns))
+    return stored(fresh.select(*present.columns, F.col("_old").isNotNull().alias("_changed")), "arrivals", "zstd")
 
 
-def _beside(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
-    """``new`` with ``_old``, the row of ``old`` that has the same key."""
-    held = old.select(F.col(key).alias("_key"), F.struct(*old.columns).alias("_old"))
-    return new.join(held, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+def _with_keys(table: DataFrame, key: Column | str, keys: DataFrame, how: str) -> DataFrame:
+    """``table`` joined with ``keys`` by the first column of these; NULL is a key like any other."""
+    return table.join(keys, (F.col(key) if isinstance(key, str) else key).eqNullSafe(F.col(keys.columns[0])), how)
 
 
-def _unchanged(table: DataFrame) -> Column:
-    values = [c for c in table.columns if c != LOAD_TIME_COLUMN]
+def _unchanged(columns: list[str]) -> Column:
+    values = [c for c in columns if c != LOAD_TIME_COLUMN]
     return F.struct(*values).eqNullSafe(F.struct(*[F.col("_old")[c].alias(c) for c in values]))

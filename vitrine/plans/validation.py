@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import constraints
 from vitrine.plans.silver import with_clean_tables
+from vitrine.session import stored
 
 # Clean table -> its primary key columns.
 PRIMARY_KEYS = {
@@ -94,9 +95,9 @@ def violation_counts(silver: Mapping[str, DataFrame]) -> dict[str, int]:
 
 
 def violations_and_sizes(silver: Mapping[str, DataFrame]) -> tuple[dict[str, int], dict[str, int]]:
-    """Violation counts per kind and row counts per table, from one job."""
+    """Violation counts per kind and row counts per table, from one job if no key is suspected."""
     kinds = {
-        "primary_key": primary_key_violations(silver),
+        "primary_key": _suspected_keys(silver),
         "foreign_key": foreign_key_violations(silver),
         "review_score": review_score_violations(silver["pedidos_avaliacoes"]),
     }
@@ -110,9 +111,41 @@ def violations_and_sizes(silver: Mapping[str, DataFrame]) -> tuple[dict[str, int
     found = _union(parts).collect()
     violations = {r["name"]: r["n"] for r in found if r["what"] == "violation"}
     sizes = {r["name"]: r["n"] for r in found if r["what"] == "rows"}
+    if violations["primary_key"]:
+        violations["primary_key"] = primary_key_violations(silver).count()
     return violations, sizes
 
 
+def _suspected_keys(silver: Mapping[str, DataFrame]) -> DataFrame:
+    return _union([constraints.suspected_keys(silver[table], keys) for table, keys in PRIMARY_KEYS.items()])
+
+
+def arrival_violations(added: Mapping[str, DataFrame], combined: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Violation counts per kind of ``combined``, which had none before the rows ``added`` came.
+
+    Only added rows can lack a parent or break the score check. Most refer to parents that came with them; the few
+    other references are looked up among all parents.
+    """
+    children = {}
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        children.setdefault((parent, parent_column), []).append((child, column))
+    missing = 0
+    for (parent, parent_column), references in children.items():
+        open_ones = stored(_union([
+            constraints.foreign_key_violations(added[child], column, added[parent], parent_column)
+            .select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "key_value")
+            for child, column in references
+        ]), "validation")
+        parents = combined[parent].select(F.col(parent_column).alias("key_value"))
+        known = parents.join(open_ones.select("key_value"), "key_value", "left_semi")
+        missing += open_ones.join(known, "key_value", "left_anti").count()
+    return {
+        "primary_key": primary_key_violations(combined).count() if not _suspected_keys(combined).isEmpty() else 0,
+        "foreign_key": missing,
+        "review_score": review_score_violations(added["pedidos_avaliacoes"]).count(),
+    }
+
+
 # Reference SQL (DuckDB) over the raw tables registered under their names.
 _ALL_CLEAN = ("clientes", "vendedores", "produtos", "pedidos", "pedidos_pagamentos", "pedidos_itens",
               "pedidos_avaliacoes", "geolocalizacao")

@@ -114,12 +114,12 @@ def return_freed_memory(spark: SparkSession) -> None:
         spark.sparkContext.environment.setdefault(key, value)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
 
     This cuts the lineage: a lost executor costs its running tasks, not the
     steps before. Later plans also know the table's size from its files.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

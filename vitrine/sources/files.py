@@ -72,8 +72,9 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> None:
     """Table sink: ``df`` as Parquet in a new folder (refusing an existing
     one). A full refresh writes a new run of the layer instead of replacing
-    files in place; see :mod:`vitrine.sources.layers`."""
-    df.write.mode("errorifexists").parquet(path)
+    files in place; see :mod:`vitrine.sources.layers`. Zstandard halves ids of
+    hexadecimal digits, which Spark's default leaves as they are."""
+    df.write.mode("errorifexists").parquet(path, compression="zstd")
 
 
 def export_csv(df: DataFrame, path: str, compression: str = "none") -> None:

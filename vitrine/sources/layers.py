@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from vitrine.sources.files import write_table
 
 _MANIFEST = "_published"
-# ``parts`` names the runs whose files make up a table, where that isn't the run alone; ``arrival`` what a run added.
-_ENTRY = "run_id string, tables array<string>, parts map<string,array<string>>, arrival string"
+# ``parts`` names the runs whose files make up a table, where that isn't the run alone; ``arrival`` what a run added,
+# and ``replaced`` how many earlier rows of a table it changed.
+_ENTRY = "run_id string, tables array<string>, parts map<string,array<string>>, arrival string, replaced map<string,bigint>"
 
 
 def new_run(layer_root: str) -> tuple[str, str]:
@@ -53,14 +54,14 @@ def write_tables(tables: Mapping[str, DataFrame], run_dir: str, parallel_jobs: i
 
 def publish(
     spark: SparkSession, layer_root: str, run_id: str, tables: Iterable[str],
-    parts: Mapping[str, list[str]] | None = None, arrival: str | None = None,
+    parts: Mapping[str, list[str]] | None = None, arrival: str | None = None, replaced: Mapping[str, int] | None = None,
 ) -> None:
     """Record a fully written run as the layer's current one.
 
     A run that adds to earlier ones names in ``parts`` the runs that hold each table's files, and may name its
-    ``arrival``, by which :func:`run_of_arrival` finds it.
+    ``arrival``, by which :func:`run_of_arrival` finds it, and the number of rows ``replaced`` per table.
     """
-    entry = spark.createDataFrame([(run_id, sorted(tables), dict(parts or {}), arrival)], _ENTRY)
+    entry = spark.createDataFrame([(run_id, sorted(tables), dict(parts or {}), arrival, replaced)], _ENTRY)
     entry.coalesce(1).write.mode("errorifexists").json(f"{layer_root}/{_MANIFEST}/{run_id}")
 
 
@@ -111,6 +112,11 @@ def run_parts(spark: SparkSession, layer_root: str, run_id: str, tables: Iterabl
     return {name: parts.get(name, [run_id]) for name in tables}
 
 
+def replaced_rows(spark: SparkSession, layer_root: str, run_id: str) -> dict[str, int]:
+    """Per table, how many earlier rows the run changed; tables without any may be left out."""
+    return _manifest(spark, layer_root).where(F.col("run_id") == run_id).first()["replaced"] or {}
+
+
 def read_parts(spark: SparkSession, layer_root: str, parts: Mapping[str, list[str]]) -> dict[str, DataFrame]:
     """The tables whose files the named runs hold."""
     return {
