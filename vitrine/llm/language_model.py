@@ -35,6 +35,9 @@ TASK_TOKENS = 1 << 25  # texts that one training task reads at least, if there a
 BLOCK_BYTES = 2 << 20  # texts that are walked side by side; every step of the walk has a cost of its own
 UNSCALED = 8  # steps between two scalings of a text's likelihood; a step takes some 20 powers of ten at most
 SENT_ROWS = 20_000  # expected counts that leave a task together
+# Expected counts are sent as whole numbers of such parts of a token. Most states hardly use a word, and small whole
+# numbers take half the room of fractions in a shuffle.
+PARTS = 1 << 16
 ADDED = 0.1  # added to every count
 PRIOR = 50.0  # tokens that each state borrows from the corpus as a whole
 # A row of encoded texts has some MB, so few of them are read together.
@@ -42,7 +45,7 @@ FEW_BLOCKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.pa
 END = 0  # the token behind the last word, as a word's hash
 
 _STATES = [f"s{k}" for k in range(STATES)]
-_SUMS = ", ".join(f"{s} double" for s in _STATES)
+_SUMS = ", ".join(f"{s} long" for s in _STATES)
 
 
 @dataclass(frozen=True)
@@ -249,7 +252,8 @@ def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Mo
     sent = blocks.sparkSession.sparkContext.broadcast(model)  # so that its copies can be dropped after the round
 
     def rows(words: np.ndarray, sums: np.ndarray, sent: bool) -> pa.RecordBatch:
-        columns = [pa.array(words), pa.array(np.full(len(words), sent)), *(pa.array(sums[:, k]) for k in range(STATES))]
+        parts = np.rint(sums * PARTS).astype(np.int64)
+        columns = [pa.array(words), pa.array(np.full(len(words), sent)), *(pa.array(parts[:, k]) for k in range(STATES))]
         return pa.RecordBatch.from_arrays(columns, names=["word", "sent", *_STATES])
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,12 +275,13 @@ def _next(model: Model, blocks: DataFrame, joined: DataFrame | None) -> tuple[Mo
         sums = stored(sums, "language_model")  # collected from there, where batches are large again
     if joined is not None:
         # A word's expected counts add up to its count.
-        joined = sums.where("!sent").select("word", F.round(sum(F.col(s) for s in _STATES)).cast("long").alias("n"), *_STATES)
+        joined = sums.where("!sent").select("word", *((F.col(s) / PARTS).alias(s) for s in _STATES))
+        joined = joined.select("word", F.round(sum(F.col(s) for s in _STATES)).cast("long").alias("n"), *_STATES)
     total = np.zeros((symbols + STATES + 2, STATES))
     found = sums.where("sent").drop("sent").toArrow()
     sent.destroy()
     if len(found):
-        total[found.column(0).to_numpy()] = np.stack([c.to_numpy() for c in found.columns[1:]], axis=1)
+        total[found.column(0).to_numpy()] = np.stack([c.to_numpy() for c in found.columns[1:]], axis=1) / PARTS
     steps, start, tokens = total[symbols:-2] + 0.1, total[-2] + 0.1, total[-1]
     emits = emissions(v, total[:symbols], v.symbol_tokens, tokens)
     return Model(v, start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emits, tokens), joined
